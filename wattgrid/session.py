@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from types import ModuleType
+
+from pyspark import cloudpickle
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +70,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module: ModuleType) -> None:
+    """Send a module's Python functions to executors by value.
+
+    Functions that run on executors (pandas state functions, fetchers) are
+    normally pickled as references to their module, which executors must
+    then be able to import; registering the module makes every task carry
+    the code it needs.
+    """
+    cloudpickle.register_pickle_by_value(module)

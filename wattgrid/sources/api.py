@@ -10,6 +10,7 @@ since a retried task would otherwise repeat its requests.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.functions.text import trim_text
+from wattgrid.session import ship_with_tasks
 
 # Default request parameters: one week of 5-minute values, zoneless bounds,
 # end exclusive.
@@ -57,6 +59,7 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int | None =
     for its requests in Arrow batches.  Any exception from ``fetch`` is kept
     as a status-0 response so one failing request never fails the load.
     """
+    ship_with_tasks(sys.modules[__name__])
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     spread = requests.select(*REQUEST_COLUMNS).repartition(n, "facility_code", "metric")
 
