@@ -1,0 +1,50 @@
+"""Jobs whose result SQL can state: Spark against DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows, duck_rows
+from wattgrid.operators import analytics, messages, readings, status, warehouse
+from wattgrid.plans import batch
+
+CASES = {
+    "hourly_facility_energy": (batch.hourly_facility_energy, analytics.HOURLY_FACILITY_ENERGY_SQL),
+    "daily_facility_totals": (batch.daily_facility_totals, analytics.DAILY_FACILITY_TOTALS_SQL),
+    "emissions_intensity": (batch.emissions_intensity, analytics.EMISSIONS_INTENSITY_SQL),
+    "top_emitters": (batch.top_emitters, analytics.TOP_EMITTERS_SQL),
+    "peak_power_per_unit": (batch.peak_power_per_unit, analytics.PEAK_POWER_PER_UNIT_SQL),
+    "network_output_by_interval": (batch.network_output_by_interval, analytics.NETWORK_OUTPUT_BY_INTERVAL_SQL),
+    "unit_coverage": (batch.unit_coverage, analytics.UNIT_COVERAGE_SQL),
+    "missing_intervals": (batch.missing_intervals, analytics.MISSING_INTERVALS_SQL),
+    "unit_ramp_rates": (batch.unit_ramp_rates, analytics.UNIT_RAMP_RATES_SQL),
+    "conflicting_readings": (batch.conflicting_readings, analytics.CONFLICTING_READINGS_SQL),
+    "zero_output_runs": (batch.zero_output_runs, analytics.ZERO_OUTPUT_RUNS_SQL),
+    "rolling_hour_power": (batch.rolling_hour_power, analytics.ROLLING_HOUR_POWER_SQL),
+    "fill_missing_intervals": (batch.fill_missing_intervals, analytics.FILL_MISSING_INTERVALS_SQL),
+    "renamed_facilities": (batch.renamed_facilities, analytics.RENAMED_FACILITIES_SQL),
+    "describe_emissions": (batch.describe_emissions, readings.DESCRIBE_EMISSIONS_SQL),
+    "readings_quality_report": (batch.readings_quality_report, readings.READINGS_QUALITY_REPORT_SQL),
+    "latest_event_time": (batch.latest_event_time, status.LATEST_EVENT_TIME_SQL),
+    "latest_status": (batch.latest_status, status.LATEST_STATUS_SQL),
+    "latest_status_as_of": (batch.latest_status_as_of, status.LATEST_STATUS_AS_OF_SQL),
+    "status_tie_report": (batch.status_tie_report, status.STATUS_TIE_REPORT_SQL),
+    "facility_staleness": (batch.facility_staleness, status.FACILITY_STALENESS_SQL),
+    "log_arrivals_per_minute": (batch.log_arrivals_per_minute, messages.LOG_ARRIVALS_PER_MINUTE_SQL),
+    "log_geometry_check": (batch.log_geometry_check, messages.LOG_GEOMETRY_CHECK_SQL),
+    "build_units": (batch.build_units, warehouse.BUILD_UNITS_SQL),
+    "build_measurements": (batch.build_measurements, warehouse.BUILD_MEASUREMENTS_SQL),
+    "scan_catalog": (batch.scan_catalog, warehouse.SCAN_CATALOG_SQL),
+    "merge_facility_catalog": (batch.merge_facility_catalog, warehouse.MERGE_FACILITY_CATALOG_SQL),
+    "network_daily_emissions": (batch.network_daily_emissions, warehouse.NETWORK_DAILY_EMISSIONS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, name, scale):
+    job, sql = CASES[name]
+    data_dir = f"{data_root}/{scale}"
+    df = job(spark, data_dir)
+    cols, expected = duck_rows(data_dir, sql)
+    assert_same_rows(df.columns, df.collect(), cols, expected)

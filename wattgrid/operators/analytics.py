@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import floor_time, local_date, micros_between
-from wattgrid.operators.readings import trimmed_clean
+from wattgrid.operators.readings import CLEAN_READINGS_CTE, trimmed_clean
 
 INTERVAL_MINUTES = 5
 INTERVAL_HOURS = INTERVAL_MINUTES / 60
@@ -211,3 +211,125 @@ def renamed_facilities(raw: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("n_rows"))
     return agg.select("facility_code", "names", F.size("names").cast("int").alias("n_names"),
                       "n_rows").filter(F.col("n_names") >= 2)
+
+
+# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# ``r`` is the cleaned-readings CTE defined with the readings jobs.
+HOURLY_FACILITY_ENERGY_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT fc AS facility_code, timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour_start,
+       count(*) AS readings, sum(power_mw * 5 / 60) AS energy_mwh, sum(emissions_t) AS emissions_t
+FROM r GROUP BY 1, 2
+"""
+
+DAILY_FACILITY_TOTALS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT fc AS facility_code, CAST(timezone('UTC', ts) + INTERVAL 10 HOUR AS DATE) AS day,
+       count(*) AS readings, count(DISTINCT unit_code) AS units, sum(power_mw * 5 / 60) AS energy_mwh,
+       sum(emissions_t) AS emissions_t, max(power_mw) AS peak_power_mw
+FROM r GROUP BY 1, 2
+"""
+
+EMISSIONS_INTENSITY_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, t AS (
+    SELECT fc AS facility_code, sum(CASE WHEN power_mw > 0 THEN power_mw * 5 / 60 ELSE 0 END) AS energy_mwh,
+           sum(emissions_t) AS emissions_t
+    FROM r GROUP BY 1)
+SELECT facility_code, energy_mwh, emissions_t,
+       CASE WHEN energy_mwh <> 0 THEN emissions_t / energy_mwh END AS intensity_t_per_mwh
+FROM t
+"""
+
+TOP_EMITTERS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, t AS (SELECT fc AS facility_code, sum(emissions_t) AS emissions_t FROM r GROUP BY 1),
+ranked AS (SELECT facility_code, emissions_t, CAST(rank() OVER (ORDER BY emissions_t DESC) AS INTEGER) AS rank FROM t)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+PEAK_POWER_PER_UNIT_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, p AS (SELECT uc, max(power_mw) AS peak FROM r GROUP BY 1)
+SELECT DISTINCT r.uc AS unit_code, r.fc AS facility_code, r.ts AS peak_time, p.peak AS peak_power_mw
+FROM r JOIN p ON r.uc = p.uc AND r.power_mw = p.peak
+"""
+
+NETWORK_OUTPUT_BY_INTERVAL_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT ts AS timestamp, count(DISTINCT uc) AS units, sum(power_mw) AS total_power_mw,
+       sum(CASE WHEN power_mw > 0 THEN power_mw ELSE 0 END) AS generation_mw, sum(emissions_t) AS emissions_t
+FROM r GROUP BY 1
+"""
+
+UNIT_COVERAGE_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, u AS (
+    SELECT uc AS unit_code,
+           count(DISTINCT CASE WHEN ts >= TIMESTAMPTZ '2026-08-02 14:00:00+00'
+                                AND ts < TIMESTAMPTZ '2026-08-09 14:00:00+00' THEN ts END) AS intervals,
+           min(ts) AS first_time, max(ts) AS last_time
+    FROM r GROUP BY 1)
+SELECT unit_code, intervals, first_time, last_time, intervals / 2016.0 AS coverage,
+       intervals / (floor(epoch(last_time - first_time) / 300) + 1) AS span_coverage
+FROM u
+"""
+
+MISSING_INTERVALS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, d AS (SELECT DISTINCT uc, ts FROM r),
+n AS (SELECT uc, ts, lead(ts) OVER (PARTITION BY uc ORDER BY ts) AS nxt FROM d)
+SELECT uc AS unit_code, ts + INTERVAL 5 MINUTE AS gap_start, nxt - INTERVAL 5 MINUTE AS gap_end,
+       CAST(floor(epoch((nxt - INTERVAL 5 MINUTE) - (ts + INTERVAL 5 MINUTE)) / 300) + 1 AS BIGINT) AS missing
+FROM n WHERE nxt IS NOT NULL AND epoch(nxt - ts) > 300
+"""
+
+UNIT_RAMP_RATES_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, s AS (SELECT uc, ts, avg(power_mw) AS p FROM r GROUP BY 1, 2),
+l AS (SELECT uc, ts, p, lag(ts) OVER w AS pts, lag(p) OVER w AS pp FROM s WINDOW w AS (PARTITION BY uc ORDER BY ts))
+SELECT uc AS unit_code, count(*) AS pairs, max(p - pp) AS max_up, min(p - pp) AS max_down, avg(abs(p - pp)) AS mean_abs
+FROM l WHERE epoch(ts - pts) = 300 GROUP BY 1
+"""
+
+CONFLICTING_READINGS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, g AS (
+    SELECT uc AS unit_code, ts AS timestamp, count(*) AS rows,
+           count(DISTINCT (facility_name, fc, power_mw, emissions_t, lat, lon)) AS versions,
+           min(power_mw) AS min_power_mw, max(power_mw) AS max_power_mw
+    FROM r GROUP BY 1, 2)
+SELECT * FROM g WHERE versions > 1
+"""
+
+ZERO_OUTPUT_RUNS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, s AS (SELECT uc, ts, max(power_mw) AS p FROM r GROUP BY 1, 2),
+z AS (SELECT uc, ts FROM s WHERE p <= 0),
+m AS (SELECT uc, ts, CASE WHEN epoch(ts - lag(ts) OVER (PARTITION BY uc ORDER BY ts)) = 300 THEN 0 ELSE 1 END AS new_run FROM z),
+k AS (SELECT uc, ts, sum(new_run) OVER (PARTITION BY uc ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM m)
+SELECT uc AS unit_code, min(ts) AS run_start, max(ts) AS run_end, count(*) AS intervals
+FROM k GROUP BY uc, run HAVING count(*) >= 12
+"""
+
+ROLLING_HOUR_POWER_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, s AS (SELECT uc, ts, avg(power_mw) AS p FROM r GROUP BY 1, 2)
+SELECT uc AS unit_code, ts AS timestamp, p AS power_mw,
+       avg(p) OVER w AS rolling_mean_mw, CAST(count(*) OVER w AS INTEGER) AS points
+FROM s WINDOW w AS (PARTITION BY uc ORDER BY ts RANGE BETWEEN INTERVAL 55 MINUTE PRECEDING AND CURRENT ROW)
+"""
+
+FILL_MISSING_INTERVALS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, s AS (SELECT uc, ts, avg(power_mw) AS p FROM r GROUP BY 1, 2),
+b AS (SELECT uc, min(ts) AS t0, max(ts) AS t1 FROM s GROUP BY 1),
+g AS (SELECT uc, unnest(generate_series(t0, t1, INTERVAL 5 MINUTE)) AS ts FROM b)
+SELECT g.uc AS unit_code, g.ts AS step_time,
+       (SELECT s2.p FROM s s2 WHERE s2.uc = g.uc AND s2.ts <= g.ts ORDER BY s2.ts DESC LIMIT 1) AS power_mw,
+       s.p IS NULL AS filled
+FROM g LEFT JOIN s ON s.uc = g.uc AND s.ts = g.ts
+"""
+
+RENAMED_FACILITIES_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, n AS (SELECT fc, trim(facility_name, ' ') AS name FROM r)
+SELECT fc AS facility_code, list_sort(list(DISTINCT name)) AS names, CAST(count(DISTINCT name) AS INTEGER) AS n_names,
+       count(*) AS n_rows
+FROM n GROUP BY fc HAVING count(DISTINCT name) >= 2
+"""
+
+APPROX_DISTINCT_UNITS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', event_time) + INTERVAL 10 HOUR AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT unit_code) AS units
+FROM received_log WHERE event_time IS NOT NULL AND unit_code IS NOT NULL GROUP BY 1
+"""

@@ -205,3 +205,27 @@ def log_arrivals_per_minute(log: DataFrame) -> DataFrame:
     return log.groupBy(floor_time("received_at", 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("facility_code").alias("facilities"),
         F.min("event_time").alias("oldest_event"), F.max("event_time").alias("newest_event"))
+
+
+# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+LOG_ARRIVALS_PER_MINUTE_SQL = """
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', received_at))) AS minute, count(*) AS rows,
+       count(DISTINCT facility_code) AS facilities, min(event_time) AS oldest_event, max(event_time) AS newest_event
+FROM received_log GROUP BY 1
+"""
+
+LOG_GEOMETRY_CHECK_SQL = """
+WITH p AS (
+    SELECT *, regexp_extract(geometry, '^POINT\\(([-+]?[0-9.eE+-]+) ([-+]?[0-9.eE+-]+)\\)$', 1) AS xs,
+              regexp_extract(geometry, '^POINT\\(([-+]?[0-9.eE+-]+) ([-+]?[0-9.eE+-]+)\\)$', 2) AS ys
+    FROM received_log),
+c AS (
+    SELECT *, CASE
+        WHEN geometry IS NULL OR TRY_CAST(xs AS DOUBLE) IS NULL OR TRY_CAST(ys AS DOUBLE) IS NULL THEN 'unparsable'
+        WHEN latitude IS NULL OR longitude IS NULL THEN 'no_position'
+        WHEN TRY_CAST(xs AS DOUBLE) IS DISTINCT FROM longitude OR TRY_CAST(ys AS DOUBLE) IS DISTINCT FROM latitude
+             THEN 'mismatch' END AS problem
+    FROM p)
+SELECT received_at, facility_code, unit_code, event_time, geometry, latitude, longitude, problem
+FROM c WHERE problem IS NOT NULL
+"""

@@ -202,3 +202,57 @@ def describe_emissions_approx(raw: DataFrame, accuracy: int = 10000) -> DataFram
         q.alias("_q"), F.max("emissions_t").alias("max"))
     return agg.select("facility_code", "count", "min", F.col("_q")[0].alias("p25"),
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+
+
+# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# The cleaned readings: complete rows, exact repeats dropped, time parsed;
+# ``fc``/``uc`` are the codes without U+0020 padding.
+CLEAN_READINGS_CTE = """complete AS (
+    SELECT * FROM raw_readings
+    WHERE facility_name IS NOT NULL AND facility_code IS NOT NULL AND unit_code IS NOT NULL
+      AND timestamp IS NOT NULL
+      AND power_mw IS NOT NULL AND NOT isnan(power_mw) AND emissions_t IS NOT NULL AND NOT isnan(emissions_t)
+      AND lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon)),
+clean AS (
+    SELECT DISTINCT facility_name, facility_code, unit_code, power_mw, emissions_t, timestamp, lat, lon
+    FROM complete),
+r AS (
+    SELECT facility_name, facility_code, unit_code, power_mw, emissions_t, lat, lon,
+           trim(facility_code, ' ') AS fc, trim(unit_code, ' ') AS uc,
+           CAST(timestamp AS TIMESTAMPTZ) AS ts
+    FROM clean)
+"""
+
+DESCRIBE_EMISSIONS_SQL = """
+WITH v AS (SELECT emissions_t AS x FROM raw_readings WHERE emissions_t IS NOT NULL AND NOT isnan(emissions_t))
+SELECT count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       max(x) AS max
+FROM v
+"""
+
+READINGS_QUALITY_REPORT_SQL = """
+WITH g AS (
+    SELECT facility_name, facility_code, unit_code, power_mw, emissions_t, timestamp, lat, lon,
+           count(*) AS copies,
+           CASE
+             WHEN facility_code IS NULL OR unit_code IS NULL THEN 'missing_code'
+             WHEN timestamp IS NULL OR TRY_CAST(timestamp AS TIMESTAMPTZ) IS NULL
+                  OR NOT regexp_matches(timestamp, '^\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?)?(Z|[+-]\\d{2}(:?\\d{2})?)?$')
+                  THEN 'bad_time'
+             WHEN power_mw IS NULL OR isnan(power_mw) OR emissions_t IS NULL OR isnan(emissions_t) THEN 'missing_value'
+             WHEN lat IS NULL OR isnan(lat) OR lon IS NULL OR isnan(lon) THEN 'missing_position'
+             WHEN facility_code <> trim(facility_code, ' ') OR unit_code <> trim(unit_code, ' ') THEN 'padded_code'
+           END AS reason
+    FROM raw_readings
+    GROUP BY ALL)
+SELECT trim(facility_code, ' ') AS facility_code,
+       sum(copies)::BIGINT AS rows,
+       sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END)::BIGINT AS ok,
+       sum(CASE WHEN reason = 'missing_value' THEN copies ELSE 0 END)::BIGINT AS missing_value,
+       sum(CASE WHEN reason = 'missing_position' THEN copies ELSE 0 END)::BIGINT AS missing_position,
+       sum(CASE WHEN reason = 'padded_code' THEN copies ELSE 0 END)::BIGINT AS padded_code,
+       sum(CASE WHEN reason IS NULL THEN copies - 1 ELSE 0 END)::BIGINT AS repeat,
+       sum(CASE WHEN reason = 'bad_time' THEN copies ELSE 0 END)::BIGINT AS bad_time
+FROM g GROUP BY 1
+"""

@@ -167,3 +167,47 @@ def map_viewport(rows: DataFrame) -> DataFrame:
 def marker_value_text(value: str | Column, unit: str) -> Column:
     """Three-decimal value text for a fixed unit (see ``value_text``)."""
     return value_text(value, F.lit(unit))
+
+
+# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+LATEST_EVENT_TIME_SQL = """
+SELECT facility_code, max(event_time) AS latest_time FROM received_log GROUP BY facility_code
+"""
+
+LATEST_STATUS_SQL = """
+WITH latest AS (
+    SELECT facility_code, max(event_time) AS event_time
+    FROM received_log WHERE facility_code IS NOT NULL AND event_time IS NOT NULL GROUP BY facility_code)
+SELECT l.facility_name, l.facility_code, l.unit_code, l.event_time, l.power_mw, l.emissions_t,
+       l.latitude, l.longitude, l.geometry
+FROM received_log l JOIN latest t ON l.facility_code = t.facility_code AND l.event_time = t.event_time
+"""
+
+LATEST_STATUS_AS_OF_SQL = """
+WITH log AS (SELECT * FROM received_log WHERE received_at <= TIMESTAMPTZ '2026-08-06 02:00:00+00'),
+latest AS (
+    SELECT facility_code, max(event_time) AS event_time
+    FROM log WHERE facility_code IS NOT NULL AND event_time IS NOT NULL GROUP BY facility_code)
+SELECT l.facility_name, l.facility_code, l.unit_code, l.event_time, l.power_mw, l.emissions_t,
+       l.latitude, l.longitude
+FROM log l JOIN latest t ON l.facility_code = t.facility_code AND l.event_time = t.event_time
+"""
+
+STATUS_TIE_REPORT_SQL = """
+WITH latest AS (
+    SELECT facility_code, max(event_time) AS event_time
+    FROM received_log WHERE facility_code IS NOT NULL AND event_time IS NOT NULL GROUP BY facility_code),
+s AS (SELECT l.* FROM received_log l JOIN latest t
+      ON l.facility_code = t.facility_code AND l.event_time = t.event_time)
+SELECT facility_code, max(event_time) AS latest_time, count(*) AS status_rows, count(DISTINCT unit_code) AS units,
+       count(*) - count(DISTINCT (unit_code, power_mw, emissions_t)) AS repeats
+FROM s GROUP BY facility_code HAVING count(*) >= 2
+"""
+
+FACILITY_STALENESS_SQL = """
+WITH k AS (SELECT * FROM received_log WHERE facility_code IS NOT NULL AND event_time IS NOT NULL),
+t AS (SELECT max(event_time) AS newest FROM k)
+SELECT facility_code, max(event_time) AS latest_time, max(received_at) AS last_received_at,
+       CAST(floor(epoch(any_value(t.newest) - max(event_time)) / 60) AS BIGINT) AS lag_minutes, count(*) AS rows
+FROM k, t GROUP BY facility_code
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattgrid.functions.text import is_missing_number, point_geometry, trim_text
 from wattgrid.functions.time import local_date
 from wattgrid.operators.analytics import GRID_OFFSET_MINUTES, energy_mwh
-from wattgrid.operators.readings import require_not_null
+from wattgrid.operators.readings import CLEAN_READINGS_CTE, require_not_null
 from wattgrid.schemas import CATALOG_DOCUMENT
 
 EARTH_RADIUS_KM = 6371.0
@@ -125,3 +125,40 @@ def network_daily_emissions(catalog: DataFrame, measurements: DataFrame) -> Data
     return joined.groupBy(local_date("event_time", GRID_OFFSET_MINUTES).alias("day"), "network_id", "status_id").agg(
         F.count_distinct("facility_code").alias("facilities"),
         F.sum(power).alias("energy_mwh"), F.sum(emissions).alias("emissions_t"))
+
+
+# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# ``r`` and ``clean`` are the cleaned-readings CTEs defined with the
+# readings jobs.
+BUILD_UNITS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT DISTINCT trim(unit_code, ' ') AS unit_code, trim(facility_code, ' ') AS facility_code FROM clean
+"""
+
+BUILD_MEASUREMENTS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT ts AS event_time, fc AS facility_code, uc AS unit_code, power_mw, emissions_t FROM r
+"""
+
+SCAN_CATALOG_SQL = """
+SELECT code, name, network_id, status_id, location.lat AS latitude, location.lng AS longitude
+FROM facility_catalog
+"""
+
+MERGE_FACILITY_CATALOG_SQL = """
+SELECT trim(code, ' ') AS facility_code,
+       arg_max(name, fetched_at) AS name, arg_max(network_id, fetched_at) AS network_id,
+       arg_max(status_id, fetched_at) AS status_id, arg_max(location.lat, fetched_at) AS latitude,
+       arg_max(location.lng, fetched_at) AS longitude, max(fetched_at) AS updated_at
+FROM facility_catalog GROUP BY 1
+"""
+
+NETWORK_DAILY_EMISSIONS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, cat AS (
+    SELECT trim(code, ' ') AS facility_code, arg_max(network_id, fetched_at) AS network_id,
+           arg_max(status_id, fetched_at) AS status_id
+    FROM facility_catalog GROUP BY 1)
+SELECT CAST(timezone('UTC', r.ts) + INTERVAL 10 HOUR AS DATE) AS day, cat.network_id, cat.status_id,
+       count(DISTINCT r.fc) AS facilities, sum(r.power_mw * 5 / 60) AS energy_mwh, sum(r.emissions_t) AS emissions_t
+FROM r LEFT JOIN cat ON r.fc = cat.facility_code GROUP BY 1, 2, 3
+"""
