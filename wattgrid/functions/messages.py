@@ -63,17 +63,22 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     ``power_mw``, ``emissions_t``, ``lat`` and ``lon``; rejected ones get the
     first failing check and NULL fields.  A bad message never fails the job.
     The work is staged in projections so the JSON is parsed once per row.
+    A key repeated inside one object keeps its last value.
     """
+    df.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     text = F.col(payload).cast("string") if dict(df.dtypes)[payload] == "binary" else F.col(payload)
     staged = df.withColumn("_wg_text", text).withColumn("_wg_utf8", F.is_valid_utf8(F.col("_wg_text")))
     trimmed = F.trim(F.col("_wg_text"))
     looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
     staged = staged.withColumn(
         "_wg_map",
-        F.when(F.col("_wg_utf8") & looks_like_object, F.from_json(F.col("_wg_text"), "map<string,string>")),
+        F.when(F.col("_wg_utf8") & looks_like_object,
+               F.map_from_entries(F.map_entries(F.from_json(F.col("_wg_text"), "map<string,string>")))),
     )
     m = F.col("_wg_map")
-    has_all = F.forall(F.array(*[F.lit(k) for k in MESSAGE_KEYS]), lambda k: F.array_contains(F.map_keys(m), k))
+    has_all = F.lit(True)
+    for k in MESSAGE_KEYS:
+        has_all = has_all & F.map_contains_key(m, F.lit(k))
     numbers_ok = F.lit(True)
     for k in NUMBER_KEYS:
         numbers_ok = numbers_ok & _number_text_ok(m.getItem(k))
@@ -86,10 +91,14 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
         .when(~numbers_ok, F.lit(BAD_NUMBER))
         .when(~time_ok, F.lit(BAD_TIME))
     )
-    staged = staged.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
-    fields = [F.when(ok, m.getItem(k)).alias(k) for k in TEXT_KEYS]
-    fields.append(F.when(ok, parse_event_time(ts_text)).alias("event_time"))
-    fields += [F.when(ok, _number_value(m.getItem(k))).alias(k) for k in NUMBER_KEYS]
+    raw_fields = [m.getItem(k).alias(k) for k in TEXT_KEYS]
+    raw_fields.append(parse_event_time(ts_text).alias("event_time"))
+    raw_fields += [_number_value(m.getItem(k)).alias(k) for k in NUMBER_KEYS]
     keep = [c for c in df.columns if c not in {"reject_reason", *TEXT_KEYS, "event_time", *NUMBER_KEYS}]
-    return staged.select(*keep, "reject_reason", *fields)
+    # A one-row generator fixes the parsed values: filters on the reject
+    # reason stay above it instead of being pushed down and re-parsing the
+    # JSON once per reference.
+    checked = staged.select(*keep, F.inline(F.array(F.struct(reason.alias("reject_reason"), *raw_fields))))
+    ok = F.col("reject_reason").isNull()
+    fields = [F.when(ok, F.col(k)).alias(k) for k in TEXT_KEYS + ["event_time"] + NUMBER_KEYS]
+    return checked.select(*keep, "reject_reason", *fields)

@@ -52,17 +52,19 @@ def shortest_decimal_text(c: str | Column) -> Column:
     ``0.0001``).  NaN gives ``nan`` and infinities ``inf`` / ``-inf``.
 
     The JVM's own rendering is used when it is plain and has fewer than 16
-    significant digits, which covers nearly every value.  Otherwise the
-    shortest precision that reads back as the same double is searched and
-    rewritten without an exponent; that slower branch binds its text to a
-    lambda variable so the expression stays small.
+    significant digits, which covers nearly every value.  Otherwise (very
+    small or large magnitudes, or long digit strings, where that rendering
+    is not always the shortest) the shortest precision that reads back as
+    the same double is searched and rewritten without an exponent; that
+    slower branch binds its text to a lambda variable so the expression
+    stays small.
     """
     x = _col(c).cast("double")
     java = x.cast("string")
     sig_digits = F.length(F.regexp_replace(F.regexp_replace(
         F.substring_index(java, "E", 1), r"[^0-9]", ""), r"^0+", ""))
     fast = ~java.contains("E") & (sig_digits < 16)
-    sci = F.when(sig_digits >= 16, _shortest_scientific(x)).otherwise(java)
+    sci = _shortest_scientific(x)
     slow = F.transform(F.array(sci), _scientific_to_plain)[0]
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))

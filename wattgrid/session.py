@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A JSON object that repeats a key keeps the last value, as JSON readers
+    # commonly do, instead of failing the job.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 # Applied only when this package starts the JVM itself (local runs, tests).
 LOCAL_CONF = {

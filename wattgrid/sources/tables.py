@@ -49,3 +49,18 @@ def read_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_received_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "received_log")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than
+    the cluster can run at once.
+
+    A small table stored as one file is read by a single task, which leaves
+    CPU-heavy parsing on one core.  Large inputs already have many more
+    splits than cores and are returned unchanged, so no shuffle is added
+    where the scan itself is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
