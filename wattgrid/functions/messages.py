@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgrid.functions.time import format_iso_utc, is_iso_text, parse_event_time
+from wattgrid.functions.time import format_iso_utc, parse_event_time
 
 # Topic that carries reading messages.
 READINGS_TOPIC = "grid/egn/facility-readings"
@@ -28,6 +28,8 @@ BAD_UTF8, NOT_JSON, MISSING_KEY, BAD_NUMBER, BAD_TIME = (
 
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NAN_PATTERN = r'^"?(?i:nan)"?$'
+# A number field: decimal text, or NaN bare (which the parser quotes) or quoted.
+_NUMBER_PATTERN = r'^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|"?(?i:nan)"?)$'
 
 
 def encode_message(facility_name: Column, facility_code: Column, unit_code: Column,
@@ -47,10 +49,6 @@ def encode_message(facility_name: Column, facility_code: Column, unit_code: Colu
     return F.to_json(body, {"ignoreNullFields": "false"})
 
 
-def _number_text_ok(v: Column) -> Column:
-    return v.isNotNull() & (v.rlike(_DECIMAL_PATTERN) | v.rlike(_NAN_PATTERN))
-
-
 def _number_value(v: Column) -> Column:
     return F.when(v.rlike(_NAN_PATTERN), F.lit(float("nan"))).otherwise(v.try_cast("double"))
 
@@ -76,29 +74,33 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
                F.map_from_entries(F.map_entries(F.from_json(F.col("_wg_text"), "map<string,string>")))),
     )
     m = F.col("_wg_map")
-    has_all = F.lit(True)
-    for k in MESSAGE_KEYS:
-        has_all = has_all & F.map_contains_key(m, F.lit(k))
+    wanted = F.array(*[F.lit(k) for k in MESSAGE_KEYS])
+    has_all = F.size(F.array_intersect(F.map_keys(m), wanted)) == len(MESSAGE_KEYS)
     numbers_ok = F.lit(True)
     for k in NUMBER_KEYS:
-        numbers_ok = numbers_ok & _number_text_ok(m.getItem(k))
-    ts_text = m.getItem("timestamp")
-    time_ok = ts_text.isNull() | is_iso_text(ts_text)
-    reason = (
-        F.when(~F.col("_wg_utf8"), F.lit(BAD_UTF8))
-        .when(m.isNull(), F.lit(NOT_JSON))
-        .when(~has_all, F.lit(MISSING_KEY))
-        .when(~numbers_ok, F.lit(BAD_NUMBER))
-        .when(~time_ok, F.lit(BAD_TIME))
-    )
+        numbers_ok = numbers_ok & F.coalesce(m.getItem(k).rlike(_NUMBER_PATTERN), F.lit(False))
     raw_fields = [m.getItem(k).alias(k) for k in TEXT_KEYS]
-    raw_fields.append(parse_event_time(ts_text).alias("event_time"))
     raw_fields += [_number_value(m.getItem(k)).alias(k) for k in NUMBER_KEYS]
     keep = [c for c in df.columns if c not in {"reject_reason", *TEXT_KEYS, "event_time", *NUMBER_KEYS}]
-    # A one-row generator fixes the parsed values: filters on the reject
-    # reason stay above it instead of being pushed down and re-parsing the
-    # JSON once per reference.
-    checked = staged.select(*keep, F.inline(F.array(F.struct(reason.alias("reject_reason"), *raw_fields))))
+    # One-row generators fix the parsed values in small steps (checks, then
+    # time): filters on the reject reason stay above them instead of being
+    # pushed down and re-parsing the JSON once per reference, and each step
+    # compiles to code small enough to run fast.
+    checked = staged.select(*keep, F.inline(F.array(F.struct(
+        F.col("_wg_utf8").alias("_wg_utf8"), m.isNotNull().alias("_wg_json"),
+        F.coalesce(has_all, F.lit(False)).alias("_wg_keys"), numbers_ok.alias("_wg_numbers"),
+        m.getItem("timestamp").alias("_wg_ts"), *raw_fields))))
+    timed = checked.select("*", F.inline(F.array(F.struct(parse_event_time("_wg_ts").alias("_wg_time")))))
+    reason = (
+        F.when(~F.col("_wg_utf8"), F.lit(BAD_UTF8))
+        .when(~F.col("_wg_json"), F.lit(NOT_JSON))
+        .when(~F.col("_wg_keys"), F.lit(MISSING_KEY))
+        .when(~F.col("_wg_numbers"), F.lit(BAD_NUMBER))
+        .when(F.col("_wg_ts").isNotNull() & F.col("_wg_time").isNull(), F.lit(BAD_TIME))
+    )
+    judged = timed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    fields = [F.when(ok, F.col(k)).alias(k) for k in TEXT_KEYS + ["event_time"] + NUMBER_KEYS]
-    return checked.select(*keep, "reject_reason", *fields)
+    fields = [F.when(ok, F.col(k)).alias(k) for k in TEXT_KEYS]
+    fields.append(F.when(ok, F.col("_wg_time")).alias("event_time"))
+    fields += [F.when(ok, F.col(k)).alias(k) for k in NUMBER_KEYS]
+    return judged.select(*keep, "reject_reason", *fields)

@@ -128,9 +128,10 @@ def message_delay_quantiles(messages: DataFrame, topic: str = READINGS_TOPIC, ac
 
 
 def number_for_publishing(clean: DataFrame) -> DataFrame:
-    """Cleaned readings numbered from 1 in (timestamp, facility_code,
-    unit_code) order."""
-    numbered = number_rows(clean, ["timestamp", "facility_code", "unit_code"], "seq", start=1)
+    """Cleaned (hence distinct) readings numbered from 1 in (timestamp,
+    facility_code, unit_code) order."""
+    numbered = number_rows(clean, ["timestamp", "facility_code", "unit_code"], "seq", start=1,
+                           distinct_rows=True)
     return numbered.select("seq", *READING_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.text import is_missing_number, trim_text
 from wattgrid.functions.time import parse_event_time
-from wattgrid.operators.ordering import exact_quantiles, number_rows
+from wattgrid.operators.ordering import exact_quantiles, expand_counts, number_rows
 from wattgrid.schemas import READING_COLUMNS
 
 NUMBER_COLUMNS = ["power_mw", "emissions_t", "lat", "lon"]
@@ -53,7 +53,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Cleaned readings with ``row_index`` 0..n-1 in ascending time."""
-    numbered = number_rows(clean_rows(raw), ["timestamp"], "row_index", start=0)
+    numbered = number_rows(clean_rows(raw), ["timestamp"], "row_index", start=0, distinct_rows=True)
     return numbered.select("row_index", *READING_COLUMNS)
 
 
@@ -122,20 +122,6 @@ def classify_raw_counted(raw: DataFrame) -> DataFrame:
     return counted.withColumn("base_reason", _first_failure(cols))
 
 
-def expand_counts(df: DataFrame, count_col: str, index_col: str, chunk: int = 1 << 16) -> DataFrame:
-    """One row per unit of ``count_col``, with ``index_col`` 0..count-1.
-
-    Large counts are first cut into chunks that are spread over partitions,
-    so a single group of many copies is regenerated by many tasks.
-    """
-    chunks = df.withColumn(
-        "_wg_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("long"))))
-    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_wg_chunk")))
-    start = F.col("_wg_chunk") * chunk
-    end = F.least(F.col(count_col), start + chunk) - 1
-    return spread.withColumn(index_col, F.explode(F.sequence(start, end))).drop("_wg_chunk")
-
-
 def quarantine_raw_readings(raw: DataFrame) -> DataFrame:
     """Every raw row with the first reason it fails, or NULL when usable.
 

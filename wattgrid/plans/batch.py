@@ -21,7 +21,8 @@ from wattgrid.schemas import READING_COLUMNS, RECEIVED_LOG
 from wattgrid.session import new_run_dir
 from wattgrid.sources import api, store
 from wattgrid.sources.messages import write_messages
-from wattgrid.sources.tables import read_facility_catalog, read_raw_readings, read_received_log
+from wattgrid.sources.tables import read_facility_catalog, read_received_log
+from wattgrid.sources.tables import read_raw_readings as _read_raw_readings
 from wattgrid.sources.tables import read_metric_responses as _read_metric_responses
 from wattgrid.sources.tables import read_reading_messages as _read_reading_messages
 from wattgrid.sources.tables import spread_small_input
@@ -34,6 +35,11 @@ def read_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(_read_reading_messages(spark, data_dir))
 
 
+def read_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored raw readings, spread over all cores for time parsing."""
+    return spread_small_input(_read_raw_readings(spark, data_dir))
+
+
 def read_metric_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored API responses, spread over all cores for JSON parsing."""
     return spread_small_input(_read_metric_responses(spark, data_dir))
