@@ -23,6 +23,8 @@ CASES = {
     "rolling_hour_power": (batch.rolling_hour_power, analytics.ROLLING_HOUR_POWER_SQL),
     "fill_missing_intervals": (batch.fill_missing_intervals, analytics.FILL_MISSING_INTERVALS_SQL),
     "renamed_facilities": (batch.renamed_facilities, analytics.RENAMED_FACILITIES_SQL),
+    "battery_energy_balance": (batch.battery_energy_balance, analytics.BATTERY_ENERGY_BALANCE_SQL),
+    "unit_capacity_factor": (batch.unit_capacity_factor, analytics.UNIT_CAPACITY_FACTOR_SQL),
     "describe_emissions": (batch.describe_emissions, readings.DESCRIBE_EMISSIONS_SQL),
     "readings_quality_report": (batch.readings_quality_report, readings.READINGS_QUALITY_REPORT_SQL),
     "latest_event_time": (batch.latest_event_time, status.LATEST_EVENT_TIME_SQL),

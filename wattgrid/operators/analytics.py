@@ -333,3 +333,55 @@ SELECT CAST(timezone('UTC', event_time) + INTERVAL 10 HOUR AS DATE) AS day, coun
        count(DISTINCT unit_code) AS units
 FROM received_log WHERE event_time IS NOT NULL AND unit_code IS NOT NULL GROUP BY 1
 """
+
+
+def battery_energy_balance(raw: DataFrame) -> DataFrame:
+    """Charge and discharge energy per storage unit and grid-local day.
+
+    A storage unit is one that reports negative output (charging) at least
+    once.  Per unit and day: charge_mwh from negative output, discharge_mwh
+    from positive output, and their ratio (NULL when nothing was charged).
+    The per-unit test is an aggregate joined back on the unit, so no unit's
+    readings are gathered into one task.
+    """
+    r = trimmed_clean(raw, ("unit_code",))
+    storage = r.filter(F.col("power_mw") < 0).select("unit_code").distinct()
+    rows = r.join(storage, "unit_code", "left_semi")
+    charge = F.when(F.col("power_mw") < 0, -energy_mwh(F.col("power_mw"))).otherwise(F.lit(0.0))
+    discharge = F.when(F.col("power_mw") > 0, energy_mwh(F.col("power_mw"))).otherwise(F.lit(0.0))
+    agg = rows.groupBy("unit_code", local_date("timestamp", GRID_OFFSET_MINUTES).alias("day")).agg(
+        F.sum(charge).alias("charge_mwh"), F.sum(discharge).alias("discharge_mwh"),
+        F.count(F.lit(1)).alias("readings"))
+    return agg.withColumn("round_trip_ratio", F.when(
+        F.col("charge_mwh") > 0, F.col("discharge_mwh") / F.col("charge_mwh")))
+
+
+def unit_capacity_factor(raw: DataFrame) -> DataFrame:
+    """How hard each unit ran: its mean output over the intervals it
+    reported, as a share of its own peak output (the stand-in for capacity
+    when no registered capacity is known)."""
+    s = unit_series(raw, "mean")
+    agg = s.groupBy("unit_code").agg(
+        F.count(F.lit(1)).alias("intervals"), F.sum(energy_mwh(F.col("power"))).alias("energy_mwh"),
+        F.avg("power").alias("mean_power_mw"), F.max("power").alias("peak_power_mw"))
+    return agg.withColumn("capacity_factor", F.when(
+        F.col("peak_power_mw") > 0, F.col("mean_power_mw") / F.col("peak_power_mw")))
+
+
+BATTERY_ENERGY_BALANCE_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, s AS (SELECT DISTINCT uc FROM r WHERE power_mw < 0),
+d AS (
+    SELECT r.uc AS unit_code, CAST(timezone('UTC', ts) + INTERVAL 10 HOUR AS DATE) AS day,
+           sum(CASE WHEN power_mw < 0 THEN -(power_mw * 5 / 60) ELSE 0 END) AS charge_mwh,
+           sum(CASE WHEN power_mw > 0 THEN power_mw * 5 / 60 ELSE 0 END) AS discharge_mwh,
+           count(*) AS readings
+    FROM r JOIN s ON r.uc = s.uc GROUP BY 1, 2)
+SELECT *, CASE WHEN charge_mwh > 0 THEN discharge_mwh / charge_mwh END AS round_trip_ratio FROM d
+"""
+
+UNIT_CAPACITY_FACTOR_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, s AS (SELECT uc, ts, avg(power_mw) AS p FROM r GROUP BY 1, 2),
+u AS (SELECT uc AS unit_code, count(*) AS intervals, sum(p * 5 / 60) AS energy_mwh, avg(p) AS mean_power_mw,
+             max(p) AS peak_power_mw FROM s GROUP BY 1)
+SELECT *, CASE WHEN peak_power_mw > 0 THEN mean_power_mw / peak_power_mw END AS capacity_factor FROM u
+"""

@@ -210,6 +210,14 @@ def approx_distinct_units_per_day(spark: SparkSession, data_dir: str) -> DataFra
     return analytics.approx_distinct_units_per_day(read_received_log(spark, data_dir))
 
 
+def battery_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.battery_energy_balance(read_raw_readings(spark, data_dir))
+
+
+def unit_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unit_capacity_factor(read_raw_readings(spark, data_dir))
+
+
 def renamed_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.renamed_facilities(read_raw_readings(spark, data_dir))
 
