@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,9 +42,11 @@ def _scientific_to_plain(s: Column) -> Column:
 
 
 def _shortest_scientific(x: Column) -> Column:
-    """Scientific text with the fewest digits that parses back to ``x``."""
-    options = [F.format_string(f"%.{p}e", x) for p in range(17)]
-    return F.coalesce(*[F.when(o.cast("double") == x, o) for o in options])
+    """Scientific text with the fewest digits that parses back to ``x``:
+    precisions 0 to 16 are tried in order and the first exact one is kept."""
+    options = F.transform(F.sequence(F.lit(0), F.lit(16)),
+                          lambda p: F.printf(F.concat(F.lit("%."), p.cast("string"), F.lit("e")), x))
+    return F.filter(options, lambda o: o.cast("double") == x)[0]
 
 
 def shortest_decimal_text(c: str | Column) -> Column:
@@ -76,8 +79,24 @@ def shortest_decimal_text(c: str | Column) -> Column:
     )
 
 
+_GEOMETRY_CACHE: dict[tuple, Column] = {}
+
+
 def point_geometry(lon: str | Column, lat: str | Column) -> Column:
-    """``POINT(<lon> <lat>)`` WKT text, longitude first, no SRID."""
+    """``POINT(<lon> <lat>)`` WKT text, longitude first, no SRID.
+
+    For column names the expression is built once per Spark context and
+    reused, since assembling it is a few hundred calls into the JVM.
+    """
+    if not (isinstance(lon, str) and isinstance(lat, str)):
+        return _point(lon, lat)
+    key = (id(SparkContext._active_spark_context), lon, lat)
+    if key not in _GEOMETRY_CACHE:
+        _GEOMETRY_CACHE[key] = _point(lon, lat)
+    return _GEOMETRY_CACHE[key]
+
+
+def _point(lon: str | Column, lat: str | Column) -> Column:
     return F.concat(F.lit("POINT("), shortest_decimal_text(lon), F.lit(" "),
                     shortest_decimal_text(lat), F.lit(")"))
 
