@@ -106,14 +106,23 @@ def test_tie_report_and_staleness(spark):
 
 def test_view_sees_rows_appended_later(spark):
     location = new_run_dir(spark, "log-view")
-    store.init_log(spark, location)
-    view = register_latest_view(spark, location, "latest_test_status")
+    log_path = store.init_log(spark, location)
+    view = register_latest_view(spark, log_path, "latest_test_status")
     assert view.count() == 0
-    store.append_rows(spark.createDataFrame(log_rows(BATCHES[:2]), RECEIVED_LOG), location)
+    store.append_rows(spark.createDataFrame(log_rows(BATCHES[:2]), RECEIVED_LOG), log_path)
     assert spark.table("latest_test_status").count() == 2
-    store.append_rows(spark.createDataFrame(log_rows(BATCHES[2:3]), RECEIVED_LOG), location)
+    store.append_rows(spark.createDataFrame(log_rows(BATCHES[2:3]), RECEIVED_LOG), log_path)
     assert spark.table("latest_test_status").count() == 4
-    store.init_log(spark, location)
-    assert spark.table("latest_test_status").count() == 4
-    store.init_log(spark, location, reset=True)
-    assert spark.table("latest_test_status").count() == 0
+    assert store.init_log(spark, location) == log_path
+    fresh = store.init_log(spark, location, reset=True)
+    assert fresh != log_path
+    assert register_latest_view(spark, fresh, "latest_test_status").count() == 0
+    assert spark.read.parquet(log_path).count() == 5
+
+
+def test_replacing_a_table_keeps_earlier_versions(spark):
+    location = new_run_dir(spark, "versioned")
+    first = store.replace_table(spark.range(3), location)
+    second = store.replace_table(spark.range(5), location)
+    assert (first.count(), second.count()) == (3, 5)
+    assert store.read_stored_table(spark, location).count() == 5

@@ -24,6 +24,12 @@ def is_missing_number(c: str | Column) -> Column:
     return _col(c).isNull() | F.isnan(_col(c))
 
 
+def to_double(c: str | Column) -> Column:
+    """Metric or coordinate as a double; text that is not a number gives
+    NULL instead of failing the job."""
+    return _col(c).try_cast("double")
+
+
 def _scientific_to_plain(s: Column) -> Column:
     """Rewrite scientific number text (``1.0E-4``, ``1.5e+07``) as plain
     decimal text trimmed to its significant digits, keeping at least one

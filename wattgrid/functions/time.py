@@ -64,6 +64,18 @@ def format_iso_utc(ts: str | Column) -> Column:
     )
 
 
+def format_iso_time(ts: str | Column, offset_minutes: int = 0) -> Column:
+    """Instant to ISO-8601 text at a fixed UTC offset, e.g.
+    ``2026-08-03T10:05:00+10:00`` for ``offset_minutes=600``; UTC gives
+    ``+00:00``.  Fractional seconds appear only when not zero."""
+    if offset_minutes == 0:
+        return format_iso_utc(ts)
+    shifted = F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(offset_minutes * 60 * MICROS_PER_SECOND))
+    sign = "+" if offset_minutes > 0 else "-"
+    hours, minutes = divmod(abs(offset_minutes), 60)
+    return F.regexp_replace(format_iso_utc(shifted), r"\+00:00$", f"{sign}{hours:02d}:{minutes:02d}")
+
+
 def floor_time(ts: str | Column, seconds: int) -> Column:
     """Truncate an instant to a multiple of ``seconds`` since the epoch (UTC)."""
     us = F.unix_micros(_col(ts))

@@ -32,6 +32,18 @@ def decode_messages(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFra
     return decoded.select("message_id", "received_at", "reject_reason", *DECODED_FIELDS)
 
 
+def split_valid_messages(messages: DataFrame, topic: str = READINGS_TOPIC) -> tuple[DataFrame, DataFrame]:
+    """The topic's messages split into accepted readings and rejected
+    messages (with their reason and raw payload); together they hold every
+    message of the topic exactly once."""
+    decoded = decode_payload(on_topic(messages, topic), "payload")
+    accepted = decoded.filter(F.col("reject_reason").isNull()).select(
+        "message_id", "received_at", *DECODED_FIELDS)
+    rejected = decoded.filter(F.col("reject_reason").isNotNull()).select(
+        "message_id", "received_at", "key", "payload", "reject_reason")
+    return accepted, rejected
+
+
 def accepted_readings(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
     return decode_messages(messages, topic).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
@@ -55,9 +67,7 @@ def append_log_batch(messages: DataFrame, topic: str = READINGS_TOPIC, clock: st
 
 def quarantined_messages(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
     """Messages of the topic that fail validation, with reason and payload."""
-    decoded = decode_payload(on_topic(messages, topic), "payload")
-    return decoded.filter(F.col("reject_reason").isNotNull()).select(
-        "message_id", "received_at", "key", "payload", "reject_reason")
+    return split_valid_messages(messages, topic)[1]
 
 
 def message_outcome_counts(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:

@@ -93,13 +93,19 @@ def first_n(df: DataFrame, order: list[Column], n: int | None = None) -> DataFra
     return ordered if n is None else ordered.limit(n)
 
 
+def last_n(df: DataFrame, order: list[str], n: int = 5, cols: list[str] | None = None) -> DataFrame:
+    """The last ``n`` rows in ascending ``order``, returned oldest first with
+    ``pos`` 1..n.  A top-k: only ``n`` rows ever leave the tasks."""
+    cols = cols or df.columns
+    newest = df.select(*cols).orderBy(*[F.col(c).desc_nulls_first() for c in order]).limit(n)
+    pos = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in order]))
+    return newest.select(pos.cast("int").alias("pos"), *cols)
+
+
 def last_n_readings(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest cleaned readings over six columns, ``pos`` 1..n from
-    the oldest of them.  A top-k: only ``n`` rows ever leave the tasks."""
+    """The ``n`` newest cleaned readings over six columns."""
     cols = ["timestamp", "facility_name", "facility_code", "unit_code", "power_mw", "emissions_t"]
-    newest = clean_rows(raw).select(*cols).orderBy(F.col("timestamp").desc()).limit(n)
-    pos = F.row_number().over(Window.orderBy("timestamp", "facility_code", "unit_code"))
-    return newest.select(pos.cast("int").alias("pos"), *cols)
+    return last_n(clean_rows(raw), ["timestamp", "facility_code", "unit_code"], n, cols)
 
 
 def _first_failure(c: dict[str, Column]) -> Column:
@@ -160,21 +166,26 @@ def readings_quality_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def describe_emissions(raw: DataFrame) -> DataFrame:
+def describe_metric(df: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact quartiles and maximum of
-    raw emissions, skipping NULL and NaN; repeated rows all count."""
-    values = raw.select("emissions_t").filter(~is_missing_number("emissions_t"))
+    one numeric column, skipping NULL and NaN; repeated rows all count."""
+    values = df.select(column).filter(~is_missing_number(column))
     stats = values.agg(
-        F.count("emissions_t").alias("count"), F.avg("emissions_t").alias("mean"),
-        F.stddev_samp("emissions_t").alias("std"), F.min("emissions_t").alias("min"),
-        F.max("emissions_t").alias("max"))
-    q = exact_quantiles(values, "emissions_t", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+        F.count(column).alias("count"), F.avg(column).alias("mean"),
+        F.stddev_samp(column).alias("std"), F.min(column).alias("min"),
+        F.max(column).alias("max"))
+    q = exact_quantiles(values, column, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     return stats.select(
         "count", "mean", "std", "min",
         q.select("p25").scalar().alias("p25"), q.select("p50").scalar().alias("p50"),
         q.select("p75").scalar().alias("p75"), "max")
 
 
+def describe_emissions(raw: DataFrame) -> DataFrame:
+    """Summary statistics of the raw emissions column."""
+    return describe_metric(raw, "emissions_t")
+
+
 def describe_emissions_approx(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per-facility count, min, max and approximate quartiles of emissions.
 

@@ -128,6 +128,22 @@ def drop_unlocated(rows: DataFrame) -> DataFrame:
     return rows.filter(~is_missing_number("latitude") & ~is_missing_number("longitude"))
 
 
+def marker_text(name: Column, facility_code: Column, unit_code: Column, event_time: Column,
+                label: Column, text: Column) -> tuple[Column, Column]:
+    """Tooltip (name and value text) and popup markup (name, both codes,
+    event time and the chosen metric), with all text HTML-escaped."""
+    escaped_name = html_escape(name)
+    when_text = F.coalesce(format_iso_utc(event_time), F.lit(""))
+    tooltip = F.concat(escaped_name, F.lit(": "), html_escape(text))
+    popup = F.concat(
+        F.lit("<b>"), escaped_name, F.lit("</b><br>"),
+        F.lit("Facility: "), html_escape(facility_code), F.lit("<br>"),
+        F.lit("Unit: "), html_escape(unit_code), F.lit("<br>"),
+        F.lit("Time: "), html_escape(when_text), F.lit("<br>"),
+        label, F.lit(": "), html_escape(text))
+    return tooltip, popup
+
+
 def facility_markers(rows: DataFrame, metric: str = "power") -> DataFrame:
     """One map marker per located row: value, its text, tooltip and popup.
 
@@ -135,15 +151,8 @@ def facility_markers(rows: DataFrame, metric: str = "power") -> DataFrame:
     """
     chosen = select_metric(drop_unlocated(rows), metric)
     vt = value_text(F.col("value"), F.col("unit"))
-    name = html_escape("facility_name")
-    when_text = F.coalesce(format_iso_utc("event_time"), F.lit(""))
-    tooltip = F.concat(name, F.lit(": "), vt)
-    popup = F.concat(
-        F.lit("<b>"), name, F.lit("</b><br>"),
-        F.lit("Facility: "), html_escape("facility_code"), F.lit("<br>"),
-        F.lit("Unit: "), html_escape("unit_code"), F.lit("<br>"),
-        F.lit("Time: "), html_escape(when_text), F.lit("<br>"),
-        F.col("label"), F.lit(": "), html_escape(vt))
+    tooltip, popup = marker_text(F.col("facility_name"), F.col("facility_code"), F.col("unit_code"),
+                                 F.col("event_time"), F.col("label"), vt)
     return chosen.select("facility_code", "latitude", "longitude", "value", vt.alias("value_text"),
                          tooltip.alias("tooltip"), popup.alias("popup_html"))
 

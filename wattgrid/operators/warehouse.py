@@ -43,6 +43,18 @@ def build_measurements(clean: DataFrame) -> DataFrame:
         F.col("emissions_t").cast("double").alias("emissions_t"))
 
 
+def row_counts(tables: dict[str, DataFrame], name_column: str = "name",
+               count_column: str = "row_count") -> DataFrame:
+    """One row per named table with its row count (each a global count with
+    a map-side step)."""
+    counts = [df.agg(F.count(F.lit(1)).alias(count_column)).select(F.lit(name).alias(name_column), count_column)
+              for name, df in tables.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def scan_catalog(catalog: DataFrame) -> DataFrame:
     """Flat facility rows from catalogue entries, repeats kept."""
     return catalog.select("code", "name", "network_id", "status_id",

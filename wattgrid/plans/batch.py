@@ -281,12 +281,7 @@ def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "power_emissions_measurements": warehouse.build_measurements(clean), "received_log": log,
         "latest_status": status.latest_status(log),
     }
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("name"), "row_count")
-              for name, df in parts.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return warehouse.row_counts(parts)
 
 
 def log_measurement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,10 +366,9 @@ def message_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_log_batch(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Create the log empty if absent, append one batch of delivered
     messages, and return the stored log."""
-    path = location or new_run_dir(spark, "received-log")
-    store.init_log(spark, path)
-    store.append_rows(messages.append_log_batch(read_reading_messages(spark, data_dir)), path)
-    return spark.read.schema(RECEIVED_LOG).parquet(path)
+    log_path = store.init_log(spark, location or new_run_dir(spark, "received-log"))
+    store.append_rows(messages.append_log_batch(read_reading_messages(spark, data_dir)), log_path)
+    return spark.read.schema(RECEIVED_LOG).parquet(log_path)
 
 
 def publish_messages(spark: SparkSession, data_dir: str, max_messages: int | None = None,

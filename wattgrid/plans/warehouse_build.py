@@ -7,6 +7,9 @@ Layout below one warehouse folder:
 * ``power_emissions_measurements`` - the facts, partitioned by UTC event date,
 * ``mqtt_received_measurements`` - the received log (created empty if absent),
 
+each table kept in numbered version folders (the log in generations), the
+newest one current,
+
 plus the ``latest_facility_status`` view over the log.
 """
 
@@ -27,10 +30,10 @@ LOG_TABLE = "mqtt_received_measurements"
 def store_measurements(measurements: DataFrame, location: str) -> DataFrame:
     """Replace the fact table, partitioned by UTC event date so date
     filters prune whole folders; returns a reader without the partition
-    column."""
+    column.  Rows are not shuffled by date first: every task writes its own
+    rows into their date folders, so a busy day is written by many tasks."""
     dated = measurements.withColumn("event_date", F.to_date(utc_wall_clock("event_time")))
-    dated.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(location)
-    return measurements.sparkSession.read.parquet(location).select(*measurements.columns)
+    return store.replace_table(dated, location, partition_by=["event_date"]).select(*measurements.columns)
 
 
 def register_latest_view(spark: SparkSession, log_location: str, name: str = LATEST_VIEW) -> DataFrame:
@@ -64,12 +67,10 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, reset_lo
     facilities = store.replace_table(warehouse.build_facilities(staged), f"{root}/facilities")
     units = store.replace_table(warehouse.build_units(staged), f"{root}/facility_units")
     facts = store_measurements(warehouse.build_measurements(staged), f"{root}/power_emissions_measurements")
-    store.init_log(spark, f"{root}/{LOG_TABLE}", reset=reset_log)
-    register_latest_view(spark, f"{root}/{LOG_TABLE}")
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in (("facilities", facilities), ("facility_units", units),
-                               ("power_emissions_measurements", facts))]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    log_path = store.init_log(spark, f"{root}/{LOG_TABLE}", reset=reset_log)
+    register_latest_view(spark, log_path)
+    return warehouse.row_counts({"facilities": facilities, "facility_units": units,
+                                 "power_emissions_measurements": facts}, name_column="table_name")
 
 
 def upsert_facility_dimension(catalog: DataFrame, location: str) -> DataFrame:
@@ -80,17 +81,6 @@ def upsert_facility_dimension(catalog: DataFrame, location: str) -> DataFrame:
     failed merge leaves the last good one in place.
     """
     spark = catalog.sparkSession
-    root = location.rstrip("/")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(jvm_path):
-        for status in fs.listStatus(jvm_path):
-            name = status.getPath().getName()
-            if name.startswith("version="):
-                versions.append(int(name.split("=", 1)[1]))
-    existing = spark.read.parquet(f"{root}/version={max(versions)}") if versions else None
-    merged = warehouse.merge_facility_catalog(catalog, existing)
-    target = f"{root}/version={(max(versions) + 1) if versions else 0}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    current = store.latest_version(spark, location)
+    existing = spark.read.parquet(current) if current else None
+    return store.replace_table(warehouse.merge_facility_catalog(catalog, existing), location)

@@ -22,14 +22,52 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _numbered_folders(spark: SparkSession, location: str, prefix: str) -> list[int]:
+    """Numbers of the committed ``<prefix>=<n>`` folders below ``location``."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    found = []
+    for entry in fs.listStatus(jvm_path):
+        name = entry.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(
+                spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{name}/_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, location: str) -> str | None:
+    """Folder of the newest committed version of a stored table."""
+    versions = _numbered_folders(spark, location, "version")
+    return f"{location.rstrip('/')}/version={versions[-1]}" if versions else None
+
+
+def read_stored_table(spark: SparkSession, location: str) -> DataFrame:
+    """Read the newest committed version of a stored table."""
+    path = latest_version(spark, location)
+    if path is None:
+        raise FileNotFoundError(f"no stored version below {location}")
+    return spark.read.parquet(path)
+
+
 def replace_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create or replace a stored Parquet table at ``location`` and return a
-    reader over what was stored."""
-    writer = df.write.mode("overwrite")
+    """Replace a stored Parquet table and return a reader over what was
+    stored.
+
+    Each replacement is written as a new ``version=<n>`` folder below
+    ``location`` and readers take the newest committed version, so earlier
+    versions are never deleted and a failed write leaves the last good one
+    in place.
+    """
+    spark = df.sparkSession
+    versions = _numbered_folders(spark, location, "version")
+    target = f"{location.rstrip('/')}/version={(versions[-1] + 1) if versions else 0}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    return df.sparkSession.read.parquet(location)
+    writer.parquet(target)
+    return spark.read.parquet(target)
 
 
 def append_rows(df: DataFrame, location: str) -> None:
@@ -37,11 +75,19 @@ def append_rows(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
-def init_log(spark: SparkSession, location: str, reset: bool = False) -> DataFrame:
-    """Create the received log empty if absent; empty it only on ``reset``."""
-    empty = spark.createDataFrame([], RECEIVED_LOG)
-    empty.write.mode("overwrite" if reset else "ignore").parquet(location)
-    return spark.read.schema(RECEIVED_LOG).parquet(location)
+def init_log(spark: SparkSession, location: str, reset: bool = False) -> str:
+    """Make sure the received log exists and return the folder to append to.
+
+    The log lives in ``generation=<n>`` folders below ``location``.  It is
+    created empty if absent; ``reset`` starts a new, empty generation (the
+    old one is kept, never deleted); otherwise the current one is reused.
+    """
+    generations = _numbered_folders(spark, location, "generation")
+    if generations and not reset:
+        return f"{location.rstrip('/')}/generation={generations[-1]}"
+    target = f"{location.rstrip('/')}/generation={(generations[-1] + 1) if generations else 0}"
+    spark.createDataFrame([], RECEIVED_LOG).write.mode("errorifexists").parquet(target)
+    return target
 
 
 # CSV options that keep text exactly: quotes inside fields are doubled, and
