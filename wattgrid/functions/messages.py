@@ -26,7 +26,6 @@ TEXT_KEYS = ["facility_name", "facility_code", "unit_code"]
 BAD_UTF8, NOT_JSON, MISSING_KEY, BAD_NUMBER, BAD_TIME = (
     "bad_utf8", "not_json", "missing_key", "bad_number", "bad_time")
 
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NAN_PATTERN = r'^"?(?i:nan)"?$'
 # A number field: decimal text, or NaN bare (which the parser quotes) or quoted.
 _NUMBER_PATTERN = r'^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|"?(?i:nan)"?)$'

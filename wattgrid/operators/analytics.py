@@ -18,7 +18,6 @@ from wattgrid.functions.time import floor_time, local_date, micros_between
 from wattgrid.operators.readings import CLEAN_READINGS_CTE, trimmed_clean
 
 INTERVAL_MINUTES = 5
-INTERVAL_HOURS = INTERVAL_MINUTES / 60
 INTERVAL_US = INTERVAL_MINUTES * 60 * 1_000_000
 # The grid's local day is taken at UTC+10:00.
 GRID_OFFSET_MINUTES = 600

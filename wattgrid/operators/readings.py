@@ -10,8 +10,6 @@ from wattgrid.functions.time import parse_event_time
 from wattgrid.operators.ordering import exact_quantiles, expand_counts, number_rows
 from wattgrid.schemas import READING_COLUMNS
 
-NUMBER_COLUMNS = ["power_mw", "emissions_t", "lat", "lon"]
-
 # Quarantine reasons, in the order the checks run.
 QUARANTINE_REASONS = ["missing_code", "bad_time", "missing_value", "missing_position",
                       "padded_code", "repeat"]

@@ -173,11 +173,6 @@ def map_viewport(rows: DataFrame) -> DataFrame:
         F.when(located, F.lit(DATA_ZOOM)).otherwise(F.lit(DEFAULT_ZOOM)).cast("int").alias("zoom"))
 
 
-def marker_value_text(value: str | Column, unit: str) -> Column:
-    """Three-decimal value text for a fixed unit (see ``value_text``)."""
-    return value_text(value, F.lit(unit))
-
-
 # Reference SQL (DuckDB) over the stored tables, used to test the jobs.
 LATEST_EVENT_TIME_SQL = """
 SELECT facility_code, max(event_time) AS latest_time FROM received_log GROUP BY facility_code

@@ -23,7 +23,6 @@ from wattgrid.operators.messages import log_rows
 from wattgrid.schemas import LOG_COLUMNS, RECEIVED_LOG
 from wattgrid.streaming.common import batch_path, decoded_topic, path_exists, write_batch_once
 
-SERVING_TABLES = ("summary", "status_table", "markers")
 SUMMARY_COLUMNS = ["shown_rows", "facilities", "source", "centre_lat", "centre_lon", "zoom"]
 STATUS_SCHEMA = RECEIVED_LOG
 
