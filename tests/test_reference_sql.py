@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from wattgrid.operators import analytics, messages, readings, status, warehouse
+from wattgrid.operators import analytics, ingest, messages, readings, status, warehouse
 from wattgrid.plans import batch
+from wattgrid.sources import api
 
 CASES = {
     "hourly_facility_energy": (batch.hourly_facility_energy, analytics.HOURLY_FACILITY_ENERGY_SQL),
@@ -39,6 +40,14 @@ CASES = {
     "scan_catalog": (batch.scan_catalog, warehouse.SCAN_CATALOG_SQL),
     "merge_facility_catalog": (batch.merge_facility_catalog, warehouse.MERGE_FACILITY_CATALOG_SQL),
     "network_daily_emissions": (batch.network_daily_emissions, warehouse.NETWORK_DAILY_EMISSIONS_SQL),
+    "build_facilities": (batch.build_facilities, warehouse.BUILD_FACILITIES_SQL),
+    "catalog_position_drift": (batch.catalog_position_drift, warehouse.CATALOG_POSITION_DRIFT_SQL),
+    "log_measurement_reconciliation": (batch.log_measurement_reconciliation,
+                                       warehouse.LOG_MEASUREMENT_RECONCILIATION_SQL),
+    "drop_failed_fetches": (batch.drop_failed_fetches, ingest.DROP_FAILED_FETCHES_SQL),
+    "extract_series": (batch.extract_series, ingest.EXTRACT_SERIES_SQL),
+    "fetch_outcome_summary": (batch.fetch_outcome_summary, ingest.FETCH_OUTCOME_SUMMARY_SQL),
+    "plan_requests": (batch.plan_requests, api.PLAN_REQUESTS_SQL),
 }
 
 

@@ -222,3 +222,39 @@ def facilities_without_readings(catalog: DataFrame, responses: DataFrame) -> Dat
     reason = (F.when(no_response, F.lit("no_response")).when(denied, F.lit("denied"))
               .when(unusable, F.lit("unusable")).when(no_points, F.lit("no_points")))
     return joined.select("facility_code", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+DROP_FAILED_FETCHES_SQL = """
+WITH latest AS (
+    SELECT arg_max(request_id, fetched_at) AS request_id
+    FROM metric_responses WHERE metric IN ('power', 'emissions') GROUP BY facility_code, metric),
+l AS (SELECT r.* FROM metric_responses r JOIN latest USING (request_id)),
+kept AS (SELECT facility_code FROM l WHERE status_code NOT IN (400, 401, 403, 404, 416, 422, 500)
+         GROUP BY facility_code HAVING count(DISTINCT metric) = 2)
+SELECT request_id, facility_code, metric, status_code, body FROM l
+WHERE facility_code IN (SELECT facility_code FROM kept)
+"""
+
+EXTRACT_SERIES_SQL = """
+WITH f AS (
+    SELECT request_id, facility_code, metric,
+           CASE WHEN json_valid(body) THEN try(json_extract(body, '$.data[0].results[0]')) END AS first
+    FROM metric_responses)
+SELECT request_id, facility_code, metric, json_extract_string(first, '$.columns.unit_code') AS unit_code,
+       CAST(coalesce(json_array_length(first, '$.data'), 0) AS INTEGER) AS n_points,
+       json_extract_string(first, '$.data[0][0]') AS first_time,
+       json_extract_string(first, '$.data[-1][0]') AS last_time
+FROM f WHERE first IS NOT NULL AND json_type(first) = 'OBJECT'
+"""
+
+FETCH_OUTCOME_SUMMARY_SQL = """
+WITH o AS (
+    SELECT metric, facility_code,
+           CASE WHEN status_code <> 200 THEN 'http_' || CAST(status_code AS VARCHAR)
+                WHEN body IS NULL OR NOT json_valid(body) OR try(json_type(json(body))) = 'NULL' THEN 'bad_body'
+                WHEN try(json_type(json_extract(body, '$.data[0].results[0]'))) = 'OBJECT' THEN 'ok'
+                ELSE 'empty' END AS outcome
+    FROM metric_responses)
+SELECT metric, outcome, count(*) AS responses, count(DISTINCT facility_code) AS facilities FROM o GROUP BY 1, 2
+"""

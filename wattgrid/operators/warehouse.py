@@ -158,11 +158,53 @@ FROM facility_catalog
 """
 
 MERGE_FACILITY_CATALOG_SQL = """
-SELECT trim(code, ' ') AS facility_code,
-       arg_max(name, fetched_at) AS name, arg_max(network_id, fetched_at) AS network_id,
-       arg_max(status_id, fetched_at) AS status_id, arg_max(location.lat, fetched_at) AS latitude,
-       arg_max(location.lng, fetched_at) AS longitude, max(fetched_at) AS updated_at
-FROM facility_catalog GROUP BY 1
+WITH latest AS (
+    SELECT trim(code, ' ') AS facility_code,
+           arg_max({'name': name, 'network_id': network_id, 'status_id': status_id,
+                    'latitude': location.lat, 'longitude': location.lng}, fetched_at) AS v,
+           max(fetched_at) AS updated_at
+    FROM facility_catalog GROUP BY 1)
+SELECT facility_code, v.name AS name, v.network_id AS network_id, v.status_id AS status_id,
+       v.latitude AS latitude, v.longitude AS longitude, updated_at
+FROM latest
+"""
+
+BUILD_FACILITIES_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT DISTINCT fc AS facility_code, trim(facility_name, ' ') AS facility_name, lat AS latitude, lon AS longitude,
+       'POINT(' || CAST(lon AS VARCHAR) || ' ' || CAST(lat AS VARCHAR) || ')' AS geometry
+FROM r
+"""
+
+CATALOG_POSITION_DRIFT_SQL = """
+WITH cat AS (
+    SELECT trim(code, ' ') AS facility_code,
+           arg_max({'lat': location.lat, 'lng': location.lng}, fetched_at) AS v
+    FROM facility_catalog GROUP BY 1),
+pos AS (
+    SELECT DISTINCT trim(facility_code, ' ') AS facility_code, lat AS reading_lat, lon AS reading_lon
+    FROM raw_readings
+    WHERE facility_code IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lat) AND lon IS NOT NULL AND NOT isnan(lon))
+SELECT p.facility_code, reading_lat, reading_lon, c.v.lat AS catalog_lat, c.v.lng AS catalog_lon,
+       CASE WHEN c.v.lat IS NOT NULL AND c.v.lng IS NOT NULL THEN
+         2 * 6371.0 * asin(sqrt(pow(sin(radians(c.v.lat - reading_lat) / 2), 2)
+           + cos(radians(reading_lat)) * cos(radians(c.v.lat)) * pow(sin(radians(c.v.lng - reading_lon) / 2), 2)))
+       END AS distance_km
+FROM pos p JOIN cat c ON p.facility_code = c.facility_code
+WHERE c.v.lat IS NULL OR c.v.lng IS NULL OR reading_lat <> c.v.lat OR reading_lon <> c.v.lng
+"""
+
+LOG_MEASUREMENT_RECONCILIATION_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+l AS (SELECT DISTINCT facility_code, unit_code, event_time, power_mw, emissions_t FROM received_log
+      WHERE facility_code IS NOT NULL AND unit_code IS NOT NULL AND event_time IS NOT NULL),
+w AS (SELECT DISTINCT fc AS facility_code, uc AS unit_code, ts AS event_time, power_mw, emissions_t FROM r),
+u AS (SELECT *, 1 AS in_l, 0 AS in_w FROM l UNION ALL SELECT *, 0 AS in_l, 1 AS in_w FROM w),
+v AS (SELECT facility_code, unit_code, event_time, power_mw, emissions_t, max(in_l) AS ll, max(in_w) AS ww
+      FROM u GROUP BY facility_code, unit_code, event_time, power_mw, emissions_t)
+SELECT facility_code, unit_code, event_time, max(ll) = 1 AS in_log, max(ww) = 1 AS in_warehouse,
+       CAST(sum(ll) AS BIGINT) AS log_versions, CAST(sum(ww) AS BIGINT) AS warehouse_versions
+FROM v GROUP BY facility_code, unit_code, event_time HAVING max(CASE WHEN ll <> ww THEN 1 ELSE 0 END) = 1
 """
 
 NETWORK_DAILY_EMISSIONS_SQL = f"""

@@ -113,3 +113,14 @@ def http_fetch(base_url: str, token: str, timeout: float = 60.0) -> Fetch:
             return err.code, err.read().decode("utf-8", errors="replace")
 
     return fetch
+
+
+# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+PLAN_REQUESTS_SQL = """
+WITH codes AS (
+    SELECT DISTINCT trim(code, ' ') AS facility_code FROM facility_catalog
+    WHERE network_id = 'EGN' AND status_id = 'operating')
+SELECT facility_code, metric, 'EGN' AS network, '5m' AS interval,
+       '2026-08-03T00:00:00' AS date_start, '2026-08-10T00:00:00' AS date_end
+FROM codes CROSS JOIN (VALUES ('power'), ('emissions')) AS m(metric)
+"""
