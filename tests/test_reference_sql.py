@@ -48,6 +48,11 @@ CASES = {
     "extract_series": (batch.extract_series, ingest.EXTRACT_SERIES_SQL),
     "fetch_outcome_summary": (batch.fetch_outcome_summary, ingest.FETCH_OUTCOME_SUMMARY_SQL),
     "plan_requests": (batch.plan_requests, api.PLAN_REQUESTS_SQL),
+    "fallback_facilities": (batch.fallback_facilities, status.FALLBACK_FACILITIES_SQL),
+    "status_or_fallback": (batch.status_or_fallback, status.STATUS_OR_FALLBACK_SQL),
+    "status_table_facility_count": (batch.status_table_facility_count, status.STATUS_TABLE_FACILITY_COUNT_SQL),
+    "map_viewport": (batch.map_viewport, status.MAP_VIEWPORT_SQL),
+    "dataset_row_counts": (batch.dataset_row_counts, warehouse.DATASET_ROW_COUNTS_SQL),
 }
 
 

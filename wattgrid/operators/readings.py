@@ -214,7 +214,7 @@ clean AS (
 r AS (
     SELECT facility_name, facility_code, unit_code, power_mw, emissions_t, lat, lon,
            trim(facility_code, ' ') AS fc, trim(unit_code, ' ') AS uc,
-           CAST(timestamp AS TIMESTAMPTZ) AS ts
+           TRY_CAST(timestamp AS TIMESTAMPTZ) AS ts
     FROM clean)
 """
 

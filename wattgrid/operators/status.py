@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions.text import html_escape, is_missing_number, value_text
 from wattgrid.functions.time import format_iso_utc, micros_between
+from wattgrid.operators.readings import CLEAN_READINGS_CTE
 from wattgrid.schemas import STATUS_COLUMNS
 
 # The map's default view when there is nothing to show.
@@ -215,3 +216,58 @@ SELECT facility_code, max(event_time) AS latest_time, max(received_at) AS last_r
        CAST(floor(epoch(any_value(t.newest) - max(event_time)) / 60) AS BIGINT) AS lag_minutes, count(*) AS rows
 FROM k, t GROUP BY facility_code
 """
+
+# The rows the dashboard shows: the latest status, or (only when there is
+# none) up to 300 stored facilities shaped like status rows.
+_SHOWN_ROWS_CTE = f"""{CLEAN_READINGS_CTE},
+facilities AS (
+    SELECT DISTINCT fc AS facility_code, trim(facility_name, ' ') AS facility_name, lat AS latitude,
+           lon AS longitude
+    FROM r),
+fallback AS (
+    SELECT facility_name, facility_code, CAST(NULL AS VARCHAR) AS unit_code, CAST(NULL AS TIMESTAMPTZ) AS event_time,
+           CAST(NULL AS DOUBLE) AS power_mw, CAST(NULL AS DOUBLE) AS emissions_t, latitude, longitude
+    FROM facilities ORDER BY facility_code, facility_name LIMIT 300),
+latest AS (
+    SELECT facility_code, max(event_time) AS event_time
+    FROM received_log WHERE facility_code IS NOT NULL AND event_time IS NOT NULL GROUP BY facility_code),
+status AS (
+    SELECT l.facility_name, l.facility_code, l.unit_code, l.event_time, l.power_mw, l.emissions_t,
+           l.latitude, l.longitude
+    FROM received_log l JOIN latest t ON l.facility_code = t.facility_code AND l.event_time = t.event_time),
+shown AS (
+    SELECT * FROM status
+    UNION ALL
+    SELECT * FROM fallback WHERE NOT EXISTS (SELECT 1 FROM status))"""
+
+FALLBACK_FACILITIES_SQL = f"""
+WITH {_SHOWN_ROWS_CTE}
+SELECT * FROM fallback
+"""
+
+STATUS_OR_FALLBACK_SQL = f"""
+WITH {_SHOWN_ROWS_CTE}
+SELECT * FROM shown
+"""
+
+STATUS_TABLE_FACILITY_COUNT_SQL = f"""
+WITH {_SHOWN_ROWS_CTE}
+SELECT count(*) AS shown_rows, count(DISTINCT facility_code) AS facilities,
+       CASE WHEN EXISTS (SELECT 1 FROM status) THEN 'status' ELSE 'fallback' END AS source
+FROM shown
+"""
+
+MAP_VIEWPORT_SQL = f"""
+WITH {_SHOWN_ROWS_CTE},
+v AS (
+    SELECT avg(CASE WHEN NOT isnan(latitude) THEN latitude END) AS lat,
+           avg(CASE WHEN NOT isnan(longitude) THEN longitude END) AS lon,
+           count(CASE WHEN latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL
+                           AND NOT isnan(longitude) THEN 1 END) AS located
+    FROM shown)
+SELECT CASE WHEN located > 0 THEN lat ELSE -25.0 END AS centre_lat,
+       CASE WHEN located > 0 THEN lon ELSE 134.0 END AS centre_lon,
+       CASE WHEN located > 0 THEN 5 ELSE 4 END AS zoom
+FROM v
+"""
+

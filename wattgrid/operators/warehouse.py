@@ -216,3 +216,22 @@ SELECT CAST(timezone('UTC', r.ts) + INTERVAL 10 HOUR AS DATE) AS day, cat.networ
        count(DISTINCT r.fc) AS facilities, sum(r.power_mw * 5 / 60) AS energy_mwh, sum(r.emissions_t) AS emissions_t
 FROM r LEFT JOIN cat ON r.fc = cat.facility_code GROUP BY 1, 2, 3
 """
+
+DATASET_ROW_COUNTS_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+prepared AS (SELECT * FROM complete WHERE TRY_CAST(timestamp AS TIMESTAMPTZ) IS NOT NULL),
+latest AS (
+    SELECT facility_code, max(event_time) AS event_time
+    FROM received_log WHERE facility_code IS NOT NULL AND event_time IS NOT NULL GROUP BY facility_code)
+SELECT 'catalogue' AS name, (SELECT count(*) FROM facility_catalog) AS row_count
+UNION ALL SELECT 'raw_readings', (SELECT count(*) FROM raw_readings)
+UNION ALL SELECT 'clean_readings', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'prepared', (SELECT count(*) FROM prepared)
+UNION ALL SELECT 'facilities', (SELECT count(*) FROM (SELECT DISTINCT fc, trim(facility_name, ' '), lat, lon FROM r))
+UNION ALL SELECT 'facility_units', (SELECT count(*) FROM (SELECT DISTINCT uc, fc FROM r))
+UNION ALL SELECT 'power_emissions_measurements', (SELECT count(*) FROM r WHERE ts IS NOT NULL)
+UNION ALL SELECT 'received_log', (SELECT count(*) FROM received_log)
+UNION ALL SELECT 'latest_status', (SELECT count(*) FROM received_log l JOIN latest t
+                                   ON l.facility_code = t.facility_code AND l.event_time = t.event_time)
+"""
+
