@@ -116,3 +116,15 @@ def test_plan_and_fetch_in_parallel(spark):
     assert len(fetched) == 10
     assert fetched[("ECHO", "power")].status_code == 0
     assert json.loads(fetched[("ALPHA", "emissions")].body)["metric"] == "emissions"
+
+
+def test_catalog_documents_unwrap(spark):
+    from wattgrid.operators.warehouse import scan_catalog_documents
+    # A catalogue document made up for the test.
+    doc = json.dumps({"data": [
+        {"code": "ALPHA", "name": "Alpha Coal", "network_id": "EGN", "status_id": "operating",
+         "location": {"lat": -32.5, "lng": 151.0}},
+        {"code": "BRAVO", "name": None, "location": None}]})
+    rows = scan_catalog_documents(spark.createDataFrame([(doc,)], "value string")).collect()
+    assert [(r.code, r.name, r.location and r.location.lng) for r in rows] == [
+        ("ALPHA", "Alpha Coal", 151.0), ("BRAVO", None, None)]

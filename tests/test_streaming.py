@@ -120,3 +120,18 @@ def test_dashboard_snapshots(spark, split_messages, data_root):
     expected = st.latest_status(batch_log)
     assert summary[max(summary)].shown_rows == expected.count()
     assert final_status.count() == min(30, expected.count())
+
+
+def test_publish_as_a_stream_and_read_back(spark, data_root):
+    from wattgrid.operators import messages as m
+    from wattgrid.sources.messages import read_messages, start_message_sink, write_messages
+    run = new_run_dir(spark, "publish-test")
+    raw = spark.read.parquet(f"{data_root}/odd/raw_readings.parquet")
+    published = m.publish_messages(raw, max_messages=500)
+    write_messages(published, f"{run}/batch")
+    source = spark.readStream.schema(spark.read.parquet(f"{run}/batch").schema).parquet(f"{run}/batch")
+    run_available(start_message_sink(source, f"{run}/stream", f"{run}/cp", trigger=DRAIN))
+    run_available(start_message_sink(source, f"{run}/stream", f"{run}/cp", trigger=DRAIN))
+    streamed = spark.read.parquet(f"{run}/stream").select("seq", "topic", "key", "value")
+    assert sorted(streamed.collect()) == sorted(published.collect())
+    assert read_messages(spark, f"{run}/stream", schema=streamed.schema).count() == 500
