@@ -15,6 +15,8 @@ plus the ``latest_facility_status`` view over the log.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,13 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, reset_lo
     return the three table counts read from what was stored."""
     root = location.rstrip("/")
     staged = store.replace_table(readings.clean_rows(raw), f"{root}/raw_power_emissions")
-    facilities = store.replace_table(warehouse.build_facilities(staged), f"{root}/facilities")
-    units = store.replace_table(warehouse.build_units(staged), f"{root}/facility_units")
-    facts = store_measurements(warehouse.build_measurements(staged), f"{root}/power_emissions_measurements")
+    # The three tables only read the staged rows, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        facilities = pool.submit(store.replace_table, warehouse.build_facilities(staged), f"{root}/facilities")
+        units = pool.submit(store.replace_table, warehouse.build_units(staged), f"{root}/facility_units")
+        facts = pool.submit(store_measurements, warehouse.build_measurements(staged),
+                            f"{root}/power_emissions_measurements")
+        facilities, units, facts = facilities.result(), units.result(), facts.result()
     log_path = store.init_log(spark, f"{root}/{LOG_TABLE}", reset=reset_log)
     register_latest_view(spark, log_path)
     return warehouse.row_counts({"facilities": facilities, "facility_units": units,
