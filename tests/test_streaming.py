@@ -78,8 +78,8 @@ def test_ingest_and_quarantine_equal_batch(spark, split_messages):
 def test_latest_status_stream_equals_batch(spark, split_messages):
     run = new_run_dir(spark, "status-test")
     _run_twice(spark, split_messages,
-               lambda s: status.start_status_stream(s, f"{run}/updates", f"{run}/cp", trigger=DRAIN))
-    streamed = status.current_status(spark.read.parquet(f"{run}/updates"))
+               lambda s: status.start_status_stream(s, f"{run}/state", f"{run}/cp", trigger=DRAIN))
+    streamed = status.current_status(spark, f"{run}/state")
     batch_log = msg.append_log_batch(split_messages[2])
     expected = st.latest_status(batch_log).select(*st.STATUS_COLUMNS)
     assert_same_rows(streamed.columns, streamed.collect(), expected.columns, expected.collect())

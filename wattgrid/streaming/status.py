@@ -1,127 +1,85 @@
 """Keep every facility's latest readings current as messages arrive.
 
-State is kept per facility code: its greatest event time and the readings
-tied at that time, each distinct reading with its number of copies (so
-replayed deliveries grow a count, not the state).  Whenever a batch changes
-a facility's set, the whole tied set is emitted with a new version number;
-the current status is the newest version of every facility, expanded by
-its copies.  Because the rule only compares event times, the result does
-not depend on arrival order or on how the input is split into batches.
+The state is a small table keyed by facility: the readings at each
+facility's greatest event time, as distinct rows with their number of
+copies (so replayed deliveries grow a count, not the state).  Every
+micro-batch folds its accepted readings into the previous state with
+map-side aggregates and a semi-join on (facility, latest time), all on the
+JVM, so a facility that carries a third of the stream is still spread over
+many tasks.  The new state is written under the batch id; the newest
+committed one is current, and a restart resumes from the checkpoint and the
+last committed state.
+
+Because the rule only compares event times, the result does not depend on
+arrival order or on how the input is split into batches: late readings
+change a facility's set only if they tie or pass its greatest time, and an
+update replaces the facility's whole tied set.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattgrid.functions.messages import READINGS_TOPIC
+from wattgrid.operators.ordering import expand_counts
 from wattgrid.schemas import STATUS_COLUMNS
-from wattgrid.session import ship_with_tasks
-from wattgrid.streaming.common import decoded_topic
-
-_VALUE_COLUMNS = ["facility_name", "unit_code", "power_mw", "emissions_t", "latitude", "longitude"]
-
-STATUS_UPDATE_SCHEMA = T.StructType([
-    T.StructField("facility_code", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("facility_name", T.StringType()),
-    T.StructField("unit_code", T.StringType()),
-    T.StructField("event_time", T.TimestampType()),
-    T.StructField("power_mw", T.DoubleType()),
-    T.StructField("emissions_t", T.DoubleType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("copies", T.LongType()),
-])
-STATUS_STATE_SCHEMA = T.StructType([
-    T.StructField("latest_us", T.LongType()),
-    T.StructField("rows_json", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
-
-
-def _plain(value):
-    """A pandas cell as a JSON-ready Python value; NaN stays NaN."""
-    if value is None:
-        return None
-    if isinstance(value, (float, np.floating)):
-        return float(value)
-    return value
-
-
-def _tied_counts(rows: pd.DataFrame) -> dict[str, int]:
-    """Distinct readings (as JSON text, NaN kept) with their copies."""
-    keys = [json.dumps([_plain(v) for v in values]) for values in rows[_VALUE_COLUMNS].itertuples(index=False)]
-    return pd.Series(keys, dtype="object").value_counts().to_dict()
-
-
-def update_facility_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: fold a batch of one facility's readings into its
-    latest time and tied readings; emit the tied set when it changes."""
-    if state.exists:
-        latest_us, rows_json, version = state.get
-        counts = dict(json.loads(rows_json))
-    else:
-        latest_us, counts, version = None, {}, 0
-    changed = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        micros = pdf["event_time"].astype("int64") // 1000
-        top = int(micros.max())
-        at_top = pdf[micros == top]
-        if latest_us is None or top > latest_us:
-            latest_us, counts, changed = top, _tied_counts(at_top), True
-        elif top == latest_us:
-            for k, n in _tied_counts(at_top).items():
-                counts[k] = counts.get(k, 0) + n
-            changed = True
-    if not changed:
-        return
-    version += 1
-    state.update((latest_us, json.dumps(list(counts.items())), version))
-    event_time = pd.Timestamp(latest_us * 1000)
-    records = []
-    for k, n in counts.items():
-        name, unit, power, emissions, lat, lon = json.loads(k)
-        records.append((key[0], version, name, unit, event_time, power, emissions, lat, lon, int(n)))
-    yield pd.DataFrame.from_records(records, columns=[f.name for f in STATUS_UPDATE_SCHEMA.fields])
-
-
-def status_updates(messages: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
-    """Versioned tied sets per facility from a stream of messages."""
-    decoded = decoded_topic(messages, topic)
-    readings = decoded.filter(
-        F.col("reject_reason").isNull() & F.col("facility_code").isNotNull() & F.col("event_time").isNotNull()
-    ).select("facility_code", "event_time", "facility_name", "unit_code", "power_mw", "emissions_t",
-             F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    ship_with_tasks(sys.modules[__name__])
-    return readings.groupBy("facility_code").applyInPandasWithState(
-        update_facility_status, STATUS_UPDATE_SCHEMA, STATUS_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def start_status_stream(messages: DataFrame, updates_location: str, checkpoint: str,
+from wattgrid.streaming.common import batch_path, decoded_topic, write_batch_once
+from wattgrid.streaming.dashboard import committed_batches
+
+STATE_COLUMNS = STATUS_COLUMNS + ["copies"]
+
+
+def accepted_status_rows(decoded: DataFrame) -> DataFrame:
+    """Accepted readings with a facility code and an event time, in the
+    status layout."""
+    ok = F.col("reject_reason").isNull() & F.col("facility_code").isNotNull() & F.col("event_time").isNotNull()
+    return decoded.filter(ok).select(
+        "facility_name", "facility_code", "unit_code", "event_time", "power_mw", "emissions_t",
+        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+
+
+def fold_status(previous: DataFrame | None, readings: DataFrame) -> DataFrame:
+    """New state from the previous state and a batch of readings.
+
+    Readings are first counted per distinct row (map-side), the greatest
+    time per facility is an aggregate with a map-side step, and the rows at
+    that time are kept by a semi-join; copies of equal rows are summed.
+    """
+    new = readings.groupBy(*STATUS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    both = new if previous is None else previous.select(*STATE_COLUMNS).unionByName(new)
+    latest = both.groupBy("facility_code").agg(F.max("event_time").alias("event_time"))
+    kept = both.join(latest, ["facility_code", "event_time"], "left_semi")
+    return kept.groupBy(*STATUS_COLUMNS).agg(F.sum("copies").cast("long").alias("copies"))
+
+
+def start_status_stream(messages: DataFrame, state_location: str, checkpoint: str,
                         topic: str = READINGS_TOPIC, trigger: dict | None = None) -> StreamingQuery:
-    """Write versioned status updates to a Parquet file sink."""
-    writer = (status_updates(messages, topic).writeStream.format("parquet").outputMode("append")
-              .option("path", updates_location).option("checkpointLocation", checkpoint))
+    """Fold every micro-batch into the stored status state."""
+    spark = messages.sparkSession
+    last: list[int] = []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not last:
+            last.extend([b for b in committed_batches(spark, state_location) if b < batch_id][-1:] or [-1])
+        previous = None
+        if 0 <= last[0] < batch_id:
+            previous = spark.read.parquet(batch_path(state_location, last[0]))
+        write_batch_once(fold_status(previous, accepted_status_rows(batch)), state_location, batch_id)
+        last[0] = batch_id
+
+    writer = decoded_topic(messages, topic).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
 
 
-def current_status(updates: DataFrame) -> DataFrame:
-    """The newest tied set of every facility, one row per delivered copy."""
-    newest = updates.groupBy("facility_code").agg(F.max("version").alias("version"))
-    current = updates.join(newest, ["facility_code", "version"], "left_semi")
-    expanded = current.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return expanded.select(*STATUS_COLUMNS)
-
+def current_status(spark: SparkSession, state_location: str) -> DataFrame:
+    """The newest committed status, one row per delivered copy (copies are
+    regenerated in chunks spread over tasks)."""
+    batches = committed_batches(spark, state_location)
+    if not batches:
+        return spark.createDataFrame([], "facility_name string, facility_code string, unit_code string, "
+                                         "event_time timestamp, power_mw double, emissions_t double, "
+                                         "latitude double, longitude double")
+    state = spark.read.parquet(batch_path(state_location, batches[-1])).select(*STATE_COLUMNS)
+    return expand_counts(state, "copies", "_wg_copy").select(*STATUS_COLUMNS)
