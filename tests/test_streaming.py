@@ -75,6 +75,19 @@ def test_ingest_and_quarantine_equal_batch(spark, split_messages):
     assert log.count() + quarantine.count() == topic and log.count() == accepted
 
 
+def test_combined_ingest_equals_batch(spark, split_messages):
+    run = new_run_dir(spark, "combined-ingest-test")
+    _run_twice(spark, split_messages, lambda s: ingest.start_ingest(
+        s, f"{run}/log", f"{run}/q", f"{run}/cp", trigger=DRAIN))
+    all_messages = split_messages[2]
+    log = ingest.read_log(spark, f"{run}/log")
+    expected = msg.append_log_batch(all_messages)
+    assert_same_rows(log.columns, log.collect(), expected.columns, expected.collect())
+    quarantine = ingest.read_quarantine(spark, f"{run}/q").select("message_id", "reject_reason")
+    batch_q = msg.quarantined_messages(all_messages).select("message_id", "reject_reason")
+    assert sorted(quarantine.collect()) == sorted(batch_q.collect())
+
+
 def test_latest_status_stream_equals_batch(spark, split_messages):
     run = new_run_dir(spark, "status-test")
     _run_twice(spark, split_messages,
