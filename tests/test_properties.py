@@ -150,3 +150,25 @@ def test_status_table_and_last_n_ties(spark, data_root):
     times = sorted(r.timestamp for r in readings.clean_rows(spark.read.parquet(f"{d}/raw_readings.parquet"))
                    .select("timestamp").collect())
     assert sorted(r.timestamp for r in last) == times[-7:]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decoding_undoes_encoding(spark, data_root, scale):
+    from wattgrid.operators import messages as m
+    raw = spark.read.parquet(f"{data_root}/{scale}/raw_readings.parquet")
+    trip = m.messages_round_trip(raw)
+    assert trip.filter("reject_reason IS NOT NULL").count() == 0
+    source = m.number_for_publishing(readings.clean_rows(raw)).withColumnRenamed("timestamp", "event_time")
+    fields = ["facility_name", "facility_code", "unit_code", "event_time", "power_mw", "emissions_t", "lat", "lon"]
+    left = trip.select("seq", *fields)
+    right = source.select("seq", *fields)
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_publishing_twice_doubles_status_rows(spark, data_root):
+    from wattgrid.operators import messages as m
+    from wattgrid.operators import status as st
+    msgs = spark.read.parquet(f"{data_root}/odd/reading_messages.parquet")
+    once = m.append_log_batch(msgs)
+    twice = once.unionByName(m.append_log_batch(msgs))
+    assert st.latest_status(twice).count() == 2 * st.latest_status(once).count()
