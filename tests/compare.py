@@ -67,6 +67,6 @@ def rows_equal(a, b) -> bool:
 def assert_same_rows(spark_cols, spark_rows, duck_cols, duck_rows_) -> None:
     assert list(spark_cols) == list(duck_cols), (spark_cols, duck_cols)
     a, b = normalise(spark_rows), normalise(duck_rows_)
-    assert len(a) == len(b), f"{len(a)} Spark rows against {len(b)} reference rows"
+    assert len(a) == len(b), f"{len(a)} Spark rows against {len(b)} expected rows"
     diffs = [(x, y) for x, y in zip(a, b) if not rows_equal(x, y)]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions written
+"""Jobs without expected-result SQL, checked against plain-Python versions written
 from the same rules, over the stored test tables."""
 
 from __future__ import annotations

@@ -58,7 +58,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_expected_sql(spark, data_root, name, scale):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{scale}"
     df = job(spark, data_dir)

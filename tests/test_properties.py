@@ -1,4 +1,4 @@
-"""Jobs without reference SQL whose results are not fixed row for row
+"""Jobs without expected-result SQL whose results are not fixed row for row
 (ties, sketches, numbering): checked against exact plain-Python answers
 with the freedom their rules allow."""
 

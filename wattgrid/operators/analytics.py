@@ -212,7 +212,7 @@ def renamed_facilities(raw: DataFrame) -> DataFrame:
                       "n_rows").filter(F.col("n_names") >= 2)
 
 
-# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 # ``r`` is the cleaned-readings CTE defined with the readings jobs.
 HOURLY_FACILITY_ENERGY_SQL = f"""
 WITH {CLEAN_READINGS_CTE}

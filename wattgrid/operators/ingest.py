@@ -224,7 +224,7 @@ def facilities_without_readings(catalog: DataFrame, responses: DataFrame) -> Dat
     return joined.select("facility_code", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 DROP_FAILED_FETCHES_SQL = """
 WITH latest AS (
     SELECT arg_max(request_id, fetched_at) AS request_id

@@ -218,7 +218,7 @@ def log_arrivals_per_minute(log: DataFrame) -> DataFrame:
         F.min("event_time").alias("oldest_event"), F.max("event_time").alias("newest_event"))
 
 
-# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 LOG_ARRIVALS_PER_MINUTE_SQL = """
 SELECT timezone('UTC', date_trunc('minute', timezone('UTC', received_at))) AS minute, count(*) AS rows,
        count(DISTINCT facility_code) AS facilities, min(event_time) AS oldest_event, max(event_time) AS newest_event

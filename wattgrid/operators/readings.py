@@ -199,7 +199,7 @@ def describe_emissions_approx(raw: DataFrame, accuracy: int = 10000) -> DataFram
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
 
 
-# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 # The cleaned readings: complete rows, exact repeats dropped, time parsed;
 # ``fc``/``uc`` are the codes without U+0020 padding.
 CLEAN_READINGS_CTE = """complete AS (

@@ -174,7 +174,7 @@ def map_viewport(rows: DataFrame) -> DataFrame:
         F.when(located, F.lit(DATA_ZOOM)).otherwise(F.lit(DEFAULT_ZOOM)).cast("int").alias("zoom"))
 
 
-# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 LATEST_EVENT_TIME_SQL = """
 SELECT facility_code, max(event_time) AS latest_time FROM received_log GROUP BY facility_code
 """

@@ -139,7 +139,7 @@ def network_daily_emissions(catalog: DataFrame, measurements: DataFrame) -> Data
         F.sum(power).alias("energy_mwh"), F.sum(emissions).alias("emissions_t"))
 
 
-# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 # ``r`` and ``clean`` are the cleaned-readings CTEs defined with the
 # readings jobs.
 BUILD_UNITS_SQL = f"""

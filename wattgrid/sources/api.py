@@ -115,7 +115,7 @@ def http_fetch(base_url: str, token: str, timeout: float = 60.0) -> Fetch:
     return fetch
 
 
-# Reference SQL (DuckDB) over the stored tables, used to test the jobs.
+# Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 PLAN_REQUESTS_SQL = """
 WITH codes AS (
     SELECT DISTINCT trim(code, ' ') AS facility_code FROM facility_catalog
