@@ -1,0 +1,3 @@
+"""Structured Streaming jobs over message sources: log ingest with
+quarantine, latest-status state, deduplication with hourly totals, key
+counts and dashboard snapshots."""
