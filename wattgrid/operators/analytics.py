@@ -1,6 +1,8 @@
 """Time-series analytics over cleaned readings.
 
-Every job starts from the cleaned readings with codes stripped of padding.
+Every job takes cleaned readings (``clean_rows``, or the staged table of the
+warehouse), so a load is cleaned once and analysed many times; codes are
+stripped of padding where a job groups by them.
 Per-unit series are first reduced to one row per unit and timestamp (an
 aggregate with a map-side step), so window functions only ever see a unit's
 distinct timestamps, whose number is bounded by the time span rather than by
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.time import floor_time, local_date, micros_between
-from wattgrid.operators.readings import CLEAN_READINGS_CTE, trimmed_clean
+from wattgrid.operators.readings import CLEAN_READINGS_CTE, trim_codes
 
 INTERVAL_MINUTES = 5
 INTERVAL_US = INTERVAL_MINUTES * 60 * 1_000_000
@@ -35,24 +37,24 @@ def _ts_literal(value: dt.datetime) -> Column:
     return F.lit(value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
 
 
-def unit_series(raw: DataFrame, how: str = "mean") -> DataFrame:
+def unit_series(clean: DataFrame, how: str = "mean") -> DataFrame:
     """One row per trimmed unit code and timestamp with its ``power``: the
     mean (or greatest, for ``how='max'``) of the rows' power."""
-    r = trimmed_clean(raw, ("unit_code",))
+    r = trim_codes(clean, ("unit_code",))
     agg = F.avg("power_mw") if how == "mean" else F.max("power_mw")
     return r.groupBy("unit_code", "timestamp").agg(agg.alias("power"))
 
 
-def hourly_facility_energy(raw: DataFrame) -> DataFrame:
-    r = trimmed_clean(raw, ("facility_code",))
+def hourly_facility_energy(clean: DataFrame) -> DataFrame:
+    r = trim_codes(clean, ("facility_code",))
     return r.groupBy("facility_code", floor_time("timestamp", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(energy_mwh(F.col("power_mw"))).alias("energy_mwh"),
         F.sum("emissions_t").alias("emissions_t"))
 
 
-def daily_facility_totals(raw: DataFrame) -> DataFrame:
-    r = trimmed_clean(raw, ("facility_code",))
+def daily_facility_totals(clean: DataFrame) -> DataFrame:
+    r = trim_codes(clean, ("facility_code",))
     return r.groupBy("facility_code", local_date("timestamp", GRID_OFFSET_MINUTES).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("unit_code").alias("units"),
@@ -61,8 +63,8 @@ def daily_facility_totals(raw: DataFrame) -> DataFrame:
         F.max("power_mw").alias("peak_power_mw"))
 
 
-def emissions_intensity(raw: DataFrame) -> DataFrame:
-    r = trimmed_clean(raw, ("facility_code",))
+def emissions_intensity(clean: DataFrame) -> DataFrame:
+    r = trim_codes(clean, ("facility_code",))
     generated = F.when(F.col("power_mw") > 0, energy_mwh(F.col("power_mw"))).otherwise(F.lit(0.0))
     agg = r.groupBy("facility_code").agg(F.sum(generated).alias("energy_mwh"),
                                          F.sum("emissions_t").alias("emissions_t"))
@@ -70,14 +72,14 @@ def emissions_intensity(raw: DataFrame) -> DataFrame:
         F.col("energy_mwh") != 0, F.col("emissions_t") / F.col("energy_mwh")))
 
 
-def top_emitters(raw: DataFrame, k: int = 10) -> DataFrame:
+def top_emitters(clean: DataFrame, k: int = 10) -> DataFrame:
     """Facilities ranked by total emissions; every facility with rank <= k,
     so ties at the cut may give more than k rows.
 
     Only a top-k leaves the tasks to fix the cut-off total; the ranking
     window then runs over the few rows at or above it.
     """
-    r = trimmed_clean(raw, ("facility_code",))
+    r = trim_codes(clean, ("facility_code",))
     totals = r.groupBy("facility_code").agg(F.sum("emissions_t").alias("emissions_t"))
     cutoff = totals.orderBy(F.col("emissions_t").desc()).limit(k).agg(F.min("emissions_t")).scalar()
     top = totals.filter(F.col("emissions_t") >= cutoff)
@@ -85,16 +87,16 @@ def top_emitters(raw: DataFrame, k: int = 10) -> DataFrame:
     return top.select("facility_code", "emissions_t", rank.cast("int").alias("rank"))
 
 
-def peak_power_per_unit(raw: DataFrame) -> DataFrame:
-    r = trimmed_clean(raw)
+def peak_power_per_unit(clean: DataFrame) -> DataFrame:
+    r = trim_codes(clean)
     peaks = r.groupBy("unit_code").agg(F.max("power_mw").alias("peak_power_mw"))
     at_peak = r.join(peaks, "unit_code").filter(F.col("power_mw") == F.col("peak_power_mw"))
     return at_peak.select("unit_code", "facility_code", F.col("timestamp").alias("peak_time"),
                           "peak_power_mw").dropDuplicates()
 
 
-def network_output_by_interval(raw: DataFrame) -> DataFrame:
-    r = trimmed_clean(raw, ("unit_code",))
+def network_output_by_interval(clean: DataFrame) -> DataFrame:
+    r = trim_codes(clean, ("unit_code",))
     positive = F.when(F.col("power_mw") > 0, F.col("power_mw")).otherwise(F.lit(0.0))
     return r.groupBy("timestamp").agg(
         F.count_distinct("unit_code").alias("units"),
@@ -103,10 +105,10 @@ def network_output_by_interval(raw: DataFrame) -> DataFrame:
         F.sum("emissions_t").alias("emissions_t"))
 
 
-def unit_coverage(raw: DataFrame, start: dt.datetime = LOAD_START, end: dt.datetime = LOAD_END) -> DataFrame:
+def unit_coverage(clean: DataFrame, start: dt.datetime = LOAD_START, end: dt.datetime = LOAD_END) -> DataFrame:
     """Share of the load window's 5-minute intervals each unit reports, and
     share of the steps between its own first and last reading."""
-    r = trimmed_clean(raw)
+    r = trim_codes(clean)
     lo, hi = _ts_literal(start), _ts_literal(end)
     total_steps = int((end - start).total_seconds() // (INTERVAL_MINUTES * 60))
     inside = F.when((F.col("timestamp") >= lo) & (F.col("timestamp") < hi), F.col("timestamp"))
@@ -119,10 +121,10 @@ def unit_coverage(raw: DataFrame, start: dt.datetime = LOAD_START, end: dt.datet
                       (F.col("intervals") / span_steps).alias("span_coverage"))
 
 
-def missing_intervals(raw: DataFrame) -> DataFrame:
+def missing_intervals(clean: DataFrame) -> DataFrame:
     """Runs of missing 5-minute intervals between a unit's consecutive
     distinct timestamps."""
-    r = trimmed_clean(raw, ("unit_code",))
+    r = trim_codes(clean, ("unit_code",))
     distinct = r.select("unit_code", "timestamp").distinct()
     w = Window.partitionBy("unit_code").orderBy("timestamp")
     nxt = distinct.withColumn("next_time", F.lead("timestamp").over(w))
@@ -134,8 +136,8 @@ def missing_intervals(raw: DataFrame) -> DataFrame:
                           .cast("long"))
 
 
-def unit_ramp_rates(raw: DataFrame) -> DataFrame:
-    s = unit_series(raw, "mean")
+def unit_ramp_rates(clean: DataFrame) -> DataFrame:
+    s = unit_series(clean, "mean")
     w = Window.partitionBy("unit_code").orderBy("timestamp")
     paired = s.withColumn("prev_time", F.lag("timestamp").over(w)).withColumn("prev_power", F.lag("power").over(w))
     ramps = paired.filter(micros_between("prev_time", "timestamp") == F.lit(INTERVAL_US)).withColumn(
@@ -145,8 +147,8 @@ def unit_ramp_rates(raw: DataFrame) -> DataFrame:
         F.min("ramp").alias("max_down"), F.avg(F.abs("ramp")).alias("mean_abs"))
 
 
-def conflicting_readings(raw: DataFrame) -> DataFrame:
-    r = trimmed_clean(raw)
+def conflicting_readings(clean: DataFrame) -> DataFrame:
+    r = trim_codes(clean)
     version = F.struct("facility_name", "facility_code", "power_mw", "emissions_t", "lat", "lon")
     agg = r.groupBy("unit_code", "timestamp").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(version).alias("versions"),
@@ -154,10 +156,10 @@ def conflicting_readings(raw: DataFrame) -> DataFrame:
     return agg.filter(F.col("versions") > 1)
 
 
-def zero_output_runs(raw: DataFrame, min_intervals: int = 12) -> DataFrame:
+def zero_output_runs(clean: DataFrame, min_intervals: int = 12) -> DataFrame:
     """Maximal runs of consecutive 5-minute timestamps with no positive
     output, at least ``min_intervals`` long (an hour by default)."""
-    s = unit_series(raw, "max").filter(F.col("power") <= 0)
+    s = unit_series(clean, "max").filter(F.col("power") <= 0)
     w = Window.partitionBy("unit_code").orderBy("timestamp")
     step = micros_between(F.lag("timestamp").over(w), F.col("timestamp"))
     starts = s.withColumn("_new", F.when(step == F.lit(INTERVAL_US), F.lit(0)).otherwise(F.lit(1)))
@@ -168,10 +170,10 @@ def zero_output_runs(raw: DataFrame, min_intervals: int = 12) -> DataFrame:
     return agg.filter(F.col("intervals") >= min_intervals).select("unit_code", "run_start", "run_end", "intervals")
 
 
-def rolling_hour_power(raw: DataFrame) -> DataFrame:
+def rolling_hour_power(clean: DataFrame) -> DataFrame:
     """Trailing one-hour mean of each unit's output: the timestamps from 55
     minutes before up to each reading (twelve 5-minute intervals)."""
-    s = unit_series(raw, "mean")
+    s = unit_series(clean, "mean")
     secs = F.unix_seconds("timestamp")
     w = Window.partitionBy("unit_code").orderBy(secs).rangeBetween(-55 * 60, 0)
     return s.select("unit_code", "timestamp", F.col("power").alias("power_mw"),
@@ -179,10 +181,10 @@ def rolling_hour_power(raw: DataFrame) -> DataFrame:
                     F.count(F.lit(1)).over(w).cast("int").alias("points"))
 
 
-def fill_missing_intervals(raw: DataFrame) -> DataFrame:
+def fill_missing_intervals(clean: DataFrame) -> DataFrame:
     """A regular 5-minute series per unit from its first to its last
     reading, gaps filled with the latest earlier reading's output."""
-    s = unit_series(raw, "mean")
+    s = unit_series(clean, "mean")
     bounds = s.groupBy("unit_code").agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1"))
     steps = bounds.select("unit_code", F.explode(
         F.sequence("t0", "t1", F.expr(f"INTERVAL {INTERVAL_MINUTES} MINUTES"))).alias("timestamp"))
@@ -204,8 +206,8 @@ def approx_distinct_units_per_day(log: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("unit_code", rsd).alias("units"))
 
 
-def renamed_facilities(raw: DataFrame) -> DataFrame:
-    r = trimmed_clean(raw, ("facility_code",)).withColumn("facility_name", F.trim("facility_name"))
+def renamed_facilities(clean: DataFrame) -> DataFrame:
+    r = trim_codes(clean, ("facility_code",)).withColumn("facility_name", F.trim("facility_name"))
     agg = r.groupBy("facility_code").agg(F.array_sort(F.collect_set("facility_name")).alias("names"),
                                          F.count(F.lit(1)).alias("n_rows"))
     return agg.select("facility_code", "names", F.size("names").cast("int").alias("n_names"),
@@ -334,7 +336,7 @@ FROM received_log WHERE event_time IS NOT NULL AND unit_code IS NOT NULL GROUP B
 """
 
 
-def battery_energy_balance(raw: DataFrame) -> DataFrame:
+def battery_energy_balance(clean: DataFrame) -> DataFrame:
     """Charge and discharge energy per storage unit and grid-local day.
 
     A storage unit is one that reports negative output (charging) at least
@@ -343,7 +345,7 @@ def battery_energy_balance(raw: DataFrame) -> DataFrame:
     The per-unit test is an aggregate joined back on the unit, so no unit's
     readings are gathered into one task.
     """
-    r = trimmed_clean(raw, ("unit_code",))
+    r = trim_codes(clean, ("unit_code",))
     storage = r.filter(F.col("power_mw") < 0).select("unit_code").distinct()
     rows = r.join(storage, "unit_code", "left_semi")
     charge = F.when(F.col("power_mw") < 0, -energy_mwh(F.col("power_mw"))).otherwise(F.lit(0.0))
@@ -355,11 +357,11 @@ def battery_energy_balance(raw: DataFrame) -> DataFrame:
         F.col("charge_mwh") > 0, F.col("discharge_mwh") / F.col("charge_mwh")))
 
 
-def unit_capacity_factor(raw: DataFrame) -> DataFrame:
+def unit_capacity_factor(clean: DataFrame) -> DataFrame:
     """How hard each unit ran: its mean output over the intervals it
     reported, as a share of its own peak output (the stand-in for capacity
     when no registered capacity is known)."""
-    s = unit_series(raw, "mean")
+    s = unit_series(clean, "mean")
     agg = s.groupBy("unit_code").agg(
         F.count(F.lit(1)).alias("intervals"), F.sum(energy_mwh(F.col("power"))).alias("energy_mwh"),
         F.avg("power").alias("mean_power_mw"), F.max("power").alias("peak_power_mw"))

@@ -55,9 +55,9 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return numbered.select("row_index", *READING_COLUMNS)
 
 
-def trimmed_clean(raw: DataFrame, codes: tuple[str, ...] = ("facility_code", "unit_code")) -> DataFrame:
+def trim_codes(clean: DataFrame, codes: tuple[str, ...] = ("facility_code", "unit_code")) -> DataFrame:
     """Cleaned readings with the given codes stripped of U+0020 padding."""
-    df = clean_rows(raw)
+    df = clean
     for c in codes:
         df = df.withColumn(c, trim_text(c))
     return df

@@ -155,55 +155,55 @@ def readings_csv_round_trip(spark: SparkSession, data_dir: str, path: str | None
 # --- analytics --------------------------------------------------------------
 
 def hourly_facility_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.hourly_facility_energy(read_raw_readings(spark, data_dir))
+    return analytics.hourly_facility_energy(_clean(spark, data_dir))
 
 
 def daily_facility_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.daily_facility_totals(read_raw_readings(spark, data_dir))
+    return analytics.daily_facility_totals(_clean(spark, data_dir))
 
 
 def emissions_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.emissions_intensity(read_raw_readings(spark, data_dir))
+    return analytics.emissions_intensity(_clean(spark, data_dir))
 
 
 def top_emitters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return analytics.top_emitters(read_raw_readings(spark, data_dir), k)
+    return analytics.top_emitters(_clean(spark, data_dir), k)
 
 
 def peak_power_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.peak_power_per_unit(read_raw_readings(spark, data_dir))
+    return analytics.peak_power_per_unit(_clean(spark, data_dir))
 
 
 def network_output_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.network_output_by_interval(read_raw_readings(spark, data_dir))
+    return analytics.network_output_by_interval(_clean(spark, data_dir))
 
 
 def unit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.unit_coverage(read_raw_readings(spark, data_dir))
+    return analytics.unit_coverage(_clean(spark, data_dir))
 
 
 def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.missing_intervals(read_raw_readings(spark, data_dir))
+    return analytics.missing_intervals(_clean(spark, data_dir))
 
 
 def unit_ramp_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.unit_ramp_rates(read_raw_readings(spark, data_dir))
+    return analytics.unit_ramp_rates(_clean(spark, data_dir))
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.conflicting_readings(read_raw_readings(spark, data_dir))
+    return analytics.conflicting_readings(_clean(spark, data_dir))
 
 
 def zero_output_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.zero_output_runs(read_raw_readings(spark, data_dir))
+    return analytics.zero_output_runs(_clean(spark, data_dir))
 
 
 def rolling_hour_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_hour_power(read_raw_readings(spark, data_dir))
+    return analytics.rolling_hour_power(_clean(spark, data_dir))
 
 
 def fill_missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.fill_missing_intervals(read_raw_readings(spark, data_dir))
+    return analytics.fill_missing_intervals(_clean(spark, data_dir))
 
 
 def approx_distinct_units_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,15 +211,15 @@ def approx_distinct_units_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def battery_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.battery_energy_balance(read_raw_readings(spark, data_dir))
+    return analytics.battery_energy_balance(_clean(spark, data_dir))
 
 
 def unit_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.unit_capacity_factor(read_raw_readings(spark, data_dir))
+    return analytics.unit_capacity_factor(_clean(spark, data_dir))
 
 
 def renamed_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.renamed_facilities(read_raw_readings(spark, data_dir))
+    return analytics.renamed_facilities(_clean(spark, data_dir))
 
 
 # --- warehouse --------------------------------------------------------------
