@@ -48,6 +48,8 @@ CASES = {
     "extract_series": (batch.extract_series, ingest.EXTRACT_SERIES_SQL),
     "fetch_outcome_summary": (batch.fetch_outcome_summary, ingest.FETCH_OUTCOME_SUMMARY_SQL),
     "plan_requests": (batch.plan_requests, api.PLAN_REQUESTS_SQL),
+    "explode_points": (batch.explode_points, ingest.EXPLODE_POINTS_SQL),
+    "pair_metrics": (batch.pair_metrics, ingest.PAIR_METRICS_SQL),
     "fallback_facilities": (batch.fallback_facilities, status.FALLBACK_FACILITIES_SQL),
     "status_or_fallback": (batch.status_or_fallback, status.STATUS_OR_FALLBACK_SQL),
     "status_table_facility_count": (batch.status_table_facility_count, status.STATUS_TABLE_FACILITY_COUNT_SQL),

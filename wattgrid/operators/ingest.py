@@ -258,3 +258,50 @@ WITH o AS (
     FROM metric_responses)
 SELECT metric, outcome, count(*) AS responses, count(DISTINCT facility_code) AS facilities FROM o GROUP BY 1, 2
 """
+
+EXPLODE_POINTS_SQL = """
+WITH ok AS (
+    SELECT request_id, facility_code, metric, body FROM metric_responses
+    WHERE status_code = 200 AND json_valid(body)),
+blocks AS (SELECT request_id, facility_code, metric, unnest(json_extract(body, '$.data[*]')) AS block FROM ok),
+results AS (
+    SELECT request_id, facility_code, metric, unnest(json_extract(block, '$.results[*]')) AS res FROM blocks),
+series AS (
+    SELECT request_id, facility_code, metric, json_extract_string(res, '$.columns.unit_code') AS unit_code,
+           json_extract(res, '$.data') AS points
+    FROM results),
+numbered AS (
+    SELECT *, unnest(range(CAST(coalesce(json_array_length(points), 0) AS BIGINT))) AS pos FROM series)
+SELECT request_id, facility_code, metric, unit_code, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(points, '$[' || pos || '][0]') AS time_text,
+       TRY_CAST(json_extract_string(points, '$[' || pos || '][1]') AS DOUBLE) AS value
+FROM numbered
+"""
+
+PAIR_METRICS_SQL = """
+WITH latest AS (
+    SELECT arg_max(request_id, fetched_at) AS request_id
+    FROM metric_responses WHERE metric IN ('power', 'emissions') GROUP BY facility_code, metric),
+l AS (SELECT r.* FROM metric_responses r JOIN latest USING (request_id)),
+kept AS (SELECT facility_code FROM l WHERE status_code NOT IN (400, 401, 403, 404, 416, 422, 500)
+         GROUP BY facility_code HAVING count(DISTINCT metric) = 2),
+f AS (
+    SELECT facility_code, metric,
+           CASE WHEN json_valid(body) THEN try(json_extract(body, '$.data[0].results[0]')) END AS first
+    FROM l WHERE facility_code IN (SELECT facility_code FROM kept)),
+p AS (SELECT facility_code, first AS pf FROM f WHERE metric = 'power' AND json_type(first) = 'OBJECT'),
+e AS (SELECT facility_code, first AS ef FROM f WHERE metric = 'emissions' AND json_type(first) = 'OBJECT'),
+j AS (
+    SELECT p.facility_code, json_extract_string(pf, '$.columns.unit_code') AS unit_code,
+           json_extract(pf, '$.data') AS pa, json_extract(ef, '$.data') AS ea
+    FROM p JOIN e ON p.facility_code = e.facility_code),
+n AS (
+    SELECT *, unnest(range(CAST(least(coalesce(json_array_length(pa), 0), coalesce(json_array_length(ea), 0))
+                                AS BIGINT))) AS pos
+    FROM j)
+SELECT facility_code, unit_code, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(pa, '$[' || pos || '][0]') AS timestamp,
+       TRY_CAST(json_extract_string(pa, '$[' || pos || '][1]') AS DOUBLE) AS power_mw,
+       TRY_CAST(json_extract_string(ea, '$[' || pos || '][1]') AS DOUBLE) AS emissions_t
+FROM n
+"""
