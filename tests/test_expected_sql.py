@@ -50,6 +50,9 @@ CASES = {
     "plan_requests": (batch.plan_requests, api.PLAN_REQUESTS_SQL),
     "explode_points": (batch.explode_points, ingest.EXPLODE_POINTS_SQL),
     "pair_metrics": (batch.pair_metrics, ingest.PAIR_METRICS_SQL),
+    "attach_facility": (batch.attach_facility, ingest.ATTACH_FACILITY_SQL),
+    "ingest_readings": (batch.ingest_readings, ingest.INGEST_READINGS_SQL),
+    "facilities_without_readings": (batch.facilities_without_readings, ingest.FACILITIES_WITHOUT_READINGS_SQL),
     "fallback_facilities": (batch.fallback_facilities, status.FALLBACK_FACILITIES_SQL),
     "status_or_fallback": (batch.status_or_fallback, status.STATUS_OR_FALLBACK_SQL),
     "status_table_facility_count": (batch.status_table_facility_count, status.STATUS_TABLE_FACILITY_COUNT_SQL),

@@ -305,3 +305,68 @@ SELECT facility_code, unit_code, CAST(pos AS INTEGER) AS pos,
        TRY_CAST(json_extract_string(ea, '$[' || pos || '][1]') AS DOUBLE) AS emissions_t
 FROM n
 """
+
+# Paired points of facilities whose latest power and emissions responses are
+# both status 200 with a first series, with the catalogue rows they join.
+_OK_PAIRS_CTE = """latest AS (
+    SELECT arg_max(request_id, fetched_at) AS request_id
+    FROM metric_responses WHERE metric IN ('power', 'emissions') GROUP BY facility_code, metric),
+l AS (SELECT r.* FROM metric_responses r JOIN latest USING (request_id)),
+f AS (
+    SELECT facility_code, metric, status_code,
+           CASE WHEN json_valid(body) THEN try(json_extract(body, '$.data[0].results[0]')) END AS first
+    FROM l),
+p AS (SELECT facility_code, first AS pf FROM f
+      WHERE metric = 'power' AND status_code = 200 AND json_type(first) = 'OBJECT'),
+e AS (SELECT facility_code, first AS ef FROM f
+      WHERE metric = 'emissions' AND status_code = 200 AND json_type(first) = 'OBJECT'),
+j AS (
+    SELECT p.facility_code, json_extract_string(pf, '$.columns.unit_code') AS unit_code,
+           json_extract(pf, '$.data') AS pa, json_extract(ef, '$.data') AS ea
+    FROM p JOIN e ON p.facility_code = e.facility_code),
+pairs AS (
+    SELECT facility_code, unit_code, pa, ea,
+           unnest(range(CAST(least(coalesce(json_array_length(pa), 0), coalesce(json_array_length(ea), 0))
+                             AS BIGINT))) AS pos
+    FROM j)"""
+
+_ATTACH_SELECT = """
+SELECT c.name AS facility_name, c.code AS facility_code, pairs.unit_code,
+       TRY_CAST(json_extract_string(pa, '$[' || pos || '][1]') AS DOUBLE) AS power_mw,
+       TRY_CAST(json_extract_string(ea, '$[' || pos || '][1]') AS DOUBLE) AS emissions_t,
+       json_extract_string(pa, '$[' || pos || '][0]') AS timestamp,
+       c.location.lat AS lat, c.location.lng AS lon
+FROM pairs JOIN facility_catalog c ON trim(c.code, ' ') = pairs.facility_code
+WHERE c.status_id = 'operating'"""
+
+ATTACH_FACILITY_SQL = f"WITH {_OK_PAIRS_CTE}{_ATTACH_SELECT}\n"
+
+INGEST_READINGS_SQL = f"WITH {_OK_PAIRS_CTE}{_ATTACH_SELECT} AND c.network_id = 'EGN'\n"
+
+FACILITIES_WITHOUT_READINGS_SQL = """
+WITH codes AS (SELECT DISTINCT trim(code, ' ') AS facility_code FROM facility_catalog WHERE status_id = 'operating'),
+latest AS (
+    SELECT arg_max(request_id, fetched_at) AS request_id
+    FROM metric_responses WHERE metric IN ('power', 'emissions') GROUP BY facility_code, metric),
+l AS (
+    SELECT r.facility_code, r.metric, r.status_code,
+           json_valid(r.body) AND coalesce(try(json_type(json(r.body))), 'NULL') <> 'NULL' AS json_ok,
+           CASE WHEN json_valid(r.body) THEN try(json_extract(r.body, '$.data[0].results[0]')) END AS first
+    FROM metric_responses r JOIN latest USING (request_id)),
+s AS (
+    SELECT facility_code,
+           count(DISTINCT metric) AS metrics,
+           max(CASE WHEN status_code IN (400, 401, 403, 404, 416, 422, 500) THEN 1 ELSE 0 END) AS denied,
+           max(CASE WHEN status_code <> 200 OR NOT json_ok OR first IS NULL OR json_type(first) <> 'OBJECT'
+                    THEN 1 ELSE 0 END) AS unusable,
+           max(CASE WHEN coalesce(json_array_length(first, '$.data'), 0) = 0 THEN 1 ELSE 0 END) AS empty
+    FROM l GROUP BY facility_code),
+r AS (
+    SELECT c.facility_code,
+           CASE WHEN s.metrics IS NULL OR s.metrics < 2 THEN 'no_response'
+                WHEN s.denied = 1 THEN 'denied'
+                WHEN s.unusable = 1 THEN 'unusable'
+                WHEN s.empty = 1 THEN 'no_points' END AS reason
+    FROM codes c LEFT JOIN s ON c.facility_code = s.facility_code)
+SELECT facility_code, reason FROM r WHERE reason IS NOT NULL
+"""
