@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import quality
+from wattgrid.llm import line_dedup, packing, quality, resharding, shingle_join
+from wattgrid.llm.numbering import number_within
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +24,34 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = read(spark, data_dir, "labels").where(F.col("quality") == 1)
     weights = quality.log_ratio_weights(docs, trusted, quality.QualityRules())
     return quality.score_documents(docs, weights)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicate texts that each document belongs to."""
+    return shingle_join.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that many documents share."""
+    rows = line_dedup.drop_shared_lines(read(spark, data_dir, "documents"))
+    return rows.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document piece in training sequences of 1024 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents stored by source in 16 uneven shards, moved to 24 even ones."""
+    docs = read(spark, data_dir, "documents").withColumn(
+        "stored_in", F.pmod(F.xxhash64("source"), F.lit(16)).cast("int"))
+    rows = resharding.reshard(docs, "stored_in", 24).rows.select(
+        "doc.doc_id", "size", F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"))
+    return number_within(rows, "shard", ["doc_id", "text_crc32"], "slot").withColumn(
+        "grown_shard", F.lit(None).cast("int"))
