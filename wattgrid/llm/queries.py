@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import line_dedup, packing, quality, resharding, shingle_join
+from wattgrid.llm import (line_dedup, licenses, packing, quality, resharding, shingle_join, subword,
+                          toxicity, vector_links)
 from wattgrid.llm.numbering import number_within
 
 
@@ -55,3 +56,39 @@ def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"))
     return number_within(rows, "shard", ["doc_id", "text_crc32"], "slot").withColumn(
         "grown_shard", F.lit(None).cast("int"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names."""
+    return licenses.scan_licences(read(spark, data_dir, "documents"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Every fifth document, by hash, is kept out of training."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    return toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a model fitted on the others."""
+    docs = read(spark, data_dir, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded subword ids of every document, with the checksum of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = subword.encode_texts(read(spark, data_dir, "documents"), model, seed=17)
+    return subword.decode_texts(encoded, model).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
+        F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    return vector_links.link_vectors(read(spark, data_dir, "embeddings"))
