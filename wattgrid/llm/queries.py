@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import (line_dedup, licenses, packing, quality, resharding, shingle_join, subword,
+from wattgrid.llm import (licenses, line_dedup, packing, page_text, quality, resharding, shingle_join, subword,
                           toxicity, vector_links)
 from wattgrid.llm.numbering import number_within
 
@@ -92,3 +92,9 @@ def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label."""
     return vector_links.link_vectors(read(spark, data_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    texts = page_text.extract_main_text(read(spark, data_dir, "pages"), page_text.fit_page_model())
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
