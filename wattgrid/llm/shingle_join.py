@@ -32,7 +32,7 @@ WIDTH = 5          # words in a shingle
 PERCENT = 75       # least Jaccard similarity of a link, in percent
 SEGMENTS = 8       # fragments in which the overlap of a pair is counted
 TEXTS_AT_ONCE = 1000
-PIVOT_PASSES = 3
+PROGRESS = 0.8     # share of open pairs left, above which passes over pivots end
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
@@ -170,23 +170,37 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """``(shingle, id, n)``: the rarest shingles of each set that others hold too.
+    """``(shingle, id, n, own)``: the rarest shingles of each set that others hold too.
 
     Two sets of sizes n and m at or over the threshold share at least one of
     the first ``n - ceil(0.75 n) + 1`` shingles of each, in any common order;
     taking rare ones first keeps passages that many texts share out of it.
+    ``own`` is the number of shingles that no other set holds.
     """
     each = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     found = each.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
-    prefix = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    own = F.col("n") - F.size("others")
     return (
         each.join(found, "shingle").groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("others"))
         # Shingles that no other set holds come first in the order.
-        .select("id", "n", F.explode(F.slice(
-            "others", F.lit(1), F.greatest(prefix - (F.col("n") - F.size("others")), F.lit(0)).cast("int")))
-            .alias("other"))
-        .select(F.col("other.shingle").alias("shingle"), "id", "n"))
+        .select("id", "n", own.alias("own"), F.explode(F.slice(
+            "others", F.lit(1), F.greatest(_prefix_length(F.col("n")) - own, F.lit(0)).cast("int"))).alias("other"))
+        .select(F.col("other.shingle").alias("shingle"), "id", "n", "own"))
+
+
+def _prefix_length(n: Column) -> Column:
+    return n - F.ceil(n * PERCENT / 100) + 1
+
+
+def _least_met(n: Column, m: Column) -> Column:
+    """Shingles that the prefixes of two linked sets have in common, at least.
+
+    The intersection has at least ``0.75 / 1.75 (n + m)`` shingles, of which
+    those after a set's prefix are ``n`` less its prefix at most.
+    """
+    both = F.ceil((n + m) * PERCENT / (100 + PERCENT))
+    return F.greatest(F.lit(1), both - F.greatest(n - _prefix_length(n), m - _prefix_length(m)))
 
 
 def _long_enough(n: Column, m: Column) -> Column:
@@ -207,15 +221,22 @@ def _links(pairs: DataFrame, segments: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _grouped(prefixes: DataFrame, links: DataFrame | None) -> DataFrame:
+def _open_rows(prefixes: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Prefix rows with the group of their text, where a shingle meets several groups."""
     rows = prefixes.withColumn("group", F.col("id"))
-    if links is not None:
-        rows = (prefixes.join(connected_components(links), "id", "left")
+    if groups is not None:
+        rows = (prefixes.join(groups, "id", "left")
                 .withColumn("group", F.coalesce("component", "id")).drop("component"))
-    open_shingles = (rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                     .where("low < high").select("shingle", F.col("low").alias("pivot_group")))
-    return rows.join(open_shingles, "shingle")
+    several = (rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low < high").select("shingle"))
+    return materialize(rows.join(several, "shingle", "left_semi"), "open")
+
+
+def _open_pairs(rows: DataFrame) -> int:
+    """How often two texts of different groups meet in a shingle."""
+    each = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    pairs = each.groupBy("shingle").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n"))
+    return int(pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
 
 
 def linked_sets(sets: DataFrame) -> DataFrame:
@@ -228,25 +249,31 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         sets.select("id", "n", F.explode("shingles").alias("shingle"))
         .groupBy("id", "n", segment.alias("segment")).agg(F.collect_list("shingle").alias("part")), "segments")
     prefixes = materialize(_prefixes(sets), "prefixes")
-    links = None
-    for _ in range(PIVOT_PASSES):
-        # Each text is compared with one member of another group: the one met most often.
-        rows = _grouped(prefixes, links)
-        pivots = (rows.where(F.col("group") == F.col("pivot_group")).groupBy("shingle")
-                  .agg(F.min(F.struct("id", "n")).alias("pivot")))
-        pairs = (rows.where(F.col("group") > F.col("pivot_group")).join(pivots, "shingle")
-                 .where(_long_enough(F.col("n"), F.col("pivot.n")))
+    links, groups, rows = None, None, _open_rows(prefixes, None)
+    at, before, left = 0, float("inf"), _open_pairs(rows)
+    while left and left < PROGRESS * before:
+        # Each text is compared with one of another group: of the shingles' pivots,
+        # the one it meets most.  The first pivots have the fewest shingles of
+        # their own, as an original among its edited copies; later ones vary.
+        order = F.struct(F.when(F.lit(at % 2 == 0), F.col("own")), F.xxhash64("id", F.lit(at)), "id", "n", "group")
+        pivots = rows.groupBy("shingle").agg(F.min(order).alias("pivot"))
+        pairs = (rows.join(pivots, "shingle")
+                 .where((F.col("group") != F.col("pivot.group")) & _long_enough(F.col("n"), F.col("pivot.n")))
                  .groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b")).agg(F.count("*").alias("met"))
                  .groupBy("a").agg(F.max_by("b", F.struct("met", -F.col("b"))).alias("b")))
         found = _links(pairs, segments)
         links = materialize(found if links is None else links.unionByName(found), "links")
+        groups = materialize(connected_components(links), "groups")
+        rows = _open_rows(prefixes, groups)
+        at, before, left = at + 1, left, _open_pairs(rows)
     # Every pair of texts that may link and is not yet in one group.
-    rows = materialize(_grouped(prefixes, links), "open")
     right = rows.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
     pairs = (rows.join(right, "shingle").where(F.col("group") < F.col("other"))
              .where(_long_enough(F.col("n"), F.col("m")))
-             .select(F.col("id").alias("a"), "b").distinct())
-    return connected_components(links.unionByName(_links(pairs, segments)))
+             .groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("met"))
+             .where(F.col("met") >= _least_met(F.col("n"), F.col("m"))).select("a", "b"))
+    found = _links(pairs, segments)
+    return connected_components(found if links is None else links.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
