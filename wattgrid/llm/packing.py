@@ -8,7 +8,7 @@ greedily, at most two to a sequence; smaller ones go to the tightest gap.
 
 from __future__ import annotations
 
-import os
+import base64
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,30 +23,35 @@ from wattgrid.sources.store import materialize
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-TEXTS_AT_ONCE = 64
+# How the vocabulary splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _tokenize(tokenizer_file: str, capacity: int, end_id: int):
+def load_encoding(ranks_file: str):
+    """Byte-level merge vocabulary of 50,256 ranks and its end-of-text mark."""
+    import tiktoken
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={"<|endoftext|>": len(ranks)})
+
+
+def _tokenize(ranks_file: str, capacity: int, end_id: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoding = load_encoding(ranks_file)
         for batch in batches:
             out = defaultdict(list)
-            doc_ids = batch.column("doc_id").to_pylist()
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                texts = [t or "" for t in batch.column("text").slice(at, TEXTS_AT_ONCE).to_pylist()]
-                for doc_id, found in zip(doc_ids[at:], tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    ids = np.array([*found.ids, end_id], dtype="<u4")
-                    # Only the first piece of a long document may be short.
-                    first = len(ids) % capacity or capacity
-                    cuts = [0, *range(first, len(ids) + 1, capacity)]
-                    for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                        out["doc_id"].append(doc_id)
-                        out["piece"].append(piece)
-                        out["start"].append(start)
-                        out["length"].append(end - start)
-                        out["ids_crc32"].append(zlib.crc32(ids[start:end].tobytes()))
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+                # Only the first piece of a long document may be short.
+                first = len(ids) % capacity or capacity
+                cuts = [0, *range(first, len(ids) + 1, capacity)]
+                for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                    out["doc_id"].append(doc_id)
+                    out["piece"].append(piece)
+                    out["start"].append(start)
+                    out["length"].append(end - start)
+                    out["ids_crc32"].append(zlib.crc32(ids[start:end].tobytes()))
             yield pa.record_batch([
                 pa.array(out["doc_id"], pa.int64()), pa.array(out["piece"], pa.int32()),
                 *[pa.array(out[c], pa.int64()) for c in ("start", "length", "ids_crc32")],
@@ -123,10 +128,11 @@ def _place(places: np.ndarray):
     return place
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
+def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY,
                    end_id: int = END_OF_TEXT) -> DataFrame:
     """Place every document of ``docs`` in sequences of at most ``capacity`` tokens.
 
+    ``ranks_file`` holds the vocabulary, one base64 token and its rank a line.
     Returns one row for each piece: ``doc_id``, ``piece``, ``start`` (ids of
     the document before it), ``length``, ``ids_crc32``, ``sequence_id`` and
     ``offset`` in the sequence.  Each document ends with ``end_id``; only those
@@ -138,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     """
     pieces = materialize(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            _tokenize(tokenizer_file, capacity, end_id),
+            _tokenize(ranks_file, capacity, end_id),
             "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"), "pieces")
     # At most ``capacity`` rows reach the driver.
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}

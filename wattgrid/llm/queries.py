@@ -44,7 +44,7 @@ def tokenizer_file(name: str) -> str:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
-    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
