@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-VARIANTS = 4        # segmentations of one word over the documents
+VARIANTS = 2        # segmentations of one word over the documents
 TEXTS_AT_ONCE = 500
+MOST_KNOWN = 400_000  # remembered chunks of each variant
 # Pieces never join a word to the space after it, nor span a line feed.
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 
@@ -99,22 +101,22 @@ class PieceModel:
 def _encode(model_file: str, seed: int, dropout: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
-        known: dict[tuple[int, str], list[int]] = {}
+        known: list[dict[str, array]] = [{} for _ in range(VARIANTS)]
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
                 encoded = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
                     variant = xxhash.xxh3_64_intdigest(b"%d %d" % (seed, doc_id or 0)) % VARIANTS
-                    key, ids = xxhash.xxh3_64_intdigest(b"%d" % variant, seed=seed), []
+                    key, ids, seen = xxhash.xxh3_64_intdigest(b"%d" % variant, seed=seed), array("i"), known[variant]
                     for chunk in CHUNK.findall(" " + text.as_py()) if text.as_py() else ():
-                        found = known.get((variant, chunk))
+                        found = seen.get(chunk)
                         if found is None:
-                            if len(known) > 300_000:
-                                known.clear()
-                            found = model.segment(chunk, key, dropout)
+                            if len(seen) > MOST_KNOWN:
+                                seen.clear()
+                            found = array("i", model.segment(chunk, key, dropout))
                             if len(chunk) < 64:
-                                known[variant, chunk] = found
+                                seen[chunk] = found
                         ids += found
                     encoded.append(pa.array(ids, pa.int32()))
                 sizes = [0]
