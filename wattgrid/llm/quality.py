@@ -32,7 +32,9 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     n_buckets: int = 1 << 16
-    smoothing: float = 1.0
+    # Added to the seen and the expected count of a bucket, so that rare n-grams,
+    # absent from the target by chance, say little.
+    smoothing: float = 10.0
     # Least mean log ratio (nats for each n-gram) of a kept document.
     min_log_ratio: float = -0.1
 
@@ -102,15 +104,13 @@ def log_ratio_weights(docs: DataFrame, trusted: DataFrame, rules: QualityRules)
         _with_n_grams(rows, rules.n_buckets).where("bucket is not null")
         .groupBy("bucket").agg(F.sum("in_target").alias("target"), F.count("*").alias("raw")))
     total = counts.agg(F.sum("target").alias("all_target"), F.sum("raw").alias("all_raw"))
-    spread = F.lit(rules.smoothing * rules.n_buckets)
-
-    def log_share(part: str, whole: str) -> Column:
-        return F.log((F.coalesce(part, F.lit(0)) + rules.smoothing)
-                     / (F.coalesce(whole, F.lit(0)) + spread))
+    # Expected count in the target if it were like the raw corpus.
+    expected = F.coalesce("raw", F.lit(0)) * F.col("all_target") / F.col("all_raw")
 
     every = docs.sparkSession.range(rules.n_buckets).select(F.col("id").cast("int").alias("bucket"))
     ratio = F.when(F.col("all_target") > 0,
-                   log_share("target", "all_target") - log_share("raw", "all_raw")).otherwise(0.0)
+                   F.log((F.coalesce("target", F.lit(0)) + rules.smoothing)
+                         / (expected + rules.smoothing))).otherwise(0.0)
     return (every.join(counts, "bucket", "left").join(F.broadcast(total))
             .select("bucket", F.round(ratio * SCALE).cast("long").alias("weight")))
 
