@@ -13,7 +13,7 @@ from wattgrid.plans import batch
 JOBS = sorted(name for name, fn in inspect.getmembers(batch, inspect.isfunction)
               if fn.__module__ == batch.__name__ and not name.startswith(("_", "read_")))
 PYTHON_NODES = ("Python", "InPandas", "ArrowEval", "InArrow")
-BOUNDED = ("TakeOrderedAndProjectExec", "GlobalLimitExec", "CollectLimitExec", "CollectTailExec")
+BOUNDED = ("TakeOrderedAndProjectExec", "WindowGroupLimitExec", "GlobalLimitExec", "CollectLimitExec", "CollectTailExec")
 
 
 def _seq(scala_seq):

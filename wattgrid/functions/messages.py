@@ -52,6 +52,13 @@ def _number_value(v: Column) -> Column:
     return F.when(v.rlike(_NAN_PATTERN), F.lit(float("nan"))).otherwise(v.try_cast("double"))
 
 
+def _last_of_each_key(m: Column) -> Column:
+    """The map with the last value of every repeated key, in any session."""
+    entries = F.map_entries(m)
+    return F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))), lambda later: later["key"] == e["key"])))
+
+
 def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``reject_reason`` and the decoded reading fields to ``df``.
 
@@ -62,15 +69,17 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     The work is staged in projections so the JSON is parsed once per row.
     A key repeated inside one object keeps its last value.
     """
-    df.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     text = F.col(payload).cast("string") if dict(df.dtypes)[payload] == "binary" else F.col(payload)
     staged = df.withColumn("_wg_text", text).withColumn("_wg_utf8", F.is_valid_utf8(F.col("_wg_text")))
-    trimmed = F.trim(F.col("_wg_text"))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    staged = staged.withColumn(
+    # One object and nothing else: it must be a list's first item, followed by
+    # the item put after it.  Trailing text, a second object or a stray bracket
+    # breaks the list or changes its length.
+    items = F.from_json(F.concat(F.lit("["), F.col("_wg_text"), F.lit(',{"_end":"1"}]')),
+                        "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    staged = staged.withColumn("_wg_items", F.when(F.col("_wg_utf8"), items)).withColumn(
         "_wg_map",
-        F.when(F.col("_wg_utf8") & looks_like_object,
-               F.map_from_entries(F.map_entries(F.from_json(F.col("_wg_text"), "map<string,string>")))),
+        F.when((F.size("_wg_items") == 2) & F.get("_wg_items", 1).getItem("_end").isNotNull(),
+               _last_of_each_key(F.get("_wg_items", 0))),
     )
     m = F.col("_wg_map")
     wanted = F.array(*[F.lit(k) for k in MESSAGE_KEYS])

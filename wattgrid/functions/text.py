@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,21 +84,9 @@ def shortest_decimal_text(c: str | Column) -> Column:
     )
 
 
-_GEOMETRY_CACHE: dict[tuple, Column] = {}
-
-
 def point_geometry(lon: str | Column, lat: str | Column) -> Column:
-    """``POINT(<lon> <lat>)`` WKT text, longitude first, no SRID.
-
-    For column names the expression is built once per Spark context and
-    reused, since assembling it is a few hundred calls into the JVM.
-    """
-    if not (isinstance(lon, str) and isinstance(lat, str)):
-        return _point(lon, lat)
-    key = (id(SparkContext._active_spark_context), lon, lat)
-    if key not in _GEOMETRY_CACHE:
-        _GEOMETRY_CACHE[key] = _point(lon, lat)
-    return _GEOMETRY_CACHE[key]
+    """``POINT(<lon> <lat>)`` WKT text, longitude first, no SRID."""
+    return _point(F.col(lon) if isinstance(lon, str) else lon, F.col(lat) if isinstance(lat, str) else lat)
 
 
 def _point(lon: str | Column, lat: str | Column) -> Column:

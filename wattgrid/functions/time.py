@@ -39,8 +39,9 @@ def parse_event_time(text: str | Column) -> Column:
     ISO-8601 gives NULL instead of failing the job.
     """
     t = _col(text)
-    with_time = F.when(t.rlike(_DATE_ONLY_PATTERN), F.concat(t, F.lit("T00:00:00"))).otherwise(t)
-    zoned = F.when(t.rlike(_OFFSET_PATTERN), with_time).otherwise(F.concat(with_time, F.lit("Z")))
+    # A date alone ends like an offset, so it is told apart first.
+    zoned = (F.when(t.rlike(_DATE_ONLY_PATTERN), F.concat(t, F.lit("T00:00:00Z")))
+             .when(t.rlike(_OFFSET_PATTERN), t).otherwise(F.concat(t, F.lit("Z"))))
     return F.when(is_iso_text(t), F.try_to_timestamp(zoned))
 
 

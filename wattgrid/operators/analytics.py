@@ -76,15 +76,12 @@ def top_emitters(clean: DataFrame, k: int = 10) -> DataFrame:
     """Facilities ranked by total emissions; every facility with rank <= k,
     so ties at the cut may give more than k rows.
 
-    Only a top-k leaves the tasks to fix the cut-off total; the ranking
-    window then runs over the few rows at or above it.
+    Every task passes on only its own rows with rank <= k.
     """
     r = trim_codes(clean, ("facility_code",))
     totals = r.groupBy("facility_code").agg(F.sum("emissions_t").alias("emissions_t"))
-    cutoff = totals.orderBy(F.col("emissions_t").desc()).limit(k).agg(F.min("emissions_t")).scalar()
-    top = totals.filter(F.col("emissions_t") >= cutoff)
     rank = F.rank().over(Window.orderBy(F.col("emissions_t").desc()))
-    return top.select("facility_code", "emissions_t", rank.cast("int").alias("rank"))
+    return totals.select("facility_code", "emissions_t", rank.alias("rank")).filter(F.col("rank") <= k)
 
 
 def peak_power_per_unit(clean: DataFrame) -> DataFrame:
@@ -174,8 +171,7 @@ def rolling_hour_power(clean: DataFrame) -> DataFrame:
     """Trailing one-hour mean of each unit's output: the timestamps from 55
     minutes before up to each reading (twelve 5-minute intervals)."""
     s = unit_series(clean, "mean")
-    secs = F.unix_seconds("timestamp")
-    w = Window.partitionBy("unit_code").orderBy(secs).rangeBetween(-55 * 60, 0)
+    w = Window.partitionBy("unit_code").orderBy(F.unix_micros("timestamp")).rangeBetween(-55 * 60 * 1_000_000, 0)
     return s.select("unit_code", "timestamp", F.col("power").alias("power_mw"),
                     F.avg("power").over(w).alias("rolling_mean_mw"),
                     F.count(F.lit(1)).over(w).cast("int").alias("points"))

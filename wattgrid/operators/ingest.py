@@ -22,13 +22,16 @@ OK_STATUS = 200
 
 def parsed_body(body: str | Column = "body") -> Column:
     """The response body parsed to its declared shape (NULL when not JSON)."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, RESPONSE_BODY)
+    b = F.col(body) if isinstance(body, str) else body
+    return F.when(is_json_text(b), F.from_json(b, RESPONSE_BODY))
 
 
 def is_json_text(body: str | Column = "body") -> Column:
     """True when the text is one well-formed JSON value other than null."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b).isNotNull() & ~F.is_variant_null(F.try_parse_json(b))
+    # As the first of two list items, text after the value shows as an error or a third item.
+    items = F.from_json(F.concat(F.lit("["), b, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(items) == 2) & F.get(items, 0).isNotNull(), F.lit(False))
 
 
 def first_result(parsed: Column) -> Column:
@@ -218,7 +221,7 @@ def facilities_without_readings(catalog: DataFrame, responses: DataFrame) -> Dat
     unusable = any_metric(lambda m: (F.col(f"{m}_status_code") != OK_STATUS)
                           | ~F.coalesce(F.col(f"{m}_json_ok"), F.lit(False))
                           | ~F.col(f"{m}_has_first"))
-    no_points = any_metric(lambda m: F.size(F.col(f"{m}_points")) == 0)
+    no_points = any_metric(lambda m: F.coalesce(F.size(F.col(f"{m}_points")), F.lit(0)) <= 0)
     reason = (F.when(no_response, F.lit("no_response")).when(denied, F.lit("denied"))
               .when(unusable, F.lit("unusable")).when(no_points, F.lit("no_points")))
     return joined.select("facility_code", reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -42,11 +42,12 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
     Drops rows missing any of the eight values, then exact repeats compared
     as stored text (padded codes and other spellings of one instant survive),
-    then turns the time text into the instant it denotes.
+    then turns the time text into the instant it denotes; rows whose time is
+    no ISO-8601 text are incomplete too.
     """
     complete = drop_incomplete(raw.select(*READING_COLUMNS), READING_COLUMNS)
     distinct = drop_duplicate_rows(complete)
-    return distinct.withColumn("timestamp", parse_event_time("timestamp"))
+    return distinct.withColumn("timestamp", parse_event_time("timestamp")).filter(F.col("timestamp").isNotNull())
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:

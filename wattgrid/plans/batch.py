@@ -105,13 +105,9 @@ def clean_readings(spark: SparkSession, data_dir: str, cache_path: str | None =
     none exists; the result is read back from the cache."""
     clean = readings.clean_readings(read_raw_readings(spark, data_dir))
     path = cache_path or new_run_dir(spark, "clean-readings") + "/clean.csv"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
-        clean.write.options(**store.CSV_WRITE_OPTIONS).option("timestampFormat", CLEAN_CSV_TIME_FORMAT) \
-            .mode("ignore").csv(path)
-    schema = clean.schema
-    return spark.read.options(**store.CSV_READ_OPTIONS).option("timestampFormat", CLEAN_CSV_TIME_FORMAT) \
-        .schema(schema).csv(path)
+    times = {"timestampFormat": CLEAN_CSV_TIME_FORMAT}
+    store.write_csv_if_absent(clean, path, times)
+    return store.scan_csv(spark, path, clean.schema, times)
 
 
 def prepare_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +133,7 @@ def quarantine_raw_readings(spark: SparkSession, data_dir: str, location: str |
     path = location or new_run_dir(spark, "quarantine")
     outcome = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("quarantined"))
     classified.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).select(*READING_COLUMNS, "reason")
+    return spark.read.schema(classified.schema).parquet(path).select(*READING_COLUMNS, "reason")
 
 
 def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

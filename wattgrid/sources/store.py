@@ -19,7 +19,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _numbered_folders(spark: SparkSession, location: str, prefix: str) -> list[int]:
@@ -67,7 +67,7 @@ def replace_table(df: DataFrame, location: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def append_rows(df: DataFrame, location: str) -> None:
@@ -90,6 +90,9 @@ def init_log(spark: SparkSession, location: str, reset: bool = False) -> str:
     return target
 
 
+# Stands for a quoted empty field while a CSV is read, to tell it from a null.
+EMPTY_TEXT = "\u0001empty\u0001"
+
 # CSV options that keep text exactly: quotes inside fields are doubled, and
 # padding spaces are neither trimmed on write nor on read.
 CSV_WRITE_OPTIONS = {
@@ -100,38 +103,45 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": "", "mode": "PERMISSIVE", "encoding": "UTF-8",
+    "nullValue": "", "emptyValue": EMPTY_TEXT, "mode": "PERMISSIVE", "encoding": "UTF-8",
     "enforceSchema": "false",
 }
 
 
-def write_csv_if_absent(df: DataFrame, path: str) -> bool:
+def write_csv_if_absent(df: DataFrame, path: str, options: dict[str, str] | None = None) -> bool:
     """Write ``df`` as a CSV folder with a header unless ``path`` exists.
 
-    An existing file wins: it is left unchanged.  NaN numbers are written as
+    An existing file wins: it is left unchanged.  A folder without a commit
+    marker is what a stopped write left behind; it is an error, not a file.  NaN numbers are written as
     empty fields, like NULL.  Returns True when this call wrote the file.
     """
     spark = df.sparkSession
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     existed = fs.exists(jvm_path)
+    if existed and fs.getFileStatus(jvm_path).isDirectory() and not fs.exists(
+            spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")):
+        raise FileExistsError(f"{path} holds an unfinished write; move it away first")
     out = df.select(*[
         F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if t in ("double", "float") else F.col(c)
         for c, t in df.dtypes
     ])
-    out.write.mode("ignore").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("ignore").options(**CSV_WRITE_OPTIONS).options(**(options or {})).csv(path)
     return not existed
 
 
-def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema=None, options: dict[str, str] | None = None) -> DataFrame:
     """Read a CSV folder or file with a header, with a declared schema or,
-    when none is given, inferred types."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    when none is given, inferred types.  Empty text stays empty text."""
+    reader = spark.read.options(**CSV_READ_OPTIONS).options(**(options or {}))
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.select(*[
+        F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+        for c, t in rows.dtypes])
 
 
 def scan_readings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -31,6 +31,12 @@ from wattgrid.streaming.common import decoded_topic, path_exists, write_batch_on
 READING_KEY = ["facility_code", "unit_code", "event_time"]
 DEDUP_COLUMNS = ["message_id", "received_at", "facility_name", "facility_code", "unit_code", "event_time",
                  "power_mw", "emissions_t", "lat", "lon"]
+# Declared, so that batches without any accepted reading can be read back.
+STORE_SCHEMA = ("message_id bigint, received_at timestamp, facility_name string, facility_code string, "
+                "unit_code string, event_time timestamp, power_mw double, emissions_t double, lat double, lon double, "
+                "batch_id int, event_date date")
+HOURLY_SCHEMA = ("hour_start timestamp, readings bigint, facilities bigint, avg_power_mw double, "
+                 "emissions_t double, batch_id int")
 HOURLY_COLUMNS = ["hour_start", "readings", "facilities", "avg_power_mw", "emissions_t"]
 INTERVALS_PER_HOUR = 12
 
@@ -69,17 +75,19 @@ def process_batch(batch: DataFrame, batch_id: int, store_location: str, hourly_l
     accepted = batch.filter(F.col("reject_reason").isNull()).select(*DEDUP_COLUMNS)
     candidates = _event_date(first_deliveries(accepted))
     if path_exists(spark, store_location):
-        stored = spark.read.parquet(store_location).select(*READING_KEY, "event_date")
+        # Rows of this very batch, left by an unfinished attempt, do not count as stored.
+        stored = (spark.read.schema(STORE_SCHEMA).parquet(store_location)
+                  .filter(F.col("batch_id") != batch_id).select(*READING_KEY, "event_date"))
         touched = candidates.select("event_date").distinct()
         stored = stored.join(touched, stored["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
         candidates = candidates.join(stored, _null_safe_key(candidates, stored), "left_anti")
     write_batch_once(candidates, store_location, batch_id, partition_by=["event_date"])
     if hourly_location is None:
         return
-    new_rows = spark.read.parquet(f"{store_location}/batch_id={batch_id}")
+    new_rows = spark.read.schema(STORE_SCHEMA).parquet(f"{store_location}/batch_id={batch_id}")
     hours = new_rows.filter(F.col("event_time").isNotNull()).select(
         "event_date", floor_time("event_time", 3600).alias("hour_start")).distinct()
-    everything = spark.read.parquet(store_location)
+    everything = spark.read.schema(STORE_SCHEMA).parquet(store_location)
     in_dates = everything.join(hours.select("event_date").distinct(), "event_date", "left_semi")
     in_hours = in_dates.withColumn("hour_start", floor_time("event_time", 3600)).join(
         hours.select("hour_start").distinct(), "hour_start", "left_semi")
@@ -101,11 +109,11 @@ def start_dedup_stream(messages: DataFrame, store_location: str, checkpoint: str
 
 
 def read_deduplicated(spark: SparkSession, store_location: str) -> DataFrame:
-    return spark.read.parquet(store_location).select(*DEDUP_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store_location).select(*DEDUP_COLUMNS)
 
 
 def read_hourly(spark: SparkSession, hourly_location: str) -> DataFrame:
     """The newest version of every hour's totals."""
-    versions = spark.read.parquet(hourly_location)
+    versions = spark.read.schema(HOURLY_SCHEMA).parquet(hourly_location)
     newest = versions.groupBy("hour_start").agg(F.max("batch_id").alias("batch_id"))
     return versions.join(newest, ["hour_start", "batch_id"], "left_semi").select(*HOURLY_COLUMNS)
