@@ -170,12 +170,13 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """``(shingle, id, n, own)``: the rarest shingles of each set that others hold too.
+    """``(shingle, id, n, own, at)``: the rarest shingles of each set that others hold too.
 
     Two sets of sizes n and m at or over the threshold share at least one of
     the first ``n - ceil(0.75 n) + 1`` shingles of each, in any common order;
     taking rare ones first keeps passages that many texts share out of it.
-    ``own`` is the number of shingles that no other set holds.
+    ``own`` is the number of shingles that no other set holds, ``at`` the
+    place of the shingle in its set's order, from 0.
     """
     each = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     found = each.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
@@ -184,23 +185,23 @@ def _prefixes(sets: DataFrame) -> DataFrame:
         each.join(found, "shingle").groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("found", "shingle"))).alias("others"))
         # Shingles that no other set holds come first in the order.
-        .select("id", "n", own.alias("own"), F.explode(F.slice(
-            "others", F.lit(1), F.greatest(_prefix_length(F.col("n")) - own, F.lit(0)).cast("int"))).alias("other"))
-        .select(F.col("other.shingle").alias("shingle"), "id", "n", "own"))
+        .select("id", "n", own.alias("own"), F.posexplode(F.slice(
+            "others", F.lit(1), F.greatest(_prefix_length(F.col("n")) - own, F.lit(0)).cast("int"))).alias("pos", "other"))
+        .select(F.col("other.shingle").alias("shingle"), "id", "n", "own", (F.col("own") + F.col("pos")).alias("at")))
 
 
 def _prefix_length(n: Column) -> Column:
     return n - F.ceil(n * PERCENT / 100) + 1
 
 
-def _least_met(n: Column, m: Column) -> Column:
-    """Shingles that the prefixes of two linked sets have in common, at least.
+def _may_be_first(n: Column, at: Column, m: Column, at_other: Column) -> Column:
+    """Whether a shingle can be the first that two linked sets have in common.
 
-    The intersection has at least ``0.75 / 1.75 (n + m)`` shingles, of which
-    those after a set's prefix are ``n`` less its prefix at most.
+    Linked sets share at least ``0.75 / 1.75 (n + m)`` shingles, and none comes
+    before the first of them, so each set must hold that many from there on.
     """
     both = F.ceil((n + m) * PERCENT / (100 + PERCENT))
-    return F.greatest(F.lit(1), both - F.greatest(n - _prefix_length(n), m - _prefix_length(m)))
+    return F.least(n - at, m - at_other) >= both
 
 
 def _long_enough(n: Column, m: Column) -> Column:
@@ -267,11 +268,12 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         rows = _open_rows(prefixes, groups)
         at, before, left = at + 1, left, _open_pairs(rows)
     # Every pair of texts that may link and is not yet in one group.
-    right = rows.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+    right = rows.select("shingle", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("at_b"),
+                        F.col("group").alias("other"))
     pairs = (rows.join(right, "shingle").where(F.col("group") < F.col("other"))
              .where(_long_enough(F.col("n"), F.col("m")))
-             .groupBy(F.col("id").alias("a"), "b", "n", "m").agg(F.count("*").alias("met"))
-             .where(F.col("met") >= _least_met(F.col("n"), F.col("m"))).select("a", "b"))
+             .where(_may_be_first(F.col("n"), F.col("at"), F.col("m"), F.col("at_b")))
+             .select(F.col("id").alias("a"), "b").distinct())
     found = _links(pairs, segments)
     return connected_components(found if links is None else links.unionByName(found))
 
