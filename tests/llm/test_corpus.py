@@ -42,21 +42,47 @@ def _rows(frame, key="doc_id"):
     return {r[key]: r for r in frame.collect()}
 
 
-def test_near_duplicates_match_all_pairs(docs):
-    texts = _texts()
+def _shingles(texts: list[str | None]) -> list[set]:
     sets = []
     for t in texts:
         w = (t or "").lower().split()
         sets.append({tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} if w else set())
-    group = list(range(len(texts)))
+    return sets
+
+
+def _groups_by_all_pairs(texts: list[str | None]) -> list[int]:
+    sets, group = _shingles(texts), list(range(len(texts)))
     for a in range(len(sets)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return group
+
+
+def test_near_copies_around_the_threshold_match_all_pairs(spark):
+    # Copies with one to five edits: some link with a few others only, some with none.
+    texts = [" ".join(RANDOM.choice(WORDS) if at in edits else w for at, w in enumerate(BASE[:RANDOM.randint(100, 120)]))
+             for edits in (set(RANDOM.sample(range(100), RANDOM.randint(1, 5))) for _ in range(150))]
+    expected = _groups_by_all_pairs(texts)
+    assert 10 < len(set(expected)) < 140
+    found = _rows(shingle_join.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [found[i]["component_id"] for i in range(len(texts))] == expected
+
+
+def test_rows_without_id_link_with_nothing(spark):
+    text = " ".join(BASE)
+    found = shingle_join.near_duplicates(spark.createDataFrame(
+        [(None, text), (4, text), (7, text), (9, "other words")], "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(None, None), (4, 4), (7, 4), (9, 9)}
+
+
+def test_near_duplicates_match_all_pairs(docs):
+    texts, group = _texts(), _groups_by_all_pairs(_texts())
     found = _rows(shingle_join.near_duplicates(docs))
     assert [found[i]["component_id"] for i in range(len(texts))] == group
-    assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
+    assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in _shingles(texts)]
 
 
 def test_shared_lines_go_and_others_keep_their_order(spark):

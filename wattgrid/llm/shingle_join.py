@@ -88,7 +88,7 @@ def _cut_into_fragments(n_fragments: int):
                 if not sizes.sum():
                     continue
                 values = np.concatenate(sets)
-                ids = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), sizes)
+                ids = np.repeat(part.column("doc_id").fill_null(0).to_numpy(), sizes)
                 fragment = ((values >> np.uint64(32)) * np.uint64(n_fragments) >> np.uint64(32)).astype(np.int32)
                 row = np.repeat(np.arange(len(sets)), sizes)
                 order = np.argsort(fragment, kind="stable")
@@ -107,25 +107,48 @@ def _cut_into_fragments(n_fragments: int):
     return cut
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial overlap of each text with all others in one fragment."""
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    table = pa.Table.from_batches(held).combine_chunks()
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    """All list items of a column, in order."""
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
 
-    def flat(name: str) -> np.ndarray:
-        return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
 
-    shingles, sizes, ids = flat("shingles"), flat("sizes"), flat("ids")
-    order = np.argsort(shingles, kind="stable")
-    ordered = shingles[order]
-    same = ordered[1:] == ordered[:-1]
-    shared = np.zeros(len(shingles), dtype=np.int32)
-    shared[order] = np.append(same, False) | np.insert(same, 0, False)
-    counts = np.add.reduceat(shared, np.cumsum(sizes) - sizes)
-    found = counts > 0
-    yield pa.record_batch({"id": pa.array(ids[found]), "shared": pa.array(counts[found].astype(np.int64))})
+def _count_shared(n_parts: int):
+    """Partial overlap of each text with all others in one fragment.
+
+    The counts of many texts travel in one row for each part of the ids, so
+    the number of rows does not grow with texts times fragments.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held).combine_chunks()
+        shingles, sizes, ids = _flat(table, "shingles"), _flat(table, "sizes"), _flat(table, "ids")
+        order = np.argsort(shingles, kind="stable")
+        ordered = shingles[order]
+        same = ordered[1:] == ordered[:-1]
+        shared = np.zeros(len(shingles), dtype=np.int32)
+        shared[order] = np.append(same, False) | np.insert(same, 0, False)
+        counts = np.add.reduceat(shared, np.cumsum(sizes) - sizes)
+        ids, counts = ids[counts > 0], counts[counts > 0]
+        part = ((ids.astype(np.uint64) * _MIX[0] >> np.uint64(32)) % np.uint64(n_parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        parts, firsts = np.unique(part[order], return_index=True)
+        cuts = np.append(firsts, len(ids))
+        yield pa.record_batch({"part": pa.array(parts), "ids": _lists(ids[order], cuts),
+                               "counts": _lists(counts[order].astype(np.int32), cuts)})
+    return count
+
+
+def _sum_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlap of each text with all others, summed over the fragments."""
+    ids, sums = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            ids, at = np.unique(np.append(ids, _flat(table, "ids")), return_inverse=True)
+            sums = np.bincount(at, weights=np.append(sums, _flat(table, "counts"))).astype(np.int64)
+    yield pa.record_batch({"id": pa.array(ids), "shared": pa.array(sums)})
 
 
 def _sets_of_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +183,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         texts.mapInArrow(_cut_into_fragments(n),
                          "fragment int, ids array<bigint>, sizes array<int>, shingles array<int>")
         .repartitionById(n, F.col("fragment"))
-        .mapInArrow(_count_shared, "id bigint, shared bigint")
-        .groupBy("id").agg(F.sum("shared").alias("shared")))
+        .mapInArrow(_count_shared(n), "part int, ids array<bigint>, counts array<int>")
+        .repartitionById(n, F.col("part"))
+        .mapInArrow(_sum_shared, "id bigint, shared bigint"))
     return materialize(
         texts.join(shared, F.col("doc_id") == F.col("id"), "left")
         .select("doc_id", "text", "shared")
@@ -282,8 +306,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the row's own
-    included.  Defined results: a null text or one without words links with
-    nothing; equal sets link always; rows that repeat a ``doc_id`` share its
+    included.  Defined results: a null text, one without words or a row without
+    ``doc_id`` links with nothing; equal sets link always; rows that repeat a ``doc_id`` share its
     component; an empty table gives an empty one.  Other columns are not read.
     """
     rows = shingle_sets(docs)
