@@ -49,6 +49,8 @@ CASES = {
     "fetch_outcome_summary": (batch.fetch_outcome_summary, ingest.FETCH_OUTCOME_SUMMARY_SQL),
     "plan_requests": (batch.plan_requests, api.PLAN_REQUESTS_SQL),
     "explode_points": (batch.explode_points, ingest.EXPLODE_POINTS_SQL),
+    "complete_unit_readings": (batch.complete_unit_readings, ingest.COMPLETE_UNIT_READINGS_SQL),
+    "facility_generation_mix": (batch.facility_generation_mix, warehouse.FACILITY_GENERATION_MIX_SQL),
     "pair_metrics": (batch.pair_metrics, ingest.PAIR_METRICS_SQL),
     "attach_facility": (batch.attach_facility, ingest.ATTACH_FACILITY_SQL),
     "ingest_readings": (batch.ingest_readings, ingest.INGEST_READINGS_SQL),

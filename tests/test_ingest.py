@@ -128,3 +128,19 @@ def test_catalog_documents_unwrap(spark):
     rows = scan_catalog_documents(spark.createDataFrame([(doc,)], "value string")).collect()
     assert [(r.code, r.name, r.location and r.location.lng) for r in rows] == [
         ("ALPHA", "Alpha Coal", 151.0), ("BRAVO", None, None)]
+
+
+def test_window_coverage_uses_the_network_time_zone(spark):
+    # Made-up responses: three of four steps have a value, one point lies before the window.
+    body = json.dumps({"data": [{"results": [{"columns": {"unit_code": "U1"}, "data": [
+        ["2026-08-03T00:00:00", 1.0], ["2026-08-02T14:05:00Z", 2.0], ["2026-08-03T00:10:00+10:00", None],
+        ["2026-08-03T00:15:00", 3.0], ["2026-08-02T23:55:00", 4.0], ["soon", 5.0]]},
+        {"columns": {"unit_code": "U2"}, "data": []}]}]})
+    rows = [(1, "A", "power", "EGN", "2026-08-03T00:00:00", "2026-08-03T00:20:00", 200, body),
+            (2, "A", "power", "EGN", "soon", "2026-08-03T00:20:00", 200, body),
+            (3, "A", "power", "EGN", "2026-08-03", "2026-08-04", 500, body)]
+    responses = spark.createDataFrame(rows, "request_id long, facility_code string, metric string, network_id string, "
+                                            "date_start string, date_end string, status_code int, body string")
+    found = {(r.request_id, r.unit_code): (r.expected, r.missing, r.outside)
+             for r in ingest.response_window_coverage(responses).collect()}
+    assert found == {(1, "U1"): (4, 1, 1), (1, "U2"): (4, 4, 0), (2, "U1"): (None,) * 3, (2, "U2"): (None,) * 3}

@@ -32,16 +32,18 @@ def is_iso_text(text: str | Column) -> Column:
     return _col(text).rlike(ISO_8601_PATTERN)
 
 
-def parse_event_time(text: str | Column) -> Column:
+def parse_event_time(text: str | Column, offset: str | Column = "Z") -> Column:
     """ISO-8601 text to the instant it denotes.
 
-    The offset is applied; text without one is read as UTC.  Text that is not
-    ISO-8601 gives NULL instead of failing the job.
+    The offset in the text is applied; text without one is read at ``offset``
+    (a fixed text such as ``+10:00``, or a column), by default UTC.  Text that
+    is not ISO-8601 gives NULL instead of failing the job.
     """
     t = _col(text)
+    own = F.lit(offset) if isinstance(offset, str) else offset
     # A date alone ends like an offset, so it is told apart first.
-    zoned = (F.when(t.rlike(_DATE_ONLY_PATTERN), F.concat(t, F.lit("T00:00:00Z")))
-             .when(t.rlike(_OFFSET_PATTERN), t).otherwise(F.concat(t, F.lit("Z"))))
+    zoned = (F.when(t.rlike(_DATE_ONLY_PATTERN), F.concat(t, F.lit("T00:00:00"), own))
+             .when(t.rlike(_OFFSET_PATTERN), t).otherwise(F.concat(t, own)))
     return F.when(is_iso_text(t), F.try_to_timestamp(zoned))
 
 

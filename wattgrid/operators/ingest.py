@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.text import trim_text
+from wattgrid.functions.time import parse_event_time
 from wattgrid.schemas import READING_COLUMNS, RESPONSE_BODY
 
 METRICS = ["power", "emissions"]
 # HTTP statuses that reject a facility outright.
 DENIED_STATUSES = [400, 401, 403, 404, 416, 422, 500]
 OK_STATUS = 200
+STEP_MICROS = 5 * 60 * 1_000_000
 
 
 def parsed_body(body: str | Column = "body") -> Column:
@@ -51,24 +53,22 @@ def with_first_series(responses: DataFrame) -> DataFrame:
 def latest_responses(responses: DataFrame) -> DataFrame:
     """The latest-fetched response per (facility_code, metric).
 
-    An aggregate rather than a window: each facility keeps one partial
-    candidate per task before the shuffle.
+    Only ids and times are aggregated; the bodies stay out of the aggregate
+    and are picked by id afterwards.
     """
-    cols = [c for c in responses.columns if c not in ("facility_code", "metric")]
-    best = F.max_by(F.struct(*cols), F.col("fetched_at"))
-    return responses.groupBy("facility_code", "metric").agg(best.alias("_r")).select(
-        "facility_code", "metric", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    newest = F.max_by("request_id", F.struct("fetched_at", "request_id"))
+    latest = responses.groupBy("facility_code", "metric").agg(newest.alias("request_id")).select("request_id")
+    return responses.join(latest, "request_id", "left_semi")
 
 
 def _per_facility(latest: DataFrame) -> DataFrame:
     """One row per facility with its latest power and emissions response."""
-    def pick(metric: str, field: str) -> Column:
-        return F.max(F.when(F.col("metric") == metric, F.col(field)))
-
     fields = [c for c in latest.columns if c not in ("facility_code", "metric")]
-    aggs = [pick(m, f).alias(f"{m}_{f}") for m in METRICS for f in fields]
-    aggs += [F.max(F.when(F.col("metric") == m, F.lit(True))).alias(f"has_{m}") for m in METRICS]
-    return latest.filter(F.col("metric").isin(METRICS)).groupBy("facility_code").agg(*aggs)
+    power, emissions = [
+        latest.filter(F.col("metric") == m).select(
+            "facility_code", F.lit(True).alias(f"has_{m}"), *[F.col(f).alias(f"{m}_{f}") for f in fields])
+        for m in METRICS]
+    return power.join(emissions, "facility_code", "full")
 
 
 def drop_failed_fetches(responses: DataFrame) -> DataFrame:
@@ -108,6 +108,50 @@ def explode_points(responses: DataFrame) -> DataFrame:
                          F.get("_p", 1).try_cast("double").alias("value"))
 
 
+def complete_unit_readings(responses: DataFrame) -> DataFrame:
+    """Power and emissions of every unit, matched by time.
+
+    Uses all series of each facility's latest responses.  A time that only one
+    metric has keeps a NULL for the other; several different values of a
+    metric at one time give every combination.
+    """
+    points = explode_points(latest_responses(responses)).select(
+        "facility_code", "unit_code", parse_event_time("time_text").alias("event_time"), "metric", "value",
+    ).filter(F.col("unit_code").isNotNull() & F.col("event_time").isNotNull()).distinct()
+    keys = ["facility_code", "unit_code", "event_time"]
+    power = points.filter("metric = 'power'").select(*keys, F.col("value").alias("power_mw"))
+    emissions = points.filter("metric = 'emissions'").select(*keys, F.col("value").alias("emissions_t"))
+    return power.join(emissions, keys, "full").select(*keys, "power_mw", "emissions_t")
+
+
+def response_window_coverage(responses: DataFrame) -> DataFrame:
+    """How well each landed series covers the window that its request asked for.
+
+    Time text without an offset is local to the network.  ``expected`` counts
+    the window's 5-minute steps, ``missing`` those without a value, and
+    ``outside`` the points' instants beyond the window.
+    """
+    offset = F.when(F.col("network_id") == "EGN", "+10:00").when(F.col("network_id") == "WGN", "+08:00").otherwise("Z")
+    series = ["request_id", "unit_code", "facility_code", "metric", "window_start", "window_end"]
+    points = (
+        responses.filter(F.col("status_code") == OK_STATUS)
+        .select("request_id", "facility_code", "metric", offset.alias("offset"),
+                parse_event_time("date_start", offset).alias("window_start"),
+                parse_event_time("date_end", offset).alias("window_end"), F.explode(parsed_body()["data"]).alias("block"))
+        .select("*", F.explode("block.results").alias("result"))
+        .select("*", F.col("result.columns.unit_code").alias("unit_code"), F.explode_outer("result.data").alias("point"))
+        .withColumn("at", parse_event_time(F.get("point", F.lit(0)), F.col("offset")))
+        .groupBy(*series, "at").agg(F.max(F.get("point", F.lit(1)).try_cast("double").isNotNull()).alias("has_value")))
+    start, end, at = (F.unix_micros(c) for c in ("window_start", "window_end", "at"))
+    inside = (at >= start) & (at < end)
+    on_step = F.pmod(at - start, F.lit(STEP_MICROS)) == 0
+    expected = F.when(end > start, F.ceil((end - start) / STEP_MICROS)).when(end <= start, F.lit(0))
+    return points.groupBy(*series).agg(
+        F.count_if(inside & on_step & F.col("has_value")).alias("found"), F.count_if(~inside).alias("beyond"),
+    ).select(*series, expected.alias("expected"), (expected - F.col("found")).alias("missing"),
+             F.when(expected.isNotNull(), F.col("beyond")).alias("outside"))
+
+
 def facility_series(responses: DataFrame) -> DataFrame:
     """One row per facility: status, JSON-ness and first series of its
     latest power and emissions responses."""
@@ -281,6 +325,18 @@ SELECT request_id, facility_code, metric, unit_code, CAST(pos AS INTEGER) AS pos
 FROM numbered
 """
 
+COMPLETE_UNIT_READINGS_SQL = f"""
+WITH points AS ({EXPLODE_POINTS_SQL}),
+latest AS (SELECT arg_max(request_id, fetched_at) AS request_id FROM metric_responses GROUP BY facility_code, metric),
+p AS (
+    SELECT DISTINCT facility_code, unit_code, TRY_CAST(time_text AS TIMESTAMPTZ) AS event_time, metric, value
+    FROM points JOIN latest USING (request_id)
+    WHERE unit_code IS NOT NULL AND TRY_CAST(time_text AS TIMESTAMPTZ) IS NOT NULL)
+SELECT facility_code, unit_code, event_time, a.value AS power_mw, b.value AS emissions_t
+FROM (SELECT * FROM p WHERE metric = 'power') a
+FULL JOIN (SELECT * FROM p WHERE metric = 'emissions') b USING (facility_code, unit_code, event_time)
+"""
+
 PAIR_METRICS_SQL = """
 WITH latest AS (
     SELECT arg_max(request_id, fetched_at) AS request_id

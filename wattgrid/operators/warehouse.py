@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.functions.text import is_missing_number, point_geometry, trim_text
@@ -139,6 +139,26 @@ def network_daily_emissions(catalog: DataFrame, measurements: DataFrame) -> Data
         F.sum(power).alias("energy_mwh"), F.sum(emissions).alias("emissions_t"))
 
 
+def facility_generation_mix(catalog: DataFrame, clean: DataFrame) -> DataFrame:
+    """Share of each network's daily generation from facilities without emissions.
+
+    A facility counts as such when it has no emissions in the whole load.
+    Readings are summed per facility and day first, so a busy facility is
+    combined map-side; the window then sees one row per day of a facility.
+    """
+    daily = clean.groupBy(trim_text("facility_code").alias("facility_code"),
+                          local_date("timestamp", GRID_OFFSET_MINUTES).alias("day")).agg(
+        F.sum(F.when(F.col("power_mw") > 0, energy_mwh(F.col("power_mw"))).otherwise(0.0)).alias("mwh"),
+        F.max(F.col("emissions_t") != 0).alias("emits"))
+    daily = daily.withColumn("emits", F.max("emits").over(Window.partitionBy("facility_code")))
+    networks = merge_facility_catalog(catalog).select("facility_code", "network_id")
+    totals = daily.join(networks, "facility_code", "left").groupBy("day", "network_id").agg(
+        F.sum("mwh").alias("generation_mwh"),
+        F.sum(F.when(F.col("emits"), 0.0).otherwise(F.col("mwh"))).alias("zero_emission_mwh"))
+    share = F.when(F.col("generation_mwh") > 0, F.col("zero_emission_mwh") / F.col("generation_mwh"))
+    return totals.withColumn("zero_emission_share", share)
+
+
 # Expected-result SQL (DuckDB) over the stored tables, used by the tests.
 # ``r`` and ``clean`` are the cleaned-readings CTEs defined with the
 # readings jobs.
@@ -217,6 +237,20 @@ SELECT CAST(timezone('UTC', r.ts) + INTERVAL 10 HOUR AS DATE) AS day, cat.networ
 FROM r LEFT JOIN cat ON r.fc = cat.facility_code GROUP BY 1, 2, 3
 """
 
+FACILITY_GENERATION_MIX_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, cat AS (
+    SELECT trim(code, ' ') AS facility_code, arg_max(network_id, fetched_at) AS network_id
+    FROM facility_catalog GROUP BY 1),
+zero AS (SELECT fc FROM r GROUP BY fc HAVING bool_and(emissions_t = 0)),
+s AS (
+    SELECT CAST(timezone('UTC', r.ts) + INTERVAL 10 HOUR AS DATE) AS day, cat.network_id,
+           sum(greatest(r.power_mw, 0) * 5 / 60) AS generation_mwh,
+           sum(CASE WHEN r.fc IN (SELECT fc FROM zero) THEN greatest(r.power_mw, 0) * 5 / 60 ELSE 0 END)
+               AS zero_emission_mwh
+    FROM r LEFT JOIN cat ON r.fc = cat.facility_code GROUP BY 1, 2)
+SELECT *, zero_emission_mwh / nullif(generation_mwh, 0) AS zero_emission_share FROM s
+"""
+
 DATASET_ROW_COUNTS_SQL = f"""
 WITH {CLEAN_READINGS_CTE},
 prepared AS (SELECT * FROM complete WHERE TRY_CAST(timestamp AS TIMESTAMPTZ) IS NOT NULL),

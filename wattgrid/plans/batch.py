@@ -95,6 +95,14 @@ def facilities_without_readings(spark: SparkSession, data_dir: str) -> DataFrame
                                               read_metric_responses(spark, data_dir))
 
 
+def complete_unit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.complete_unit_readings(read_metric_responses(spark, data_dir))
+
+
+def response_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.response_window_coverage(read_metric_responses(spark, data_dir))
+
+
 # --- cleaning ---------------------------------------------------------------
 
 CLEAN_CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -262,6 +270,10 @@ def network_daily_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.network_daily_emissions(read_facility_catalog(spark, data_dir), measurements)
 
 
+def facility_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.facility_generation_mix(read_facility_catalog(spark, data_dir), _clean(spark, data_dir))
+
+
 def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every stage and table of one load."""
     catalog = read_facility_catalog(spark, data_dir)
