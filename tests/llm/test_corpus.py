@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -158,6 +159,22 @@ def test_subword_ids_vary_with_the_seed_and_decode_to_the_text(docs):
     assert [decoded[i]["text"] for i in range(len(_texts()))] == [t or "" for t in _texts()]
 
 
+def test_each_occurrence_of_a_word_is_segmented_anew():
+    model = subword.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    feed = model.segment("\n", iter(()))[0][0]
+    ids = subword.Encoder(model, 1, 0.1).encode(0, "\n" + "something\n" * 3000).tolist()
+    forms, form = Counter(), []
+    for i in ids[2:]:
+        if i == feed:
+            forms[tuple(form)] += 1
+        form = [] if i == feed else [*form, i]
+    # The same merges, each skipped by the toss of a coin.
+    tossed = Counter(tuple(model.segment("something", (at for at in range(99) if RANDOM.random() < 0.1))[0])
+                     for _ in range(3000))
+    assert forms.total() == 3000 and len(forms) > 5
+    assert all(abs(forms[f] - n) < 150 for f, n in tossed.items())
+
+
 def test_main_text_of_an_unseen_layout():
     page = ('<body><div class="cookie-notice">We use cookies</div><div id="content"><h1>Title</h1><p>First &amp; '
             'best<p>Second\n line</div><div class="comments"><p>Nice one</p></div><footer>(c)</footer>')

@@ -2,8 +2,9 @@
 
 The pieces of a sentence-piece model of the merge type are built as usual:
 the best-scored pair of neighbours merges first.  Each candidate taken from
-the agenda is skipped when a hash keyed by the seed says so, which gives
-varied segmentations that are the same in every run.
+the agenda is skipped when a hash of the seed, the document and the place in it
+says so.  Every occurrence of a word thus has a segmentation of its own, which is
+the same in every run.
 """
 
 from __future__ import annotations
@@ -12,26 +13,36 @@ import heapq
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-VARIANTS = 2        # segmentations of one word over the documents
 TEXTS_AT_ONCE = 500
-MOST_KNOWN = 400_000  # remembered chunks of each variant
+MOST_KNOWN = 400_000  # remembered chunks, each with the merges skipped in it
+NEVER = 1 << 62       # merges until the next skip when there is none
 # Pieces never join a word to the space after it, nor span a line feed.
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 
 
-def _keyed_hash(key: int, position: int, piece: int) -> int:
-    """32 well-mixed bits for one candidate merge."""
-    x = (key ^ (position + 1) * 0x9E3779B97F4A7C15 ^ (piece + 1) * 0xC2B2AE3D27D4EB4F) & 0xFFFFFFFFFFFFFFFF
-    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF
-    x = (x ^ x >> 27) * 0x94D049BB133111EB & 0xFFFFFFFFFFFFFFFF
-    return x >> 32
+def _merges_between_skips(key: int, dropout: float) -> Iterator[int]:
+    """Numbers of merges done before each skip, if every one is skipped with chance ``dropout``."""
+    if dropout <= 0:
+        while True:
+            yield NEVER
+    start, size = 0, 256
+    while True:
+        x = np.arange(start + 1, start + size + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        share = ((x ^ x >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) + 0.5
+        with np.errstate(divide="ignore"):
+            yield from np.minimum(np.log(share / 2 ** 53) / np.log1p(-dropout), NEVER).astype(np.int64).tolist()
+        start += size
 
 
 class PieceModel:
@@ -56,14 +67,17 @@ class PieceModel:
                 self.ids[piece] = i
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
 
-    def segment(self, chunk: str, key: int, dropout: float) -> list[int]:
-        """Ids of a chunk; ``key`` decides which merges are skipped."""
+    def segment(self, chunk: str, skips: Iterator[int]) -> tuple[array, int, int]:
+        """Ids of a chunk, the number of merges tried, and the first skip not reached.
+
+        ``skips`` has the numbers of the merges to skip, in ascending order.
+        """
         # A literal space mark is spelled in bytes, so it is not read as a space.
         symbols: list[str | None] = [SPACE if c == " " else "" if c == SPACE else c for c in chunk]
         ids, rank, pieces = self.ids, self.rank, self.pieces
         left = list(range(-1, len(symbols) - 1))
         right = [*range(1, len(symbols)), -1]
-        limit = int(dropout * 2 ** 32)
+        tried, skip = 0, next(skips, NEVER)
         agenda = [(rank[i], at, at + 1, i) for at in range(len(symbols) - 1)
                   if symbols[at] and symbols[at + 1]
                   and (i := ids.get(symbols[at] + symbols[at + 1])) is not None]
@@ -72,7 +86,9 @@ class PieceModel:
             _, a, b, i = heapq.heappop(agenda)
             if not symbols[a] or not symbols[b] or right[a] != b or symbols[a] + symbols[b] != pieces[i]:
                 continue
-            if limit and _keyed_hash(key, a, i) < limit:
+            tried += 1
+            if tried > skip:
+                skip = next(skips, NEVER)
                 continue
             symbols[a], symbols[b] = pieces[i], None
             after = right[a] = right[b]
@@ -83,7 +99,7 @@ class PieceModel:
                     joined = ids.get(symbols[x] + symbols[y])
                     if joined is not None:
                         heapq.heappush(agenda, (rank[joined], x, y, joined))
-        out: list[int] = []
+        out = array("i")
         for at, symbol in enumerate(symbols):
             if symbol is None:
                 continue
@@ -91,34 +107,56 @@ class PieceModel:
                 out.append(self.ids[symbol])
             else:
                 out.extend(self.bytes[b] for b in (symbol or chunk[at]).encode("utf-8", "surrogatepass"))
-        return out
+        return out, tried, skip
 
     def decode(self, ids: list[int]) -> str:
         """Text of a sequence of ids, without the space put before it."""
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
+class Encoder:
+    """Encodes texts; what a chunk becomes when given merges are skipped is remembered."""
+
+    def __init__(self, model: PieceModel, seed: int, dropout: float) -> None:
+        self.model, self.seed, self.dropout = model, seed, dropout
+        self.known: dict[str | tuple, tuple[array, int]] = {}
+
+    def encode(self, doc_id: int | None, text: str | None) -> array:
+        ids, known = array("i"), self.known
+        if not text:
+            return ids
+        between = _merges_between_skips(xxhash.xxh3_64_intdigest(b"%d %d" % (self.seed, doc_id or 0)), self.dropout)
+        skip = next(between)  # merges from here to the next skip
+        for chunk in CHUNK.findall(" " + text):
+            skipped: tuple[int, ...] = ()
+            key: str | tuple = chunk
+            while (found := known.get(key)) and skip < found[1]:
+                skipped += (skip,)
+                key = (chunk, skipped)
+                skip += 1 + next(between)
+            if found:
+                part, tried = found
+            else:
+                later = accumulate(between, lambda at, merges: at + 1 + merges, initial=skip)
+                part, tried, unused = self.model.segment(chunk, chain(skipped, later))
+                if unused == skip and len(chunk) < 64:
+                    if len(known) > MOST_KNOWN:
+                        known.clear()
+                    known[key] = part, tried
+                skip = unused
+            skip -= tried
+            ids += part
+        return ids
+
+
 def _encode(model_file: str, seed: int, dropout: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
-        known: list[dict[str, array]] = [{} for _ in range(VARIANTS)]
+        encoder = Encoder(PieceModel(model_file), seed, dropout)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                encoded = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                    variant = xxhash.xxh3_64_intdigest(b"%d %d" % (seed, doc_id or 0)) % VARIANTS
-                    key, ids, seen = xxhash.xxh3_64_intdigest(b"%d" % variant, seed=seed), array("i"), known[variant]
-                    for chunk in CHUNK.findall(" " + text.as_py()) if text.as_py() else ():
-                        found = seen.get(chunk)
-                        if found is None:
-                            if len(seen) > MOST_KNOWN:
-                                seen.clear()
-                            found = array("i", model.segment(chunk, key, dropout))
-                            if len(chunk) < 64:
-                                seen[chunk] = found
-                        ids += found
-                    encoded.append(pa.array(ids, pa.int32()))
+                encoded = [pa.array(encoder.encode(doc_id, text.as_py()), pa.int32())
+                           for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"))]
                 sizes = [0]
                 for e in encoded:
                     sizes.append(sizes[-1] + len(e))
