@@ -199,6 +199,36 @@ def test_embedding_links_match_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (100, 101, 102, 103))
 
 
+def _embedding_links(vectors: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Number of links and component of each vector, by all pairs."""
+    unit = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1)[:, None]
+    linked = unit @ unit.T >= vector_links.THRESHOLD
+    np.fill_diagonal(linked, False)
+    group = np.arange(len(vectors))
+    while True:
+        least = np.minimum(group, np.where(linked, group[None, :], len(group)).min(axis=1))
+        if (least == group).all():
+            return linked.sum(axis=1), group.tolist()
+        group = least
+
+
+def _found_links(spark, vectors: np.ndarray) -> dict:
+    return _rows(vector_links.link_vectors(spark.createDataFrame(
+        [(i, 0, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, label int, embedding array<float>")), "vec_id")
+
+
+def test_dense_groups_joined_by_weaker_links_are_one(spark):
+    rng = np.random.default_rng(5)
+    first, second = np.eye(32)[0], np.cos(0.215) * np.eye(32)[0] + np.sin(0.215) * np.eye(32)[1]
+    vectors = np.concatenate([c + 0.006 * rng.standard_normal((300, 32)) for c in (first, second)]
+                             + [rng.standard_normal((900, 32))]).astype(np.float32)
+    n_links, group = _embedding_links(vectors)
+    assert group[300:600] == [0] * 300 and n_links[:600].min() < 310
+    found = _found_links(spark, vectors)
+    assert [found[i]["n_links"] for i in range(len(vectors))] == n_links.tolist()
+    assert [found[i]["component_id"] for i in range(len(vectors))] == group
+
+
 @pytest.mark.parametrize("run,key", [
     (shingle_join.near_duplicates, "doc_id"), (licenses.scan_licences, "doc_id"),
     (lambda d: line_dedup.drop_shared_lines(d), "text")])

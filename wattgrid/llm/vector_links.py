@@ -4,7 +4,9 @@ A first neighbour graph comes from cells of random hyperplanes.  It is refined
 by comparing the neighbours of each vector with one another, until lists
 hardly change.  Edges at or over the threshold form groups.  A neighbour list
 can be too short for all links of a vector; lists are therefore enlarged to
-the whole group, in blocks, which gives exact link counts there.  Recall is
+the whole group, and to every other group near enough for a link whose lists
+can be too short as well.  They are compared in blocks, which gives exact link
+counts there and joins groups that only weaker links connect.  Recall is
 audited against a brute-force search for a sample of vectors, and more cells
 are added while it is too low.
 """
@@ -28,6 +30,8 @@ TREES = 3            # hyperplane partitions added at a time
 AUDITED = 200        # vectors in the recall audit
 LEAST_RECALL = 0.98
 MOST_ROUNDS = 8
+HARDLY = 0.01        # share of changed neighbours at which refinement ends
+CENTRES = 512        # block centres compared with one another at once
 EDGES = "a bigint, b bigint, similarity double"
 
 
@@ -93,7 +97,7 @@ def _cells(vectors: DataFrame, trees: range, dimension: int, bits: int) -> DataF
 
 
 def _lists(edges: DataFrame) -> DataFrame:
-    """The best neighbours of each vector, and every other edge over the threshold."""
+    """The best neighbours of each vector."""
     best = (edges.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
             .groupBy("a").agg(F.sort_array(F.collect_list(F.struct("similarity", "b")), asc=False).alias("found")))
     return best.select("a", F.inline(F.slice("found", 1, NEIGHBOURS))).select("a", "b", "similarity")
@@ -114,30 +118,92 @@ def _count_links(threshold: float):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, ids, unit, part in _blocks(batches):
             copies, side = part.field("copies").to_numpy(), part.field("side").to_numpy()
+            low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
             linked = unit @ unit.T >= threshold
             linked &= ids[:, None] != ids[None, :]
-            if not batch.column("within")[row].as_py():
+            if low != high:
                 linked &= side[:, None] != side[None, :]
-            yield pa.record_batch({"id": pa.array(ids), "n": pa.array(linked @ copies)})
+            joined = low["component"] != high["component"] and linked.any()
+            yield pa.record_batch({
+                "id": pa.array(ids), "n": pa.array(linked @ copies),
+                "a": pa.array([low["component"] if joined else None] * len(ids), pa.int64()),
+                "b": pa.array([high["component"] if joined else None] * len(ids), pa.int64())})
     return count
 
 
-def _links_in_groups(grouped: DataFrame, threshold: float) -> DataFrame:
-    """Exact number of links of each vector inside its group.
+def _extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Centre of each block, and the angle from it to the farthest member."""
+    for batch, row, _, unit, _ in _blocks(batches):
+        centre = unit.sum(axis=0)
+        centre = centre / np.linalg.norm(centre) if centre.any() else unit[0]
+        radius = np.arccos(np.clip(unit @ centre, -1, 1).min())
+        yield pa.record_batch({"label": batch.column("label").slice(row, 1), "block": batch.column("block").slice(row, 1),
+                               "centre": pa.array([centre.tolist()]), "radius": pa.array([radius])})
+
+
+def _near_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of blocks of different groups of a label that are near enough for a link."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part = batch.column("members")[row].values
+                centre = part.field("centre").flatten().to_numpy().reshape(len(part), -1)
+                radius, page = part.field("radius").to_numpy(), part.field("page").to_numpy()
+                component = part.field("block").field("component").to_numpy()
+                apart = np.arccos(np.clip(centre @ centre.T, -1, 1))
+                close = apart <= np.arccos(threshold) + radius[:, None] + radius[None, :] + 1e-6
+                close &= component[:, None] < component[None, :]
+                if batch.column("first")[row].as_py() != batch.column("second")[row].as_py():
+                    close &= page[:, None] != page[None, :]
+                low, high = np.nonzero(close)
+                yield pa.record_batch({"low": part.field("block").take(pa.array(low)),
+                                       "high": part.field("block").take(pa.array(high))})
+
+    pages = blocks.groupBy("label").agg(F.ceil(F.count("*") / CENTRES).cast("int").alias("pages"))
+    rows = (blocks.join(pages, "label").withColumn("page", F.pmod(F.xxhash64("block"), F.col("pages")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pages") - 1))))
+    block = "struct<component: bigint, part: int>"
+    return (rows.groupBy("label", F.least("page", "other").alias("first"), F.greatest("page", "other").alias("second"))
+            .agg(F.collect_list(F.struct("block", "centre", "radius", "page")).alias("members"))
+            .mapInArrow(near, f"low {block}, high {block}"))
+
+
+def _links_of_groups(grouped: DataFrame, threshold: float) -> DataFrame:
+    """Exact number of links of each vector to its group and to the groups nearby.
 
     A large group is dealt into blocks; each pair of blocks is one small
-    comparison, and only counts leave it.
+    comparison, and only counts leave it, with the two groups ``a`` and ``b``
+    if it found a link between them.  A group no larger than a neighbour list
+    has all its links in the lists, so only larger ones are compared.
     """
-    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    rows = (grouped.join(sizes, "component").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("size"))
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    rows = materialize(grouped.join(sizes, "component").withColumn("block", F.struct(
+        "component", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"))), "blocks")
+    extents = materialize(
+        rows.where(F.col("size") > NEIGHBOURS).groupBy("label", "block")
+        .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+        .mapInArrow(_extents, "label int, block struct<component: bigint, part: int>, centre array<double>, radius double"),
+        "blocks")
+    own = sizes.withColumn("parts", parts).select(
+        "component", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("p")).select(
+        "component", "p", F.explode(F.sequence("p", F.col("parts") - 1)).alias("q")).select(
+        F.struct("component", F.col("p").alias("part")).alias("low"),
+        F.struct("component", F.col("q").alias("part")).alias("high"))
+    pairs = materialize(own.unionByName(_near_blocks(extents, threshold)), "blocks")
+    sides = pairs.select("low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
     return (
-        rows.groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list(F.struct("id", "vector", "copies", F.col("own").alias("side"))).alias("members"))
-        .select((F.col("low") == F.col("high")).alias("within"), "members")
-        .mapInArrow(_count_links(threshold), "id bigint, n bigint")
-        .groupBy("id").agg(F.sum("n").alias("n")))
+        rows.join(sides, "block").groupBy("low", "high")
+        .agg(F.collect_list(F.struct("id", "vector", "copies", (F.col("block") == F.col("low")).cast("int").alias("side")))
+             .alias("members"))
+        .mapInArrow(_count_links(threshold), "id bigint, n bigint, a bigint, b bigint"))
+
+
+def _joined(components: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Components after the pairs ``a`` and ``b`` of them are found to be linked."""
+    merged = connected_components(pairs).select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return components.join(merged, "component", "left").select(
+        "id", F.coalesce("into", "component").alias("component"))
 
 
 def _audit(vectors: DataFrame, counted: DataFrame, threshold: float) -> float:
@@ -192,17 +258,21 @@ def link_vectors(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     bits = max(0, int(np.ceil(np.log2(largest / BLOCK))))
     lists = links = None
     for round_ in range(MOST_ROUNDS):
-        added = _cells(vectors, range(round_ * TREES, (round_ + 1) * TREES), lengths["d"], bits)
-        found = materialize(added if lists is None else added.unionByName(lists), "neighbours")
-        for descent in range(2):
-            lists = materialize(_lists(found), "neighbours")
+        added = materialize(_cells(vectors, range(round_ * TREES, (round_ + 1) * TREES), lengths["d"], bits), "neighbours")
+        strong = added.where(F.col("similarity") >= threshold).select("a", "b")
+        links = strong if links is None else links.unionByName(strong)
+        lists = materialize(_lists(added if lists is None else added.unionByName(lists)), "neighbours")
+        changed = 1.0
+        while changed > HARDLY:
             better = materialize(_descend(lists, vectors), "neighbours")
-            strong = found.where(F.col("similarity") >= threshold).unionByName(
-                better.where(F.col("similarity") >= threshold)).select("a", "b")
-            links = strong if links is None else links.unionByName(strong)
-            found = lists.unionByName(better)
+            links = links.unionByName(better.where(F.col("similarity") >= threshold).select("a", "b"))
+            before, lists = lists, materialize(_lists(better.unionByName(lists)), "neighbours")
+            changed = lists.join(before, ["a", "b"], "left_anti").count() / max(lists.count(), 1)
         components = materialize(connected_components(links), "components")
-        counted = materialize(_links_in_groups(vectors.join(components, "id"), threshold), "links")
+        compared = materialize(_links_of_groups(vectors.join(components, "id"), threshold), "links")
+        counted = compared.groupBy("id").agg(F.sum("n").alias("n"))
+        components = materialize(
+            _joined(components, compared.where("a is not null").select("a", "b").distinct()), "components")
         recall = _audit(vectors, counted, threshold)
         if recall >= LEAST_RECALL:
             break
