@@ -229,6 +229,20 @@ def test_dense_groups_joined_by_weaker_links_are_one(spark):
     assert [found[i]["component_id"] for i in range(len(vectors))] == group
 
 
+def test_pairs_beside_a_large_group_are_found(spark):
+    rng = np.random.default_rng(6)
+    crowd = np.eye(32)[0] + 0.02 * rng.standard_normal((1500, 32))
+    single = rng.standard_normal((1500, 32))
+    near = single + 0.17 * rng.standard_normal((1500, 32))
+    vectors = np.concatenate([crowd, single, near]).astype(np.float32)
+    n_links, _ = _embedding_links(vectors)
+    found = _found_links(spark, vectors)
+    linked = [i for i in range(1500, len(vectors)) if n_links[i]]
+    assert len(linked) > 1000
+    assert np.mean([found[i]["n_links"] / n_links[i] for i in linked]) >= 0.97
+    assert [found[i]["n_links"] for i in range(1500)] == n_links[:1500].tolist()
+
+
 @pytest.mark.parametrize("run,key", [
     (shingle_join.near_duplicates, "doc_id"), (licenses.scan_licences, "doc_id"),
     (lambda d: line_dedup.drop_shared_lines(d), "text")])

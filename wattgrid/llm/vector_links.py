@@ -7,13 +7,14 @@ can be too short for all links of a vector; lists are therefore enlarged to
 the whole group, and to every other group near enough for a link whose lists
 can be too short as well.  They are compared in blocks, which gives exact link
 counts there and joins groups that only weaker links connect.  Recall is
-audited against a brute-force search for a sample of vectors, and more cells
-are added while it is too low.
+audited against a brute-force search for samples of vectors inside and outside
+large groups, and more cells are added while it is too low in one of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,8 @@ THRESHOLD = 0.98
 NEIGHBOURS = 8       # length of a neighbour list
 BLOCK = 256          # vectors compared with one another at once
 TREES = 3            # hyperplane partitions added at a time
-AUDITED = 200        # vectors in the recall audit
+AUDITED = {True: 200, False: 1000}  # vectors in the recall audit, in large groups and outside
 LEAST_RECALL = 0.98
-MOST_ROUNDS = 8
 HARDLY = 0.01        # share of changed neighbours at which refinement ends
 CENTRES = 512        # block centres compared with one another at once
 EDGES = "a bigint, b bigint, similarity double"
@@ -69,9 +69,9 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grouped(rows: DataFrame, key: list[str], size: int) -> DataFrame:
-    """Lists ``members`` of at most about ``size`` rows of each key, dealt by hash."""
+    """Lists ``members`` of at most about ``size`` rows of each key, dealt by a hash that differs between keys."""
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_n"))
-    part = F.pmod(F.xxhash64("id", F.lit(size)), F.ceil(F.col("_n") / size))
+    part = F.pmod(F.xxhash64("id", *key), F.ceil(F.col("_n") / size))
     return (rows.join(sizes, key).groupBy(*key, part.alias("_part"))
             .agg(F.collect_list(F.struct("id", "vector", "worst")).alias("members")).select("members"))
 
@@ -115,7 +115,7 @@ def _descend(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _count_links(threshold: float):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, ids, unit, part in _blocks(batches):
             copies, side = part.field("copies").to_numpy(), part.field("side").to_numpy()
             low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
@@ -128,7 +128,7 @@ def _count_links(threshold: float):
                 "id": pa.array(ids), "n": pa.array(linked @ copies),
                 "a": pa.array([low["component"] if joined else None] * len(ids), pa.int64()),
                 "b": pa.array([high["component"] if joined else None] * len(ids), pa.int64())})
-    return count
+    return counts
 
 
 def _extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +206,17 @@ def _joined(components: DataFrame, pairs: DataFrame) -> DataFrame:
         "id", F.coalesce("into", "component").alias("component"))
 
 
-def _audit(vectors: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """Share of the true links that were found, over a sample of linked-up vectors."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "label", "vector").collect()
+def _audit(vectors: DataFrame, components: DataFrame, counted: DataFrame, threshold: float, round_: int) -> float:
+    """Mean share of its true links that a linked vector has, inside or outside large groups, the lower of both."""
+    large = components.groupBy("component").agg((F.count("*") > NEIGHBOURS).alias("large"))
+    known = vectors.join(components.join(large, "component"), "id", "left").select(
+        "id", "label", "vector", F.coalesce("large", F.lit(False)).alias("large"))
+    sample = [r for side, size in AUDITED.items() for r in known.where(F.col("large") == side)
+              .orderBy(F.xxhash64("id", F.lit(round_)), "id").limit(size).collect()]
     if not sample:
         return 1.0
     ids, labels = np.array([r["id"] for r in sample]), np.array([r["label"] for r in sample])
+    sides = pa.array([r["large"] for r in sample])
     asked = _unit(np.array([r["vector"] for r in sample], dtype=np.float32))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,11 +225,14 @@ def _audit(vectors: DataFrame, counted: DataFrame, threshold: float) -> float:
                 unit = _unit(batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1))
                 hit = (asked @ unit.T >= threshold) & (labels[:, None] == batch.column("label").to_numpy())
                 hit &= ids[:, None] != batch.column("id").to_numpy()
-                yield pa.record_batch({"id": pa.array(ids), "n": pa.array(hit @ batch.column("copies").to_numpy())})
+                yield pa.record_batch({"id": pa.array(ids), "large": sides,
+                                       "n": pa.array(hit @ batch.column("copies").to_numpy())})
 
-    true = vectors.mapInArrow(search, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("true"))
-    row = true.join(counted, "id", "left").agg(F.sum("true"), F.sum(F.coalesce("n", F.lit(0)))).first()
-    return 1.0 if not row[0] else row[1] / row[0]
+    true = (vectors.mapInArrow(search, "id bigint, large boolean, n bigint")
+            .groupBy("id", "large").agg(F.sum("n").alias("true")).where(F.col("true") > 0))
+    shares = true.join(counted, "id", "left").groupBy("large").agg(
+        F.avg(F.coalesce("n", F.lit(0)) / F.col("true")).alias("share")).collect()
+    return min((r["share"] for r in shares), default=1.0)
 
 
 def link_vectors(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -257,7 +265,7 @@ def link_vectors(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
     bits = max(0, int(np.ceil(np.log2(largest / BLOCK))))
     lists = links = None
-    for round_ in range(MOST_ROUNDS):
+    for round_ in count():
         added = materialize(_cells(vectors, range(round_ * TREES, (round_ + 1) * TREES), lengths["d"], bits), "neighbours")
         strong = added.where(F.col("similarity") >= threshold).select("a", "b")
         links = strong if links is None else links.unionByName(strong)
@@ -273,7 +281,7 @@ def link_vectors(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         counted = compared.groupBy("id").agg(F.sum("n").alias("n"))
         components = materialize(
             _joined(components, compared.where("a is not null").select("a", "b").distinct()), "components")
-        recall = _audit(vectors, counted, threshold)
+        recall = _audit(vectors, components, counted, threshold, round_)
         if recall >= LEAST_RECALL:
             break
     groups = (vectors.join(components, "id", "left").join(counted, "id", "left")
