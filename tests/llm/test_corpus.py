@@ -136,6 +136,29 @@ def test_licences_follow_the_rule_order(spark):
     assert [found[i]["licences"] for i in range(4)] == [["BSD-3-Clause"], ["MIT"], [], []]
 
 
+GPL = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_standard_notices_name_their_licence(spark):
+    notices = [(GPL.format(":", ",", 3), "GPL-3.0-or-later"), (GPL.format(";", ";", 3), "GPL-3.0-or-later"),
+               (GPL.format(";", ";", 2), "GPL-2.0-or-later"), (MPL, "MPL-2.0")]
+    notices += [("\n".join(licenses.SENTENCES[i][0] for i in ids), name) for ids, name in licenses.RULES]
+    bsd = "\n".join(licenses.SENTENCES[i][0] for i in licenses.RULES[0][0])
+    notices += [(bsd.replace("the copyright holder nor", f"{name} nor"), "BSD-3-Clause")
+                for name in ("Example Inc.", "the Example Foundation")]
+    found = _rows(licenses.scan_licences(spark.createDataFrame(
+        [(i, text) for i, (text, _) in enumerate(notices)], "doc_id bigint, text string")))
+    assert [found[i]["licences"] for i in range(len(notices))] == [[name] for _, name in notices]
+
+
 def test_misspelled_terms_are_found_within_one_edit():
     lexicon = toxicity.FuzzyLexicon(["moron", "scum"])
     assert [lexicon.find(w) for w in ("moron", "morron", "moro", "mor0n", "maroons", "scum", "scun")] == [

@@ -43,10 +43,17 @@ SENTENCES = {
                     "Licensed under the GNU General Public License, version 3."],
     "gpl-2-short": ["This work is licensed under the GNU General Public License, version 2.",
                     "Licensed under the GNU General Public License, version 2."],
-    "gpl-3-later": ["This program is free software: you can redistribute it and/or modify it under the terms of the "
-                    "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-                    "the License, or (at your option) any later version."],
-    "gpl-2-later": ["This program is free software;"],
+    "gpl-program": ["This program is free software:"],
+    "gpl-3-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                    "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                    "any later version."],
+    "gpl-2-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                    "published by the Free Software Foundation, either version 2 of the License, or (at your option) "
+                    "any later version."],
+    "gpl-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                  "published by the Free Software Foundation;"],
+    "gpl-3-later": ["either version 3 of the License, or (at your option) any later version."],
+    "gpl-2-later": ["either version 2 of the License, or (at your option) any later version."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 "
               "International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons "
@@ -66,7 +73,10 @@ RULES = [
     (["isc-grant"], "ISC"),
     (["apache-2-short"], "Apache-2.0"),
     (["mit-short"], "MIT"),
-    (["gpl-3-later"], "GPL-3.0-or-later"),
+    (["gpl-program", "gpl-3-grant"], "GPL-3.0-or-later"),
+    (["gpl-program", "gpl-grant", "gpl-3-later"], "GPL-3.0-or-later"),
+    (["gpl-program", "gpl-2-grant"], "GPL-2.0-or-later"),
+    (["gpl-program", "gpl-grant", "gpl-2-later"], "GPL-2.0-or-later"),
     (["gpl-3-short"], "GPL-3.0-only"),
     (["gpl-2-short"], "GPL-2.0-only"),
     (["cc-by-nc"], "CC-BY-NC-4.0"),
@@ -76,14 +86,26 @@ RULES = [
     (["all-rights"], "All-Rights-Reserved"),
 ]
 
-# A sentence ends at its mark, at an empty line, or where the next line starts
-# with a capitalised word; other line breaks only wrap it.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=\s*\p{Lu}\p{Ll})"
+# A sentence ends at its mark or at an empty line, but not after "v." for version
+# or within a name ("Example Inc. nor ...").
+SENTENCE_END = r"(?<=[.;:!?])(?<!\bv\.)\s++(?!nor\b)|\n\s*\n"
+# A line that starts with a capitalised word may be a sentence of its own.
+LINE_END = r"\n(?=\s*\p{Lu}\p{Ll})"
+# The organisation that a notice names in place of the copyright holder.
+NAMED = r"^neither the name of .+ nor the names of (its )?contributors"
+UNNAMED = "neither the name of the copyright holder nor the names of its contributors"
 
 
 def normalised(sentence: Column) -> Column:
-    """Letters and digits in lower case, everything else one space."""
-    return F.btrim(F.lower(F.regexp_replace(sentence, r"[^A-Za-z0-9]+", " ")))
+    """Letters and digits in lower case, everything else one space; no named organisation."""
+    words = F.btrim(F.lower(F.regexp_replace(sentence, r"[^A-Za-z0-9]+", " ")))
+    return F.when(words.startswith("neither the name of "), F.regexp_replace(words, NAMED, UNNAMED)).otherwise(words)
+
+
+def _sentences(text: Column) -> Column:
+    """Sentences in text order, each followed by its lines if these may be sentences too."""
+    return F.flatten(F.transform(F.split(text, SENTENCE_END), lambda s: F.when(
+        s.rlike(LINE_END), F.concat(F.array(s), F.split(s, LINE_END))).otherwise(F.array(s))))
 
 
 def _matched(identifiers: Column) -> Column:
@@ -114,7 +136,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                                   "sentence string, identifier string") \
         .select(normalised(F.col("sentence")).alias("sentence"), "identifier").distinct()
     found = (
-        docs.select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "sentence"))
+        docs.select("doc_id", F.posexplode(_sentences(F.col("text"))).alias("at", "sentence"))
         .select("doc_id", "at", normalised(F.col("sentence")).alias("sentence"))
         .join(F.broadcast(known), "sentence")
         .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "identifier"))).alias("found"))
