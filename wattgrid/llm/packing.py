@@ -8,7 +8,6 @@ greedily, at most two to a sequence; smaller ones go to the tightest gap.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -18,31 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattgrid.llm.byte_tokens import ByteTokenizer
 from wattgrid.llm.numbering import number_within
 from wattgrid.sources.store import materialize
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-# How the vocabulary splits a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def load_encoding(ranks_file: str):
-    """Byte-level merge vocabulary of 50,256 ranks and its end-of-text mark."""
-    import tiktoken
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={"<|endoftext|>": len(ranks)})
 
 
 def _tokenize(ranks_file: str, capacity: int, end_id: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file)
+        tokenizer = ByteTokenizer(ranks_file)
         for batch in batches:
             out = defaultdict(list)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*tokenizer.encode(text.as_py()), end_id], dtype="<u4")
                 # Only the first piece of a long document may be short.
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]

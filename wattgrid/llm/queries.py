@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm import (licenses, line_dedup, packing, page_text, quality, resharding, shingle_join, subword,
-                          toxicity, vector_links)
+from wattgrid.llm import (licenses, line_dedup, manifest, packing, page_text, quality, resharding, shingle_join,
+                          subword, token_records, toxicity, vector_links, whitening)
 from wattgrid.llm.numbering import number_within
+from wattgrid.session import new_run_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,34 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article text of every web page."""
     texts = page_text.extract_main_text(read(spark, data_dir, "pages"), page_text.fit_page_model())
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_record_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Index of the record files that hold the token ids of every document."""
+    return token_records.write_records(
+        read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+        location or new_run_dir(spark, "token-records")).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash tree of the documents, and what it says when some were changed.
+
+    Every seventh document, by hash, is read back with a wrong length; folding
+    its leaf with the stored siblings must miss the root.
+    """
+    docs = read(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    found_chars = F.when(changed, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    found = manifest.digest_fields([found_chars if f == "n_chars" else f for f in fields])
+    rows = manifest.build_manifest(docs, manifest.digest_fields(fields), "lang", "doc_id",
+                                   {"found": F.when(changed, found)})
+    folded = rows.withColumn("folded_root", manifest.fold(F.coalesce("found", "leaf"), F.col("siblings")))
+    return folded.select("doc_id", "leaf", "subroot", "root",
+                         F.sha2(manifest.siblings_text(F.col("siblings")), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened coordinates of every embedding."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
