@@ -37,6 +37,9 @@ CASES = {
     "log_geometry_check": (batch.log_geometry_check, messages.LOG_GEOMETRY_CHECK_SQL),
     "build_units": (batch.build_units, warehouse.BUILD_UNITS_SQL),
     "build_measurements": (batch.build_measurements, warehouse.BUILD_MEASUREMENTS_SQL),
+    "warehouse_facility_overview": (batch.warehouse_facility_overview, warehouse.WAREHOUSE_FACILITY_OVERVIEW_SQL),
+    "backfill_measurements": (batch.backfill_measurements, warehouse.BACKFILL_MEASUREMENTS_SQL),
+    "update_measurements_from_load": (batch.update_measurements_from_load, warehouse.UPDATE_MEASUREMENTS_SQL),
     "scan_catalog": (batch.scan_catalog, warehouse.SCAN_CATALOG_SQL),
     "merge_facility_catalog": (batch.merge_facility_catalog, warehouse.MERGE_FACILITY_CATALOG_SQL),
     "network_daily_emissions": (batch.network_daily_emissions, warehouse.NETWORK_DAILY_EMISSIONS_SQL),

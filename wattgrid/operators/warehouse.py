@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattgrid.functions.text import is_missing_number, point_geometry, trim_text
 from wattgrid.functions.time import local_date
 from wattgrid.operators.analytics import GRID_OFFSET_MINUTES, energy_mwh
+from wattgrid.operators.ingest import COMPLETE_UNIT_READINGS_SQL
 from wattgrid.operators.readings import CLEAN_READINGS_CTE, require_not_null
 from wattgrid.schemas import CATALOG_DOCUMENT
 
@@ -43,6 +44,63 @@ def build_measurements(clean: DataFrame) -> DataFrame:
         F.col("emissions_t").cast("double").alias("emissions_t"))
 
 
+FACT_KEYS = ["facility_code", "unit_code", "event_time"]
+
+
+def distinct_facts(readings: DataFrame) -> DataFrame:
+    """The distinct complete readings among ``readings`` as facts; replays give
+    one, deliveries that disagree one each."""
+    kept = require_not_null(readings, FACT_KEYS).where(~is_missing_number("power_mw") & ~is_missing_number("emissions_t"))
+    return kept.select("event_time", trim_text("facility_code").alias("facility_code"),
+                       trim_text("unit_code").alias("unit_code"), "power_mw", "emissions_t").distinct()
+
+
+def missing_measurements(streamed: DataFrame, loaded: DataFrame, added: DataFrame) -> DataFrame:
+    """Streamed facts of units and times that no load gave, without those
+    ``added`` before.  Dates join too, so that folders of other dates are skipped."""
+    keys = ["event_date", *FACT_KEYS]
+    return (streamed.join(loaded.select(*keys).distinct(), keys, "left_anti")
+            .join(added.select(*streamed.columns).distinct(), streamed.columns, "left_anti"))
+
+
+def merge_measurements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored facts with those of units and times in ``fresh`` replaced by it.
+
+    ``change`` is the same for all rows of a unit and time: ``kept`` if only
+    the table had it, ``added`` if only ``fresh`` has it, ``same`` if both hold
+    the same distinct values, else ``revised``.  Both sides are reduced to
+    distinct values and compared by grouping their union, so repeats never
+    multiply in a join.
+    """
+    def values(rows: DataFrame, old: bool) -> DataFrame:
+        return rows.select(*FACT_KEYS, "power_mw", "emissions_t").distinct().select(
+            "*", F.lit(old).alias("old"), F.lit(not old).alias("new"))
+
+    either = values(stored, True).unionByName(values(fresh, False))
+    per_value = either.groupBy(*FACT_KEYS, "power_mw", "emissions_t").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(~F.max("old"), "added").when(F.min(F.col("old") & F.col("new")), "same").otherwise("revised")
+    fate = per_value.groupBy(*FACT_KEYS).agg(change.alias("change"), F.max("new").alias("new")).where("new").drop("new")
+    kept = stored.join(fate, FACT_KEYS, "left_anti").withColumn("change", F.lit("kept"))
+    return kept.unionByName(fresh.join(fate, FACT_KEYS).select(*kept.columns))
+
+
+def facility_overview(facilities: DataFrame, units: DataFrame, measurements: DataFrame, live: DataFrame) -> DataFrame:
+    """Every facility row with the units, measurements and live status of its code.
+
+    Each side is counted by code before it is joined; a code stored under
+    several names or positions gives several rows, each with all figures.
+    """
+    def per_code(rows: DataFrame, count: str, *more) -> DataFrame:
+        return rows.groupBy("facility_code").agg(F.count(F.lit(1)).alias(count), *more)
+
+    found = (facilities.select("facility_code", "facility_name", "latitude", "longitude")
+             .join(per_code(units, "units"), "facility_code", "left")
+             .join(per_code(measurements, "measurements", F.max("event_time").alias("last_measured")),
+                   "facility_code", "left")
+             .join(per_code(live, "status_rows", F.max("event_time").alias("live_time")), "facility_code", "left"))
+    return found.fillna(0, ["units", "measurements", "status_rows"])
+
+
 def row_counts(tables: dict[str, DataFrame], name_column: str = "name",
                count_column: str = "row_count") -> DataFrame:
     """One row per named table with its row count (each a global count with
@@ -269,3 +327,53 @@ UNION ALL SELECT 'latest_status', (SELECT count(*) FROM received_log l JOIN late
                                    ON l.facility_code = t.facility_code AND l.event_time = t.event_time)
 """
 
+# Compared as text: file statistics leave NaN out, so DuckDB may take isnan() for false.
+_COMPLETE = "CAST(power_mw + emissions_t AS VARCHAR) <> 'nan'"
+_STORED_CTE = f"""{CLEAN_READINGS_CTE},
+stored AS (SELECT ts AS event_time, fc AS facility_code, uc AS unit_code, power_mw, emissions_t
+           FROM r WHERE ts IS NOT NULL)"""
+
+WAREHOUSE_FACILITY_OVERVIEW_SQL = f"""
+WITH {_STORED_CTE},
+f AS (SELECT DISTINCT fc AS facility_code, trim(facility_name, ' ') AS facility_name, lat AS latitude, lon AS longitude
+      FROM r WHERE ts IS NOT NULL),
+u AS (SELECT facility_code, count(DISTINCT unit_code) AS units FROM stored GROUP BY 1),
+m AS (SELECT facility_code, count(*) AS measurements, max(event_time) AS last_measured FROM stored GROUP BY 1),
+s AS (SELECT facility_code, count(*) AS status_rows, max(event_time) AS live_time
+      FROM received_log l WHERE event_time = (SELECT max(event_time) FROM received_log k
+                                              WHERE k.facility_code = l.facility_code) GROUP BY 1)
+SELECT facility_code, facility_name, latitude, longitude, units, measurements, last_measured,
+       coalesce(status_rows, 0) AS status_rows, live_time
+FROM f JOIN u USING (facility_code) JOIN m USING (facility_code) LEFT JOIN s USING (facility_code)
+"""
+
+BACKFILL_MEASUREMENTS_SQL = f"""
+WITH {_STORED_CTE},
+streamed AS (
+    SELECT DISTINCT event_time, trim(facility_code, ' ') AS facility_code, trim(unit_code, ' ') AS unit_code,
+           power_mw, emissions_t
+    FROM received_log
+    WHERE event_time IS NOT NULL AND facility_code IS NOT NULL AND unit_code IS NOT NULL
+      AND {_COMPLETE})
+SELECT *, 'load' AS source FROM stored
+UNION ALL
+SELECT *, 'stream' AS source FROM streamed ANTI JOIN stored USING (facility_code, unit_code, event_time)
+"""
+
+UPDATE_MEASUREMENTS_SQL = f"""
+WITH {_STORED_CTE},
+load AS (
+    SELECT DISTINCT event_time, trim(facility_code, ' ') AS facility_code, trim(unit_code, ' ') AS unit_code,
+           power_mw, emissions_t
+    FROM ({COMPLETE_UNIT_READINGS_SQL}) WHERE {_COMPLETE}),
+s AS (SELECT facility_code, unit_code, event_time, list_sort(list(DISTINCT (power_mw, emissions_t))) AS held
+      FROM stored GROUP BY ALL),
+l AS (SELECT facility_code, unit_code, event_time, list_sort(list(DISTINCT (power_mw, emissions_t))) AS given
+      FROM load GROUP BY ALL)
+SELECT event_time, facility_code, unit_code, power_mw, emissions_t, 'kept' AS change
+FROM stored ANTI JOIN l USING (facility_code, unit_code, event_time)
+UNION ALL
+SELECT event_time, facility_code, unit_code, power_mw, emissions_t,
+       CASE WHEN held IS NULL THEN 'added' WHEN held = given THEN 'same' ELSE 'revised' END AS change
+FROM load JOIN l USING (facility_code, unit_code, event_time) LEFT JOIN s USING (facility_code, unit_code, event_time)
+"""

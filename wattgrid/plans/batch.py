@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from wattgrid.operators import analytics, ingest, messages, readings, status, warehouse
 from wattgrid.functions.time import parse_event_time
+from wattgrid.plans.warehouse_build import (FACT_TABLE, LATEST_VIEW, LOG_TABLE, store_measurements,
+                                            update_measurements, upsert_facility_dimension)
+from wattgrid.plans.warehouse_build import backfill_measurements as backfill_stored
 from wattgrid.plans.warehouse_build import build_warehouse as store_warehouse
-from wattgrid.plans.warehouse_build import store_measurements, upsert_facility_dimension
 from wattgrid.schemas import READING_COLUMNS, RECEIVED_LOG
 from wattgrid.session import new_run_dir
 from wattgrid.sources import api, store
 from wattgrid.sources.messages import write_messages
+from wattgrid.sources.names import open_warehouse
 from wattgrid.sources.tables import read_facility_catalog, read_received_log
 from wattgrid.sources.tables import read_raw_readings as _read_raw_readings
 from wattgrid.sources.tables import read_metric_responses as _read_metric_responses
@@ -255,6 +258,32 @@ def build_warehouse(spark: SparkSession, data_dir: str, location: str | None = N
                  reset_log=reset_log)
 
 
+def warehouse_facility_overview(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Facilities with their units, measurements and live status, answered
+    from the names of a stored warehouse alone."""
+    root = location or new_run_dir(spark, "warehouse")
+    store_warehouse(spark, read_raw_readings(spark, data_dir), root)
+    store.append_rows(read_received_log(spark, data_dir), store.init_log(spark, f"{root}/{LOG_TABLE}"))
+    open_warehouse(spark, root)
+    return warehouse.facility_overview(*[spark.table(name) for name in (
+        "facilities", "facility_units", FACT_TABLE, LATEST_VIEW)])
+
+
+def backfill_measurements(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stored facts of one load, completed from the received log."""
+    path = location or new_run_dir(spark, "measurements")
+    store_measurements(warehouse.build_measurements(_clean(spark, data_dir)), path)
+    return backfill_stored(read_received_log(spark, data_dir), path)
+
+
+def update_measurements_from_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stored facts of one load, brought up to date by the landed API responses."""
+    path = location or new_run_dir(spark, "measurements")
+    store_measurements(warehouse.build_measurements(_clean(spark, data_dir)), path)
+    load = warehouse.distinct_facts(ingest.complete_unit_readings(read_metric_responses(spark, data_dir)))
+    return update_measurements(load, path)
+
+
 def merge_facility_catalog(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert the catalogue into a stored facility dimension keyed by code."""
     return upsert_facility_dimension(read_facility_catalog(spark, data_dir),

@@ -56,6 +56,8 @@ FACILITIES = _struct(("facility_code", S), ("facility_name", S), ("latitude", D)
 FACILITY_UNITS = _struct(("unit_code", S), ("facility_code", S))
 MEASUREMENTS = _struct(("event_time", TS), ("facility_code", S), ("unit_code", S),
                        ("power_mw", D), ("emissions_t", D))
+# Facts with where they came from: ``load`` or ``stream``.
+SOURCED_MEASUREMENTS = _struct(*[(f.name, f.dataType) for f in MEASUREMENTS], ("source", S))
 
 # The body of a metrics response; point pairs mix text and numbers, so they
 # are read as text and cast afterwards.

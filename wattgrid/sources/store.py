@@ -75,6 +75,12 @@ def append_rows(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
+def latest_generation(spark: SparkSession, location: str) -> str | None:
+    """Folder of the current generation of a stored log."""
+    generations = _numbered_folders(spark, location, "generation")
+    return f"{location.rstrip('/')}/generation={generations[-1]}" if generations else None
+
+
 def init_log(spark: SparkSession, location: str, reset: bool = False) -> str:
     """Make sure the received log exists and return the folder to append to.
 
@@ -82,9 +88,10 @@ def init_log(spark: SparkSession, location: str, reset: bool = False) -> str:
     created empty if absent; ``reset`` starts a new, empty generation (the
     old one is kept, never deleted); otherwise the current one is reused.
     """
+    current = latest_generation(spark, location)
+    if current and not reset:
+        return current
     generations = _numbered_folders(spark, location, "generation")
-    if generations and not reset:
-        return f"{location.rstrip('/')}/generation={generations[-1]}"
     target = f"{location.rstrip('/')}/generation={(generations[-1] + 1) if generations else 0}"
     spark.createDataFrame([], RECEIVED_LOG).write.mode("errorifexists").parquet(target)
     return target

@@ -24,13 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """Read a stored table by catalog name, or by path when it holds a slash."""
-    if "/" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
 def read_facility_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "facility_catalog")
 
