@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck_rows
 from wattgrid.operators import analytics, ingest, messages, readings, status, warehouse
-from wattgrid.plans import batch
+from wattgrid.plans import batch, network_load
 from wattgrid.sources import api
 
 CASES = {
@@ -40,6 +40,9 @@ CASES = {
     "warehouse_facility_overview": (batch.warehouse_facility_overview, warehouse.WAREHOUSE_FACILITY_OVERVIEW_SQL),
     "backfill_measurements": (batch.backfill_measurements, warehouse.BACKFILL_MEASUREMENTS_SQL),
     "update_measurements_from_load": (batch.update_measurements_from_load, warehouse.UPDATE_MEASUREMENTS_SQL),
+    "load_network_from_api": (network_load.load_network_from_api, network_load.LOAD_NETWORK_SQL),
+    "load_to_live_status": (lambda *a: network_load.load_to_live_status(*a).drop("geometry"),
+                            network_load.LIVE_STATUS_SQL),
     "scan_catalog": (batch.scan_catalog, warehouse.SCAN_CATALOG_SQL),
     "merge_facility_catalog": (batch.merge_facility_catalog, warehouse.MERGE_FACILITY_CATALOG_SQL),
     "network_daily_emissions": (batch.network_daily_emissions, warehouse.NETWORK_DAILY_EMISSIONS_SQL),

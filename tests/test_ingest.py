@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from wattgrid.operators import ingest
 from wattgrid.schemas import FACILITY_CATALOG, METRIC_RESPONSES
 from wattgrid.sources import api
@@ -70,6 +72,13 @@ def test_all_networks_use_latest_retry(spark):
     assert golf == [(3.0, 0.25, -31.0)]
 
 
+def test_a_busy_answer_with_a_usable_body_counts_outside_the_load(spark):
+    late = responses(spark).withColumn("status_code", F.when(F.col("request_id") == 3, 503).otherwise(F.col("status_code")))
+    attached = {r.facility_code for r in ingest.attach_facility(catalog(spark), late).collect()}
+    loaded = {r.facility_code for r in ingest.ingest_readings(catalog(spark), late).collect()}
+    assert attached == {" ALPHA ", "ALPHA", "BRAVO", "GOLF"} and loaded == {" ALPHA ", "ALPHA"}
+
+
 def test_drop_failed_fetches_keeps_429(spark):
     kept = {(r.facility_code, r.metric) for r in ingest.drop_failed_fetches(responses(spark)).collect()}
     assert ("DELTA", "power") in kept and ("CHARLIE", "power") not in kept

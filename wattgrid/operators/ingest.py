@@ -204,10 +204,14 @@ def operating_catalog(catalog: DataFrame, network: str | None) -> DataFrame:
     return catalog.filter(cond)
 
 
-def attach_facility(catalog: DataFrame, responses: DataFrame, network: str | None = None) -> DataFrame:
+def attach_facility(catalog: DataFrame, responses: DataFrame, network: str | None = None,
+                    require_ok_status: bool = False) -> DataFrame:
     """Raw readings: paired points with the catalogue name, code and
     position repeated on every point.
 
+    Any answer that is not denied counts if its body is usable; with
+    ``require_ok_status`` only those of status 200 do.
+
     Every operating catalogue row whose trimmed code matches gives its rows
     (a repeated listing gives them again).  The join runs on one row per
     facility before the points are exploded.
@@ -216,7 +220,7 @@ def attach_facility(catalog: DataFrame, responses: DataFrame, network: str | Non
         F.col("code").alias("_cat_code"), F.col("name").alias("_cat_name"),
         F.col("location.lat").alias("lat"), F.col("location.lng").alias("lon"),
         trim_text("code").alias("facility_code"))
-    pairs = usable_pairs(responses, require_ok_status=True)
+    pairs = usable_pairs(responses, require_ok_status)
     joined = pairs.join(cat, "facility_code")
     exploded = _explode_pairs(joined, ["_cat_name", "_cat_code", "unit_code", "lat", "lon"])
     out = exploded.select(
@@ -227,7 +231,7 @@ def attach_facility(catalog: DataFrame, responses: DataFrame, network: str | Non
 
 def ingest_readings(catalog: DataFrame, responses: DataFrame, network: str = "EGN") -> DataFrame:
     """The raw 8-column readings for the operating facilities of one network."""
-    return attach_facility(catalog, responses, network)
+    return attach_facility(catalog, responses, network, require_ok_status=True)
 
 
 def response_outcome(status: Column, body: Column) -> Column:
@@ -365,9 +369,9 @@ SELECT facility_code, unit_code, CAST(pos AS INTEGER) AS pos,
 FROM n
 """
 
-# Paired points of facilities whose latest power and emissions responses are
-# both status 200 with a first series, with the catalogue rows they join.
-_OK_PAIRS_CTE = """latest AS (
+# Paired points of facilities whose latest power and emissions responses both
+# pass ``status`` and have a first series.
+_PAIRS_CTE = """latest AS (
     SELECT arg_max(request_id, fetched_at) AS request_id
     FROM metric_responses WHERE metric IN ('power', 'emissions') GROUP BY facility_code, metric),
 l AS (SELECT r.* FROM metric_responses r JOIN latest USING (request_id)),
@@ -376,9 +380,9 @@ f AS (
            CASE WHEN json_valid(body) THEN try(json_extract(body, '$.data[0].results[0]')) END AS first
     FROM l),
 p AS (SELECT facility_code, first AS pf FROM f
-      WHERE metric = 'power' AND status_code = 200 AND json_type(first) = 'OBJECT'),
+      WHERE metric = 'power' AND {status} AND json_type(first) = 'OBJECT'),
 e AS (SELECT facility_code, first AS ef FROM f
-      WHERE metric = 'emissions' AND status_code = 200 AND json_type(first) = 'OBJECT'),
+      WHERE metric = 'emissions' AND {status} AND json_type(first) = 'OBJECT'),
 j AS (
     SELECT p.facility_code, json_extract_string(pf, '$.columns.unit_code') AS unit_code,
            json_extract(pf, '$.data') AS pa, json_extract(ef, '$.data') AS ea
@@ -398,9 +402,12 @@ SELECT c.name AS facility_name, c.code AS facility_code, pairs.unit_code,
 FROM pairs JOIN facility_catalog c ON trim(c.code, ' ') = pairs.facility_code
 WHERE c.status_id = 'operating'"""
 
-ATTACH_FACILITY_SQL = f"WITH {_OK_PAIRS_CTE}{_ATTACH_SELECT}\n"
+_NOT_DENIED = "status_code NOT IN (400, 401, 403, 404, 416, 422, 500)"
+
+ATTACH_FACILITY_SQL = f"WITH {_PAIRS_CTE.format(status=_NOT_DENIED)}{_ATTACH_SELECT}\n"
 
-INGEST_READINGS_SQL = f"WITH {_OK_PAIRS_CTE}{_ATTACH_SELECT} AND c.network_id = 'EGN'\n"
+INGEST_READINGS_SQL = (f"WITH {_PAIRS_CTE.format(status='status_code = 200')}{_ATTACH_SELECT}"
+                       " AND c.network_id = 'EGN'\n")
 
 FACILITIES_WITHOUT_READINGS_SQL = """
 WITH codes AS (SELECT DISTINCT trim(code, ' ') AS facility_code FROM facility_catalog WHERE status_id = 'operating'),

@@ -10,6 +10,8 @@ from wattgrid.functions.time import parse_event_time
 from wattgrid.operators.ordering import exact_quantiles, expand_counts, number_rows
 from wattgrid.schemas import READING_COLUMNS
 
+# Order of events: by time, then by the codes as stored text.
+EVENT_ORDER = ["timestamp", "facility_code", "unit_code"]
 # Quarantine reasons, in the order the checks run.
 QUARANTINE_REASONS = ["missing_code", "bad_time", "missing_value", "missing_position",
                       "padded_code", "repeat"]
@@ -73,25 +75,10 @@ def prepare_stream(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.select(*READING_COLUMNS).withColumn("timestamp", parse_event_time("timestamp"))
     complete = drop_incomplete(parsed, READING_COLUMNS)
-    numbered = number_rows(complete, ["timestamp", "facility_code", "unit_code"], "seq", start=1)
+    numbered = number_rows(complete, EVENT_ORDER, "seq", start=1)
     return numbered.select("seq", *READING_COLUMNS)
 
 
-def sort_by_time(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("timestamp").asc_nulls_last())
-
-
-def sort_event_order(df: DataFrame) -> DataFrame:
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in ("timestamp", "facility_code", "unit_code")])
-
-
-def first_n(df: DataFrame, order: list[Column], n: int | None = None) -> DataFrame:
-    """First ``n`` rows in ``order`` (all rows when ``n`` is None); planned as
-    a top-k when ``n`` is given."""
-    ordered = df.orderBy(*order)
-    return ordered if n is None else ordered.limit(n)
-
-
 def last_n(df: DataFrame, order: list[str], n: int = 5, cols: list[str] | None = None) -> DataFrame:
     """The last ``n`` rows in ascending ``order``, returned oldest first with
     ``pos`` 1..n.  A top-k: only ``n`` rows ever leave the tasks."""
@@ -104,7 +91,7 @@ def last_n(df: DataFrame, order: list[str], n: int = 5, cols: list[str] | None =
 def last_n_readings(raw: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest cleaned readings over six columns."""
     cols = ["timestamp", "facility_name", "facility_code", "unit_code", "power_mw", "emissions_t"]
-    return last_n(clean_rows(raw), ["timestamp", "facility_code", "unit_code"], n, cols)
+    return last_n(clean_rows(raw), EVENT_ORDER, n, cols)
 
 
 def _first_failure(c: dict[str, Column]) -> Column:

@@ -21,7 +21,7 @@ from wattgrid.plans.warehouse_build import backfill_measurements as backfill_sto
 from wattgrid.plans.warehouse_build import build_warehouse as store_warehouse
 from wattgrid.schemas import READING_COLUMNS, RECEIVED_LOG
 from wattgrid.session import new_run_dir
-from wattgrid.sources import api, store
+from wattgrid.sources import api, sorted_files, store
 from wattgrid.sources.messages import write_messages
 from wattgrid.sources.names import open_warehouse
 from wattgrid.sources.tables import read_facility_catalog, read_received_log
@@ -58,6 +58,13 @@ def plan_requests(spark: SparkSession, data_dir: str, network: str = api.DEFAULT
     return api.plan_requests(read_facility_catalog(spark, data_dir), network)
 
 
+def fetch_responses(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Every planned request answered from the landed responses, and stored once."""
+    catalog = read_facility_catalog(spark, data_dir)
+    answers = api.LandedApi(catalog, _read_metric_responses(spark, data_dir)).answers(api.plan_requests(catalog))
+    return api.land_responses(answers, location or new_run_dir(spark, "responses"))
+
+
 def drop_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.drop_failed_fetches(read_metric_responses(spark, data_dir))
 
@@ -129,6 +136,14 @@ def last_n_readings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     return readings.last_n_readings(read_raw_readings(spark, data_dir), n)
 
 
+def export_sorted_readings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Cleaned readings in files that follow one another in event order, read
+    back from them with their place."""
+    path = location or new_run_dir(spark, "sorted-readings")
+    sorted_files.write_sorted(_clean(spark, data_dir).select(*READING_COLUMNS), readings.EVENT_ORDER, path)
+    return sorted_files.read_sorted(spark, path).withColumn("file_no", F.col("file_no").cast("int"))
+
+
 def describe_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.describe_emissions(read_raw_readings(spark, data_dir))
 

@@ -31,6 +31,8 @@ RAW_READINGS = _struct(
     ("power_mw", D), ("emissions_t", D), ("timestamp", S), ("lat", D), ("lon", D),
 )
 READING_COLUMNS = [f.name for f in RAW_READINGS.fields]
+# The same with the time parsed, as cleaning leaves it.
+CLEAN_READINGS = _struct(*[(f.name, TS if f.name == "timestamp" else f.dataType) for f in RAW_READINGS.fields])
 
 # Messages as delivered on the broker.
 READING_MESSAGES = _struct(

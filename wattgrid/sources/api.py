@@ -2,9 +2,9 @@
 parallel.
 
 The fetch itself is supplied by the caller: a function of one request that
-returns ``(status_code, body)``.  ``http_fetch`` builds one for a REST
-endpoint that takes a bearer token.  Responses are landed once and reused,
-since a retried task would otherwise repeat its requests.
+returns ``(status_code, body)``.  ``RestApi`` builds them for the service
+itself, ``LandedApi`` answers from an earlier load.  Responses are landed once
+and reused, since a retried task would otherwise repeat its requests.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.functions.text import trim_text
+from wattgrid.operators.ingest import latest_responses
+from wattgrid.schemas import CATALOG_DOCUMENT
 from wattgrid.session import ship_with_tasks
+from wattgrid.sources.store import latest_version, read_stored_table, replace_table
 
 # Default request parameters: one week of 5-minute values, zoneless bounds,
 # end exclusive.
@@ -84,35 +87,80 @@ def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int | None =
 
 
 def land_responses(responses: DataFrame, location: str) -> DataFrame:
-    """Write fetched responses once and return a reader over them, so later
-    stages never repeat a request."""
-    with_ids = responses.withColumn("request_id", F.monotonically_increasing_id())
-    with_ids.write.mode("errorifexists").parquet(location)
-    return responses.sparkSession.read.parquet(location)
+    """Store fetched responses once and return a reader over them, so later
+    stages, and later runs over the same ``location``, never repeat a request."""
+    if latest_version(responses.sparkSession, location) is None:
+        replace_table(responses.withColumn("request_id", F.monotonically_increasing_id()), location)
+    return read_stored_table(responses.sparkSession, location)
 
 
-def http_fetch(base_url: str, token: str, timeout: float = 60.0) -> Fetch:
-    """A fetch for a REST metrics endpoint: GET
-    ``{base_url}/facilities/{network}?facility_code=..&metrics=..&interval=..&date_start=..&date_end=..``
-    with a bearer token; returns the status and the body text."""
+Get = Callable[[str, dict[str, str]], tuple[int, str | None]]
+
+
+def http_get(base_url: str, token: str, timeout: float = 60.0) -> Get:
+    """GET ``base_url/path?parameters`` with the caller's bearer token; gives
+    the status and the body text."""
     import urllib.error
     import urllib.parse
     import urllib.request
 
-    def fetch(request: dict) -> tuple[int, str | None]:
-        query = urllib.parse.urlencode({
-            "facility_code": request["facility_code"], "metrics": request["metric"],
-            "interval": request["interval"], "date_start": request["date_start"],
-            "date_end": request["date_end"]})
-        url = f"{base_url.rstrip('/')}/facilities/{urllib.parse.quote(request['network'])}?{query}"
-        req = urllib.request.Request(url, headers={"Authorization": f"Bearer {token}"})
+    def get(path: str, parameters: dict[str, str]) -> tuple[int, str | None]:
+        url = f"{base_url.rstrip('/')}/{path}?{urllib.parse.urlencode(parameters)}"
+        request = urllib.request.Request(url, headers={"Authorization": f"Bearer {token}"})
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
+            with urllib.request.urlopen(request, timeout=timeout) as answer:
+                return answer.status, answer.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", errors="replace")
+
+    return get
+
+
+class RestApi:
+    """The metrics service behind ``get``, asked from the executors."""
+
+    def __init__(self, spark: SparkSession, get: Get) -> None:
+        self.spark, self.get = spark, get
+
+    def catalog(self, network: str, status: str) -> DataFrame:
+        """Facilities of one network and status; none where the answer fails or is no catalogue."""
+        get = self.get
+
+        def fetch(request: dict) -> tuple[int, str | None]:
+            return get("facilities/", {"network_id": network, "status_id": status})
+
+        request = self.spark.range(1).select(*[F.lit("").alias(c) for c in REQUEST_COLUMNS])
+        answer = fetch_responses(request, fetch, partitions=1).where("status_code = 200")
+        listed = answer.select("fetched_at", F.explode(F.from_json("body", CATALOG_DOCUMENT).getField("data")).alias("f"))
+        return listed.select("f.*", "fetched_at")
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """The answer to each metric request, whatever its status."""
+        get = self.get
+
+        def fetch(request: dict) -> tuple[int, str | None]:
+            parameters = {"metrics": request["metric"],
+                          **{c: request[c] for c in ("interval", "facility_code", "date_start", "date_end")}}
+            return get(f"data/facilities/{request['network']}", parameters)
+
+        return fetch_responses(requests, fetch)
+
+
+class LandedApi:
+    """Answers from a stored catalogue and landed responses, to repeat a load offline.
+
+    Each request gets the latest response to its facility and metric, or none.
+    """
+
+    def __init__(self, catalog: DataFrame, responses: DataFrame) -> None:
+        self.listings, self.responses = catalog, responses
+
+    def catalog(self, network: str, status: str) -> DataFrame:
+        return self.listings.where((F.col("network_id") == network) & (F.col("status_id") == status))
 
-    return fetch
+    def answers(self, requests: DataFrame) -> DataFrame:
+        latest = latest_responses(self.responses).select("facility_code", "metric", "status_code", "fetched_at", "body")
+        return requests.join(latest, ["facility_code", "metric"]).select(*FETCHED_SCHEMA.names)
 
 
 # Expected-result SQL (DuckDB) over the stored tables, used by the tests.

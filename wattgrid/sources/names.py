@@ -38,10 +38,12 @@ def save_names(spark: SparkSession, root: str, entries: list[tuple[str, str, str
 
 
 def _open_log(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
-    # SQL text over the folder lists it anew for every query, so later rows show.
+    # SQL text over the folder lists it anew for every query, so later rows show,
+    # those that streams store in folders of their own included.
     columns = ", ".join(f"`{c}`" for c in schema.names)
     folder = store.latest_generation(spark, location).replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {columns} FROM parquet.`{folder}`")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {columns} FROM parquet.`{folder}` "
+              "WITH (recursiveFileLookup = 'true')")
 
 
 def open_warehouse(spark: SparkSession, root: str) -> list[str]:

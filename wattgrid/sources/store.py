@@ -22,8 +22,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _numbered_folders(spark: SparkSession, location: str, prefix: str) -> list[int]:
-    """Numbers of the committed ``<prefix>=<n>`` folders below ``location``."""
+def _numbered_folders(spark: SparkSession, location: str, prefix: str, committed: bool = True) -> list[int]:
+    """Numbers of the ``<prefix>=<n>`` folders below ``location``, by default
+    only those whose write was finished."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(location)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
@@ -31,12 +32,18 @@ def _numbered_folders(spark: SparkSession, location: str, prefix: str) -> list[i
     found = []
     for entry in fs.listStatus(jvm_path):
         name = entry.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{name}/_SUCCESS")):
+        if name.startswith(prefix + "=") and (not committed or fs.exists(
+                spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{name}/_SUCCESS"))):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
+def _next_folder(spark: SparkSession, location: str, prefix: str) -> str:
+    """A folder after all others, those of stopped writes included."""
+    taken = _numbered_folders(spark, location, prefix, committed=False)
+    return f"{location.rstrip('/')}/{prefix}={taken[-1] + 1 if taken else 0}"
+
+
 def latest_version(spark: SparkSession, location: str) -> str | None:
     """Folder of the newest committed version of a stored table."""
     versions = _numbered_folders(spark, location, "version")
@@ -61,8 +68,7 @@ def replace_table(df: DataFrame, location: str, partition_by: list[str] | None =
     in place.
     """
     spark = df.sparkSession
-    versions = _numbered_folders(spark, location, "version")
-    target = f"{location.rstrip('/')}/version={(versions[-1] + 1) if versions else 0}"
+    target = _next_folder(spark, location, "version")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -91,8 +97,7 @@ def init_log(spark: SparkSession, location: str, reset: bool = False) -> str:
     current = latest_generation(spark, location)
     if current and not reset:
         return current
-    generations = _numbered_folders(spark, location, "generation")
-    target = f"{location.rstrip('/')}/generation={(generations[-1] + 1) if generations else 0}"
+    target = _next_folder(spark, location, "generation")
     spark.createDataFrame([], RECEIVED_LOG).write.mode("errorifexists").parquet(target)
     return target
 
