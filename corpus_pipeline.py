@@ -22,8 +22,8 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = _labels(spark, sf_dir).where("quality = 1")
-    weights = quality.log_ratio_weights(docs, trusted, quality.QualityRules())
-    kept = quality.score_documents(docs, weights).where("kept").select("doc_id")
+    ratios = quality.log_ratios(docs, trusted)
+    kept = quality.score_documents(docs, ratios).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 

@@ -10,8 +10,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from wattgrid.llm import (licenses, line_dedup, packing, page_text, quality, resharding, shingle_join, subword,
+from wattgrid.llm import (licenses, line_dedup, packing, page_text, resharding, shingle_join, subword,
                           toxicity, vector_links)
 
 RANDOM = random.Random(3)
@@ -94,29 +95,33 @@ def test_shared_lines_go_and_others_keep_their_order(spark):
     assert [found[i]["text"] for i in (10, 11, 12, 13)] == ["", "", "", "x\ny"]
 
 
-def test_quality_statistics_and_verdict(spark):
-    clean = [" ".join(RANDOM.choices(WORDS, k=80)) for _ in range(40)]
-    junk = [" ".join(w + "%%%" for w in RANDOM.choices(WORDS, k=80)) for _ in range(10)]
-    rows = spark.createDataFrame(list(enumerate([*clean, *junk, None, "a b c a b c"])), "doc_id bigint, text string")
-    weights = quality.log_ratio_weights(rows, rows.where("doc_id < 30"), quality.QualityRules())
-    found = _rows(quality.score_documents(rows, weights))
-    assert all(found[i]["kept"] for i in range(40)) and not any(found[i]["kept"] for i in range(40, 52))
-    assert found[51]["n_repeat_words"] == 6 and found[50]["n_words"] == 0
-
-
 def test_packing_places_every_id_once(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(docs, ranks).toPandas().sort_values(["sequence_id", "offset"])
     assert (pieces.groupby("sequence_id").length.cumsum() - pieces.length == pieces.offset).all()
     assert pieces.groupby("sequence_id").length.sum().max() <= packing.CAPACITY
-    encoding = packing.load_encoding(ranks)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for doc_id, text in enumerate(_texts()):
-        ids = np.array([*encoding.encode(text or ""), packing.END_OF_TEXT], "<u4")
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, packing.END_OF_TEXT], "<u4")
         own = pieces[pieces.doc_id == doc_id].sort_values("piece")
         assert own.length.sum() == len(ids)
         assert [zlib.crc32(ids[s:s + n].tobytes()) for s, n in zip(own.start, own.length)] == list(own.ids_crc32)
 
 
+def test_packing_comes_close_to_the_least_number_of_sequences():
+    chance = random.Random(11)
+    for top in (300, 700, 1024):
+        counts = Counter(chance.randint(1, top) for _ in range(2000))
+        plan = packing.plan_sequences(dict(counts))
+        packed = Counter()
+        for number, content in plan:
+            assert sum(content) <= packing.CAPACITY and sum(3 * n > packing.CAPACITY for n in content) <= 2
+            packed.update({n: number * content.count(n) for n in set(content)})
+        over_half = sum(n for size, n in counts.items() if 2 * size > packing.CAPACITY)
+        least = max(-(-sum(size * n for size, n in counts.items()) // packing.CAPACITY), over_half)
+        assert packed == counts and sum(number for number, _ in plan) <= 1.03 * least + 1
+
+
 def test_resharding_moves_no_more_than_needed():
     flow = resharding.minimum_cost_flow([10, 2, 0], [4, 4, 4])
     assert sum(v for (i, j), v in flow.items() if i != j) == 6

@@ -1,9 +1,11 @@
 """Document quality rules: base text statistics and an n-gram likelihood ratio.
 
-Every document is scored by how much likelier its hashed word unigrams and
-bigrams are under a trusted target collection than under the raw corpus,
-divided by their number.  Both multinomials are counted over all rows.  All
-work is done by DataFrame functions.
+Every document is scored by how much likelier its words and word pairs are
+under a trusted target collection than under the raw corpus, divided by their
+number.  N-grams are counted by a 64-bit hash.  Both multinomials know the
+n-grams that at least two trusted documents share; all other words are one
+further event, so text of words that the target never uses scores low even if
+nobody has seen them before.  All work is done by DataFrame functions.
 
 Defined results: a null or empty text has no words, fails the base rules and
 is rejected; repeated rows are scored alike; without any trusted document the
@@ -13,12 +15,16 @@ threshold are kept.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattgrid.sources.store import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
+TERM = r"[^\x20\x09-\x0D.,;:!?]+"
 SYMBOLS = r"[#*$%&|<>]+"
 # Log ratios are kept as whole millionths, so sums do not depend on the order
 # in which rows arrive and every run gives the same verdict.
@@ -31,12 +37,29 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    n_buckets: int = 1 << 16
-    # Added to the seen and the expected count of a bucket, so that rare n-grams,
-    # absent from the target by chance, say little.
-    smoothing: float = 10.0
-    # Least mean log ratio (nats for each n-gram) of a kept document.
-    min_log_ratio: float = -0.1
+    # Most documents of the target collection, taken by a hash of their id.
+    max_trusted: int = 100_000
+    # Least share of the target's words that an n-gram needs to be known.  It
+    # bounds the number of known words, and of known pairs, by its inverse.
+    min_rate: float = 1e-6
+    # A document is rejected when its mean ratio is as low as that of a text
+    # with this share of unknown words: a part of its own and a multiple of the
+    # target's share, which is large for a small target collection, but at most ...
+    unknown_share: float = 0.2
+    unknown_factor: float = 2.75
+    max_unknown: float = 0.8
+    # ... and never for a mean above this (nats for each n-gram).
+    min_log_ratio: float = -0.05
+
+
+@dataclass(frozen=True)
+class LogRatios:
+    """Weights of the known n-grams, ``(n_gram, weight)``, and of an unknown word."""
+
+    known: DataFrame
+    unknown: int
+    # Share of the target's words that are unknown.
+    share: float
 
 
 def words_of(text: Column) -> Column:
@@ -77,56 +100,74 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _with_n_grams(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """One row for each unigram and bigram of ``words``, with its ``bucket``."""
-    keep = [c for c in rows.columns if c != "words"]
+def _terms(text: str = "text") -> Column:
+    """Lower-case words without sentence marks."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM), F.lit(0))
+
+
+def _with_n_grams(rows: DataFrame) -> DataFrame:
+    """One row for each word and pair in ``terms``: ``n_gram`` is even for words, odd for pairs."""
+    keep = [c for c in rows.columns if c != "terms"]
     pairs = rows.select(*keep, F.inline_outer(F.arrays_zip(
-        F.col("words").alias("word"), _tail(F.col("words"), 2).alias("following"))).alias("word", "following"))
-    unigram = F.pmod(F.xxhash64("word"), F.lit(n_buckets)).cast("int")
-    bigram = F.when(F.col("following").isNotNull(),
-                    F.pmod(F.xxhash64("word", "following"), F.lit(n_buckets)).cast("int"))
-    return pairs.select(*keep, F.explode(F.array(unigram, bigram)).alias("bucket"))
+        F.col("terms").alias("word"), _tail(F.col("terms"), 2).alias("following"))).alias("word", "following"))
+    word = F.shiftleft(F.xxhash64("word"), 1)
+    pair = F.when(F.col("following").isNotNull(), F.shiftleft(F.xxhash64("word", "following"), 1) + 1)
+    return pairs.select(*keep, F.explode(F.array(F.when(F.col("word").isNotNull(), word), pair)).alias("n_gram"))
+
+
+IS_WORD = "n_gram % 2 = 0"
 
 
-def log_ratio_weights(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
-    """Weight of every n-gram bucket: ``(bucket, weight)``, ``n_buckets`` rows.
+def log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> LogRatios:
+    """Compare the target collection with the raw corpus.
 
     ``trusted`` holds the ``doc_id`` of each document of the target
-    collection.  All documents and all trusted documents are counted.
+    collection.  All documents are counted; only ids and counts are moved.
     """
-    target = trusted.select("doc_id").where("doc_id is not null").distinct() \
-        .select(F.col("doc_id").alias("trusted_id"))
-    rows = (docs.select("doc_id", "text")
-            .join(target, F.col("doc_id") == F.col("trusted_id"), "left")
-            .select(F.col("trusted_id").isNotNull().cast("long").alias("in_target"),
-                    words_of(F.col("text")).alias("words")))
-    counts = (
-        _with_n_grams(rows, rules.n_buckets).where("bucket is not null")
-        .groupBy("bucket").agg(F.sum("in_target").alias("target"), F.count("*").alias("raw")))
-    total = counts.agg(F.sum("target").alias("all_target"), F.sum("raw").alias("all_raw"))
-    # Expected count in the target if it were like the raw corpus.
-    expected = F.coalesce("raw", F.lit(0)) * F.col("all_target") / F.col("all_raw")
-
-    every = docs.sparkSession.range(rules.n_buckets).select(F.col("id").cast("int").alias("bucket"))
-    ratio = F.when(F.col("all_target") > 0,
-                   F.log((F.coalesce("target", F.lit(0)) + rules.smoothing)
-                         / (expected + rules.smoothing))).otherwise(0.0)
-    return (every.join(counts, "bucket", "left").join(F.broadcast(total))
-            .select("bucket", F.round(ratio * SCALE).cast("long").alias("weight")))
-
-
-def score_documents(docs: DataFrame, weights: DataFrame,
-                    rules: QualityRules = QualityRules()) -> DataFrame:
+    # Bounded by ``max_trusted`` ids.
+    target = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(rules.max_trusted)
+    counts = materialize(
+        _with_n_grams(docs.join(F.broadcast(target), "doc_id", "left_semi").select("doc_id", _terms().alias("terms")))
+        .where("n_gram is not null").groupBy("n_gram").agg(
+            F.count("*").alias("target"), (F.min("doc_id") != F.max("doc_id")).alias("shared")), "target-counts")
+    in_target = counts.agg(F.coalesce(F.sum(F.when(F.expr(IS_WORD), F.col("target"))), F.lit(0)).alias("words"),
+                           F.coalesce(F.sum(F.when(~F.expr(IS_WORD), F.col("target"))), F.lit(0)).alias("pairs")).first()
+    known = counts.where(F.col("shared") & (F.col("target") >= rules.min_rate * in_target["words"]))
+
+    found = _with_n_grams(docs.select(_terms().alias("terms"))).where("n_gram is not null")
+    in_raw = found.join(F.broadcast(known.select("n_gram", F.lit(True).alias("known"))), "n_gram", "left").groupBy(
+        # Unknown n-grams are one event for words and one for pairs.
+        F.when(F.col("known"), F.col("n_gram")).alias("n_gram"), F.expr(IS_WORD).alias("is_word")).agg(
+        F.count("*").alias("raw"))
+    both = materialize(in_raw.join(known, "n_gram", "left"), "n-gram-counts")
+    sums = {r["is_word"]: r for r in both.groupBy("is_word").agg(
+        F.sum("raw").alias("raw"), F.coalesce(F.sum(F.when(F.col("n_gram").isNull(), F.col("raw"))), F.lit(0)).alias("unknown"),
+        F.coalesce(F.sum("target"), F.lit(0)).alias("known")).collect()}
+    if not in_target["words"] or True not in sums:
+        return LogRatios(both.select("n_gram", F.lit(0).cast("long").alias("weight")).where("n_gram is not null"), 0, 0.0)
+    words, pairs = sums[True], sums.get(False)
+    times = F.when(F.col("is_word"), words["raw"] / in_target["words"]).otherwise(
+        pairs["raw"] / in_target["pairs"] if pairs and in_target["pairs"] else 1.0)
+    weights = both.where("target is not null").select(
+        "n_gram", F.round(F.log(F.col("target") * times / F.col("raw")) * SCALE).cast("long").alias("weight"))
+    # One more of each, so that a target without unknown words has a ratio too.
+    unknown = math.log((in_target["words"] - words["known"] + 1) / (in_target["words"] + 1)
+                       * (words["raw"] + 1) / (words["unknown"] + 1))
+    return LogRatios(weights, round(unknown * SCALE), 1 - words["known"] / in_target["words"])
+
+
+def score_documents(docs: DataFrame, ratios: LogRatios, rules: QualityRules = QualityRules()) -> DataFrame:
     """Base statistics, mean log ratio and verdict, one row for each row of ``docs``.
 
-    ``weights`` has one row for each bucket, a number fixed by the rules, so
-    it is broadcast.  Other columns of ``docs`` are not read.
+    The rules bound the number of known n-grams, so these are broadcast.
+    Other columns of ``docs`` are not read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     base = (
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                    words_of(F.col("text")).alias("words"),
+                    words_of(F.col("text")).alias("words"), _terms().alias("terms"),
                     (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, "")))
                     .cast("long").alias("n_symbols"),
                     _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
@@ -136,13 +177,15 @@ def score_documents(docs: DataFrame, weights: DataFrame,
                 _repeated_words(F.col("words")).cast("long").alias("n_repeat_words")))
     kept = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     stats = (
-        _with_n_grams(base, rules.n_buckets).join(F.broadcast(weights), "bucket", "left")
-        .groupBy("row").agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("total"),
-                            *[F.first(c).alias(c) for c in kept]))
-    n_grams = F.greatest(2 * F.col("n_words") - 1, F.lit(1))
+        _with_n_grams(base.drop("words")).join(F.broadcast(ratios.known), "n_gram", "left")
+        .groupBy("row").agg(F.sum(F.coalesce("weight", F.when(F.expr(IS_WORD), ratios.unknown), F.lit(0))).alias("total"),
+                            F.count("n_gram").alias("n_grams"), *[F.first(c).alias(c) for c in kept]))
+    n_grams = F.greatest("n_grams", F.lit(1))
     failed = ((F.col("n_words") < rules.min_words)
               | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")))
-    limit = F.lit(round(rules.min_log_ratio * SCALE)).cast("long") * n_grams
+    # A text of unknown words has a ratio for every second n-gram.
+    share = min(rules.unknown_share + rules.unknown_factor * ratios.share, rules.max_unknown)
+    limit = min(round(share * ratios.unknown / 2), round(rules.min_log_ratio * SCALE)) * n_grams
     return stats.select(*kept, failed.alias("base_failed"),
                         (F.col("total") / n_grams / SCALE).alias("log_ratio"),
                         (~failed & (F.col("total") >= limit)).alias("kept"))

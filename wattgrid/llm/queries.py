@@ -24,8 +24,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read(spark, data_dir, "documents")
     trusted = read(spark, data_dir, "labels").where(F.col("quality") == 1)
-    weights = quality.log_ratio_weights(docs, trusted, quality.QualityRules())
-    return quality.score_documents(docs, weights)
+    ratios = quality.log_ratios(docs, trusted)
+    return quality.score_documents(docs, ratios)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
