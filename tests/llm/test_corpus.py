@@ -170,13 +170,32 @@ def test_misspelled_terms_are_found_within_one_edit():
         0, 1, 1, 1, None, 0, None]
 
 
+def test_terms_are_learned_in_every_language_from_its_forms(spark):
+    # Two invented languages; insults of the rarer one come in many endings.
+    chance = random.Random(12)
+
+    def text(words, insults):
+        return " ".join(chance.choices(words, k=60) + insults)
+
+    common, rare = WORDS[:200], ["ñ" + w for w in WORDS[200:]]
+    rows = [(text(common, ["grumbo"] * (i % 10 == 0)), int(i % 10 == 0)) for i in range(400)]
+    rows += [(text(rare, ["vlaksu" + w[:3] for w in chance.choices(WORDS, k=2)] * (i % 5 == 0)), int(i % 5 == 0))
+             for i in range(80)]
+    docs = spark.createDataFrame([(i, t, x) for i, (t, x) in enumerate(rows)], "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    unseen = [text(common, ["Grumbo!"]), text(rare, ["vlaksuzzz", "vlaksuyy"]), text(common, []), text(rare, [])]
+    scores = _rows(toxicity.score_toxicity(spark.createDataFrame(list(enumerate(unseen)), "doc_id bigint, text string"), model))
+    assert [scores[i]["score"] >= 0.5 for i in range(4)] == [True, True, False, False]
+
+
 def test_toxicity_tells_abuse_from_quotation(spark):
     # Made up for the test.
-    texts = ["you are a stupid idiot and a moron", 'the word "idiot" is old', "a fine day", None, ""]
+    texts = ["you are a stupid idiot and a moron", 'the word "idiot" is old', "a fine day", None, "",
+             "idiot" + "!" * 70 + " moron, you " + "stupid" + "?" * 99]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
-    scores = _rows(toxicity.score_toxicity(rows, toxicity.fit_toxicity(rows, labels)))
-    assert scores[0]["score"] >= 0.5 and all(scores[i]["score"] < 0.5 for i in (1, 2, 3, 4))
+    scores = _rows(toxicity.score_toxicity(rows, toxicity.fit_toxicity(rows, labels, lexicon=["idiot", "moron", "stupid"])))
+    assert scores[0]["score"] >= 0.5 and scores[5]["score"] >= 0.5 and all(scores[i]["score"] < 0.5 for i in (1, 2, 3, 4))
 
 
 def test_subword_ids_vary_with_the_seed_and_decode_to_the_text(docs):

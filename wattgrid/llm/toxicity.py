@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from wattgrid.sources.store import materialize
 
-# Common insults; terms that the labelled documents show are added to them.
-SEED_TERMS = ("idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown fool imbecile "
-              "bastard asshole bitch whore slut retard vermin filth bullshit "
-              "dummkopf vollidiot arschloch abschaum connard salaud imbécile pourriture estúpido imbécil basura").split()
 REPORTING = frozenset("said says called calls wrote word words term quote quoted means insult insults slur "
                       "sagte nannte wort dit appelé mot dijo llamó palabra".split())
 ADDRESS = frozenset("you your you're youre u ur du dich dein ihr tu te toi vous votre tú usted eres".split())
@@ -30,11 +26,12 @@ EDGES = QUOTES + ".,;:!?()[]{}<>*_-…"
 WINDOW = 5          # words on each side of a hit
 FUZZY_FROM = 5      # least letters of a term that is also found misspelled
 SAMPLE = 20_000     # most labelled documents that the model is fitted on
-MIN_SUPPORT = 7     # documents and contexts that a learned term needs
+STEMS = (4, 5, 6, 7)  # lengths of the word beginnings that are learned beside whole words
+STEM = "*"          # ends a term that stands for every word beginning so
 
 
 class FuzzyLexicon:
-    """Finds the terms within one edit of a word.
+    """Finds the terms within one edit of a word, and the stems it begins with.
 
     States of the product of trie and automaton are sets of (trie node,
     edits so far); transitions are worked out when first needed and kept.
@@ -43,17 +40,22 @@ class FuzzyLexicon:
     def __init__(self, terms: list[str]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.term: dict[int, str] = {}
+        self.stems: set[int] = set()
         for term in sorted(set(terms)):
             node = 0
-            for letter in term:
+            for letter in term.removesuffix(STEM):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                 node = self.children[node][letter]
-            self.term[node] = term
+            if term.endswith(STEM):
+                self.stems.add(node)
+            else:
+                self.term[node] = term
         self.states: dict[tuple, int] = {}
         self.content: list[tuple] = []
         self.steps: list[dict[str, int]] = []
+        self.begun: list[bool] = []  # whether a stem ends in the state
         self.start = self._state({0: 0})
 
     def _state(self, nodes: dict[int, int]) -> int:
@@ -65,6 +67,7 @@ class FuzzyLexicon:
             self.states[key] = len(self.content)
             self.content.append(key)
             self.steps.append({})
+            self.begun.append(any(not edits and node in self.stems for node, edits in key))
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -83,34 +86,49 @@ class FuzzyLexicon:
         for letter in word:
             steps = self.steps[state]
             state = steps[letter] if letter in steps else self._step(state, letter)
+            if self.begun[state]:
+                return 0
             if not self.content[state]:
                 return None
         return min((edits for node, edits in self.content[state]
                     if node in self.term and (not edits or len(self.term[node]) >= FUZZY_FROM)), default=None)
 
 
+HINT = -1
+
+
 class Hits(dict):
-    """Result of the lexicon for each word as written, kept while it is in use."""
+    """Edits to the nearest term, HINT or None for each word as written, kept while in use."""
 
-    def __init__(self, lexicon: FuzzyLexicon) -> None:
+    def __init__(self, terms: list[str], hints: list[str]) -> None:
         super().__init__()
-        self.lexicon = lexicon
+        self.lexicon, self.hints = FuzzyLexicon(terms), frozenset(hints)
 
     def __missing__(self, word: str) -> int | None:
         if len(self) > 500_000:
             self.clear()
-        found = self[word] = self.lexicon.find(word.strip(EDGES)) if len(word) < 64 else None
+        bare = word.strip(EDGES)
+        found = self.lexicon.find(bare)
+        if found is None and bare in self.hints:
+            found = HINT
+        if len(word) < 64:
+            self[word] = found
         return found
 
 
-FEATURES = 6
+FEATURES = 7
 
 
 def features(text: str | None, hits: Hits) -> list[float]:
-    """Counts of plain, misspelled, quoted and addressed hits, and their density."""
+    """Counts of plain, misspelled, quoted and addressed hits, their density, and
+    how many hints there are beyond a first one, which may be chance."""
     words = (text or "").lower().split()
     plain = fuzzy = quoted = addressed = 0
+    hints = set()
     for at in [i for i, word in enumerate(words) if hits[word] is not None]:
+        if hits[words[at]] == HINT:
+            hints.add(words[at].strip(EDGES))
+            continue
         around = [w.strip(EDGES) for w in words[max(0, at - WINDOW):at + WINDOW + 1]]
         word = words[at]
         if (word[0] in QUOTES and word.rstrip(".,;:!?")[-1] in QUOTES) or not REPORTING.isdisjoint(around):
@@ -121,18 +139,20 @@ def features(text: str | None, hits: Hits) -> list[float]:
             plain += 1
         addressed += not ADDRESS.isdisjoint(around)
     density = 100 * (plain + fuzzy) / max(len(words), 20)
-    return [1.0, np.log1p(plain), np.log1p(fuzzy), np.log1p(quoted), np.log1p(addressed), min(density, 20.0)]
+    return [1.0, np.log1p(plain), np.log1p(fuzzy), np.log1p(quoted), np.log1p(addressed), min(density, 20.0),
+            np.log1p(max(len(hints) - 1, 0))]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: list[str]
+    hints: list[str]
     weights: list[float]
 
 
-def _feature_rows(terms: list[str]):
+def _feature_rows(terms: list[str], hints: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = Hits(FuzzyLexicon(terms))
+        hits = Hits(terms, hints)
         for batch in batches:
             found = [features(t.as_py(), hits) for t in batch.column("text")]
             yield pa.record_batch({"toxic": batch.column("toxic"),
@@ -140,26 +160,42 @@ def _feature_rows(terms: list[str]):
     return rows
 
 
-def _learned_terms(sample: DataFrame) -> list[str]:
-    """Words that stand almost only in toxic documents, in ever new surroundings.
+def _learned_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """Words and word beginnings that stand almost only in toxic documents, and hints.
 
-    Asking for several contexts keeps out rare words of one text and its copies.
+    A term needs so many toxic documents, in as many surroundings, that chance
+    would hardly give one such term among all that were looked at.  So a small
+    sample asks for few documents, and the forms of one word add up.  Asking
+    for several surroundings keeps out rare words of one text and its copies.  Words with
+    half of that evidence are hints, which count where several come together:
+    rarer languages have few documents to learn from.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     here = sample.select("doc_id", "toxic", words.alias("w")).select(
         "doc_id", "toxic", F.inline(F.arrays_zip(
             F.concat(F.array(F.lit("")), "w").alias("before"), F.col("w").alias("word"),
             F.slice("w", F.lit(2), F.size("w")).alias("after"))).alias("before", "word", "after"))
+    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM))) for n in STEMS]
     toxic = F.col("toxic") == 1
     context = F.xxhash64("before", "after")
+    counts = materialize(
+        here.where(F.length("word") >= 4).select("doc_id", "toxic", context.alias("context"),
+                                                 F.explode(F.array("word", *stems)).alias("term"))
+        .where("term is not null").groupBy("term").agg(
+            F.count_distinct(F.when(toxic, F.col("doc_id"))).alias("docs"),
+            F.count_distinct(F.when(toxic, F.col("context"))).alias("contexts"),
+            F.count_distinct(F.when(~toxic, F.col("doc_id"))).alias("clean")), "terms")
+    share = sample.agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
+        return [], []
+    seen = F.least("docs", "contexts")
+    evidence = seen * float(-np.log(share)) - F.col("clean") * F.log(seen + F.col("clean") + 1)
     # Bounded: a learned term needs its own support within the bounded sample.
-    rows = (here.where(F.length("word") >= 4).groupBy("word").agg(
-        F.count_distinct(F.when(toxic, F.col("doc_id"))).alias("docs"),
-        F.count_distinct(F.when(toxic, context)).alias("contexts"),
-        F.count_distinct(F.when(~toxic, F.col("doc_id"))).alias("clean"))
-        .where((F.col("docs") >= MIN_SUPPORT) & (F.col("contexts") >= MIN_SUPPORT)
-               & (F.col("docs") >= 9 * F.col("clean"))))
-    return [r["word"] for r in rows.select("word").collect()]
+    needed = float(np.log(counts.count()) + 1)
+    found = counts.where((evidence > needed / 2) & (F.col("docs") >= 9 * F.col("clean"))).select(
+        "term", (evidence > needed).alias("sure")).collect()
+    return ([r["term"] for r in found if r["sure"]],
+            [r["term"] for r in found if not r["sure"] and not r["term"].endswith(STEM)])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -175,32 +211,34 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lexicon: list[str] = []) -> ToxicityModel:
     """Learn terms and weights from at most ``sample`` labelled documents.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).  Which documents are
-    taken depends on a hash of their id alone.  Without labels, the seed terms
-    and a prior weight for each kind of hit are used.
+    taken depends on a hash of their id alone.  ``lexicon`` may add known terms
+    in lower case.  Without labels it is used alone, with a prior weight for each
+    kind of hit.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                        .where("text is not null"), "toxicity")
-    terms = sorted({*SEED_TERMS, *_learned_terms(rows)})
+    learned, hints = _learned_terms(rows)
+    terms = sorted({*lexicon, *learned})
     found = rows.select("toxic", "text").mapInArrow(
-        _feature_rows(terms), "toxic int, features array<double>").collect()
+        _feature_rows(terms, hints), "toxic int, features array<double>").collect()
     prior = np.zeros((0, FEATURES)) if not found else np.array([r["features"] for r in found])
     # A few made-up documents keep the signs sensible when labels are scarce.
-    plain, none, quote = [1, 1.1, 0, 0, 0, 4.0], [1, 0, 0, 0, 0, 0.0], [1, 0, 0, 0.7, 0, 0.0]
-    wrong = [1, 0, 1.1, 0, 0.7, 4.0]
+    plain, none, quote = [1, 1.1, 0, 0, 0, 4.0, 0], [1, 0, 0, 0, 0, 0.0, 0], [1, 0, 0, 0.7, 0, 0.0, 0]
+    wrong = [1, 0, 1.1, 0, 0.7, 4.0, 0]
     x = np.vstack([prior, *[[plain, none, quote, wrong]] * 5])
     y = np.append([r["toxic"] for r in found], [1, 0, 0, 1] * 5).astype(float)
-    return ToxicityModel(terms, _fit(x, y).tolist())
+    return ToxicityModel(terms, hints, _fit(x, y).tolist())
 
 
 def _score(model: ToxicityModel):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits, weights = Hits(FuzzyLexicon(model.terms)), np.array(model.weights)
+        hits, weights = Hits(model.terms, model.hints), np.array(model.weights)
         for batch in batches:
             x = np.array([features(t.as_py(), hits) for t in batch.column("text")]).reshape(-1, FEATURES)
             score = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
