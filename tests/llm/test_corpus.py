@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -230,6 +231,32 @@ def test_main_text_of_an_unseen_layout():
     assert page_text.main_text(None, model) == ""
 
 
+def test_pages_without_a_container_keep_their_text():
+    model = page_text.fit_page_model()
+    prose = "A plain paragraph that says something about the weather in the north."
+    assert page_text.main_text(f"<html><body><p>{prose}</p></body></html>", model) == prose
+    assert page_text.main_text(prose, model) == prose
+    many = "".join(f"<p>{prose} {i}" for i in range(9))
+    assert page_text.main_text(f"<title>x</title><h1>Title</h1>{many}", model).count("\n") == 9
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<x>", "<!", "</", "<p a='", '<p a="\'>', "<title>", "<ul><x><li>", "</b>", "<!-- ",
+                                   "<div a=b>c", "<svg>", "< ", "'\"<q>"])
+def test_a_megabyte_of_broken_markup_is_read_in_seconds(piece):
+    # Corrupted on purpose.
+    started = time.process_time()
+    page = page_text.parse("<p>first</p>" + piece * (1_000_000 // len(piece)))
+    assert page.blocks[0][1] == "first" and time.process_time() - started < 30
+
+
+def test_quoted_ends_and_unclosed_tags_are_read():
+    def blocks(source):
+        return [text for _, text in page_text.parse(source).blocks]
+    assert blocks('<p title="a > b">one</p><p title=\'"\'>two') == ["one", "two"]
+    assert blocks('<p title="open>one</p><p>two</p>') == ["one", "two"]
+    assert blocks("1 < 2<!-- > --> and<script>x</script> 3<p>rest <a") == ["1 < 2 and 3", "rest <a"]
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centre = rng.standard_normal((6, 16))

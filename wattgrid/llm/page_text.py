@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from wattgrid.llm.boosted_trees import BoostedTrees, fit_trees
 from wattgrid.llm.sample_pages import sample_pages
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)|<[!?/]")
+# What stands between a tag's name and its end; a quoted > is no end.
+TAG_REST = re.compile(r"(?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+>")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
 SPACE = re.compile(r"\s+")
@@ -39,6 +41,9 @@ CLOSES |= {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "
            "td": ("td", "th"), "th": ("td", "th")}
 SCOPE = frozenset("article aside blockquote body div footer form header main nav ol section table td th ul".split())
 
+# Elements nested deeper than this become siblings, so that unclosed tags cannot pile up.
+MAX_DEPTH = 256
+
 TAGS = "nav header footer aside form article main section div p ul ol li table figure blockquote pre h1 h2 h3".split()
 TOKENS = [
     ("nav", "menu", "navbar", "breadcrumb", "breadcrumbs", "tabs", "toolbar", "pagination", "pager"),
@@ -91,6 +96,17 @@ def parse(source: str) -> Page:
     blocks: list[tuple[int, str]] = []
     stack, here, pieces = [0], 0, []
     link_depth = 0
+    quotes = True                   # until a quote is found to have no end
+    endless: set[str] = set()       # unseen elements that nothing closes any more
+
+    def tag_end(start: int) -> int:
+        """Place after the tag whose name ends at ``start``, or 0 without one."""
+        nonlocal quotes
+        rest = TAG_REST.match(source, start) if quotes else None
+        if rest:
+            return rest.end()
+        quotes = False
+        return source.find(">", start) + 1
 
     def flush() -> None:
         nonlocal pieces
@@ -102,24 +118,35 @@ def parse(source: str) -> Page:
             pieces = []
 
     while here < len(source):
-        match = TOKEN.search(source, here)
+        match = TAG.search(source, here)
         start = match.start() if match else len(source)
+        if match and source.startswith("<!--", start):
+            end = source.find("-->", start + 4) + 3
+            end = end if end > 2 else len(source)
+        elif match:
+            end = tag_end(match.end())
+            start = start if end else len(source)   # no tag ends any more: the rest is text
         if start > here:
             pieces.append(source[here:start])
             if link_depth:
                 elements[stack[-1]].links += start - here
-        if not match:
+        if start == len(source):
             break
-        here = match.end()
+        here = end
         name = (match.group(2) or "").lower()
         if not name:
             continue
         closing = bool(match.group(1))
+        attributes = source[match.end():end - 1]
         if name in UNSEEN and not closing:
-            if not match.group(3).endswith("/"):
-                end = re.compile(rf"</{name}\s*>", re.I).search(source, here)
-                # An unclosed one hides the rest, except that a page may lack </head>.
-                here = end.end() if end else (here if name in ("head", "title") else len(source))
+            if not attributes.endswith("/"):
+                found = None if name in endless else re.compile(rf"</{name}\s*>", re.I).search(source, here)
+                if found:
+                    here = found.end()
+                else:
+                    endless.add(name)
+                    # An unclosed one hides the rest, except that a page may lack </head>.
+                    here = here if name in ("head", "title") else len(source)
             continue
         if name in INLINE:
             if name == "a":
@@ -137,16 +164,18 @@ def parse(source: str) -> Page:
                     link_depth = 0
                     break
             continue
-        for at in range(len(stack) - 1, 0, -1):
+        closes = CLOSES.get(name, ())
+        for at in range(len(stack) - 1 if closes else 0, 0, -1):
             tag = elements[stack[at]].tag
-            if tag in CLOSES.get(name, ()):
+            if tag in closes:
                 del stack[at:]
                 break
             if tag in SCOPE:
                 break
-        elements.append(Element(name, stack[-1], len(stack), _groups(match.group(3))))
+        elements.append(Element(name, stack[-1], len(stack), _groups(attributes)))
         elements[stack[-1]].children.append(len(elements) - 1)
-        stack.append(len(elements) - 1)
+        if len(stack) < MAX_DEPTH:
+            stack.append(len(elements) - 1)
     flush()
     for element in reversed(elements):
         element.all_text += element.text
@@ -210,7 +239,7 @@ def choose(page: Page, log_odds: np.ndarray) -> list[bool]:
     return kept
 
 
-def fit_page_model(n_pages: int = 400, seed: int = 5) -> BoostedTrees:
+def fit_page_model(n_pages: int = 600, seed: int = 5) -> BoostedTrees:
     """Boosted trees fitted on made-up pages of many layouts, whose main text is known."""
     rows, labels = [], []
     for source, main in sample_pages(n_pages, seed):
@@ -228,7 +257,7 @@ def fit_page_model(n_pages: int = 400, seed: int = 5) -> BoostedTrees:
             if at and e.all_text:
                 rows.append(x[at])
                 labels.append(inside[at])
-    return fit_trees(np.array(rows), np.array(labels, dtype=float))
+    return fit_trees(np.array(rows), np.array(labels, dtype=float), n_trees=80)
 
 
 def main_text(source: str | None, model: BoostedTrees) -> str:
@@ -239,21 +268,29 @@ def main_text(source: str | None, model: BoostedTrees) -> str:
     return "\n".join(text for element, text in page.blocks if kept[element])
 
 
+def _texts(pages: list[Page], model: BoostedTrees) -> list[str]:
+    log_odds = model.log_odds(np.concatenate([features(p) for p in pages]))
+    texts, start = [], 0
+    for page in pages:
+        kept = choose(page, log_odds[start:start + len(page.elements)])
+        texts.append("\n".join(text for element, text in page.blocks if kept[element]))
+        start += len(page.elements)
+    return texts
+
+
 def _extract(model: BoostedTrees):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                pages = [parse(h.as_py() or "") for h in part.column("html")]
-                log_odds = model.log_odds(np.concatenate([features(p) for p in pages]))
-                texts, start = [], 0
-                for page in pages:
-                    end = start + len(page.elements)
-                    kept = choose(page, log_odds[start:end])
-                    texts.append("\n".join(text for element, text in page.blocks if kept[element]))
-                    start = end
-                yield pa.record_batch({"page_id": part.column("page_id"), "url": part.column("url"),
-                                       "text": pa.array(texts, pa.string())})
+            texts, pages = [], []
+            for source in batch.column("html"):
+                pages.append(parse(source.as_py() or ""))
+                # Scored together for speed, but never too many elements at once.
+                if len(pages) == 200 or sum(len(p.elements) for p in pages) > 50_000:
+                    texts += _texts(pages, model)
+                    pages = []
+            texts += _texts(pages, model) if pages else []
+            yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
+                                   "text": pa.array(texts, pa.string())})
     return rows
 
 

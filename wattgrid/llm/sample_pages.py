@@ -59,7 +59,8 @@ def _around(rng: random.Random, kind: str) -> str:
 
 
 def _main(rng: random.Random) -> tuple[str, set[str]]:
-    start, end = _open(rng, "main")
+    # Plain pages have their article right in the body.
+    start, end = _open(rng, "main") if rng.random() < 0.85 else ("", "")
     parts, texts = [], set()
 
     def add(pattern: str, least: int, most: int) -> None:
@@ -94,6 +95,9 @@ def sample_pages(number: int, seed: int) -> Iterator[tuple[str, set[str]]]:
     rng = random.Random(seed)
     for _ in range(number):
         body, texts = _main(rng)
+        if rng.random() < 0.05:
+            yield f"<body>{body}", texts
+            continue
         before = [_around(rng, k) for k in ("header", "nav", "notice", "ad", "form") if rng.random() < 0.5]
         after = [_around(rng, k) for k in ("comments", "side", "ad", "form", "notice") if rng.random() < 0.4]
         page = "".join([*before, body, *after, _around(rng, "footer") if rng.random() < 0.9 else ""])
