@@ -127,10 +127,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qualit
     # Bounded by ``max_trusted`` ids.
     target = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(rules.max_trusted)
+    # Tells documents apart by one of 63 bits, which takes less room in a shuffle than their ids.
+    mark = F.expr("shiftleft(1L, CAST(pmod(xxhash64(doc_id), 63) AS INT))")
     counts = materialize(
         _with_n_grams(docs.join(F.broadcast(target), "doc_id", "left_semi").select("doc_id", _terms().alias("terms")))
         .where("n_gram is not null").groupBy("n_gram").agg(
-            F.count("*").alias("target"), (F.min("doc_id") != F.max("doc_id")).alias("shared")), "target-counts")
+            F.count("*").alias("target"), (F.bit_count(F.bit_or(mark)) > 1).alias("shared")), "target-counts")
     in_target = counts.agg(F.coalesce(F.sum(F.when(F.expr(IS_WORD), F.col("target"))), F.lit(0)).alias("words"),
                            F.coalesce(F.sum(F.when(~F.expr(IS_WORD), F.col("target"))), F.lit(0)).alias("pairs")).first()
     known = counts.where(F.col("shared") & (F.col("target") >= rules.min_rate * in_target["words"]))
