@@ -160,6 +160,12 @@ def publish_messages(raw: DataFrame, topic: str = READINGS_TOPIC, max_messages:
     return encode_readings(number_for_publishing(clean_rows(raw)), topic, max_messages)
 
 
+def delivered(encoded: DataFrame) -> DataFrame:
+    """Encoded messages as a broker delivers them: ``seq`` is the message id."""
+    return encoded.select(F.col("seq").alias("message_id"), "topic", "key", F.col("value").cast("binary").alias("payload"),
+                          F.current_timestamp().alias("received_at"))
+
+
 def messages_round_trip(raw: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
     """Publish every cleaned reading and decode it back with the message
     validator; a lossless format gives every row with no reject reason."""

@@ -65,9 +65,7 @@ def publish_load(spark: SparkSession, root: str, publication: int = 0) -> None:
     clean = store.scan_csv(spark, f"{root}/clean.csv", CLEAN_READINGS,
                            {"timestampFormat": CLEAN_CSV_TIME_FORMAT})
     encoded = messages.encode_readings(messages.number_for_publishing(clean))
-    write_folder_once(encoded.select(
-        F.col("seq").alias("message_id"), "topic", "key", F.col("value").cast("binary").alias("payload"),
-        F.current_timestamp().alias("received_at")), f"{root}/messages", f"publication-{publication}")
+    write_folder_once(messages.delivered(encoded), f"{root}/messages", f"publication-{publication}")
 
 
 def subscribe(spark: SparkSession, root: str, trigger: dict | None = None):
