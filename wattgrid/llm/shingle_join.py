@@ -72,6 +72,17 @@ def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(total)
 
 
+def parity_marks(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles that fall on each of at least 4 bits a shingle.
+
+    Where the marks of two sets differ, at least one shingle is in only one of
+    them.  Halves of longer marks, combined by xor, are the marks of half the length.
+    """
+    bits = 64 << (len(shingles) * 4 // 64).bit_length()
+    at = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
@@ -167,13 +178,14 @@ def _sets_of_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                                  for k, x in zip(keep, sets)], pa.binary()),
                 "shingles": pa.array([x.view(np.int64) if k else None for k, x in zip(keep, sets)],
                                      pa.list_(pa.int64())),
+                "marks": pa.array([parity_marks(x) if k else None for k, x in zip(keep, sets)], pa.list_(pa.int64())),
             })
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, key, shingles)`` of every row of ``docs``.
+    """``(doc_id, n_shingles, key, shingles, marks)`` of every row of ``docs``.
 
-    ``key`` and ``shingles`` are null for texts that cannot link with any
+    ``key``, ``shingles`` and ``marks`` are null for texts that cannot link with any
     other because too few of their shingles occur elsewhere.
     """
     spark = docs.sparkSession
@@ -190,7 +202,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         texts.join(shared, F.col("doc_id") == F.col("id"), "left")
         .select("doc_id", "text", "shared")
         .mapInArrow(_sets_of_candidates,
-                    "doc_id bigint, n_shingles bigint, key binary, shingles array<bigint>"), "shingles")
+                    "doc_id bigint, n_shingles bigint, key binary, shingles array<bigint>, marks array<bigint>"),
+        "shingles")
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -232,6 +245,34 @@ def _long_enough(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
+def _differences(marks: Column, others: Column) -> Column:
+    """At least how many shingles are in only one of two sets, by their marks."""
+    length = F.least(F.size(marks), F.size(others))
+
+    def folded(longs: Column) -> Column:
+        halves = F.zip_with(F.slice(longs, F.lit(1), length), F.slice(longs, length + 1, length),
+                            lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(longs) == length, longs).otherwise(halves)
+
+    return F.aggregate(F.zip_with(folded(marks), folded(others), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, n: total + n)
+
+
+def _close_enough(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` whose marks do not rule out a link.
+
+    Linked sets of sizes n and m differ in at most ``0.25 / 1.75 (n + m)``
+    shingles.  Texts that share a long passage without linking end here, before
+    their sets are moved.
+    """
+    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a"))
+    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b"))
+    most = (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))
+    return (pairs.join(left, "a").join(right, "b")
+            .where((100 + PERCENT) * _differences(F.col("marks_a"), F.col("marks_b")) <= most)
+            .select("a", "b"))
+
+
 def _links(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` whose exact similarity reaches the threshold.
 
@@ -267,7 +308,7 @@ def _open_pairs(rows: DataFrame) -> int:
 def linked_sets(sets: DataFrame) -> DataFrame:
     """``(id, component)`` of all sets that link with another one.
 
-    ``sets`` holds distinct sets as ``(id, n, shingles)``.
+    ``sets`` holds distinct sets as ``(id, n, shingles, marks)``.
     """
     segment = F.shiftrightunsigned("shingle", 61)
     segments = materialize(
@@ -298,7 +339,7 @@ def linked_sets(sets: DataFrame) -> DataFrame:
              .where(_long_enough(F.col("n"), F.col("m")))
              .where(_may_be_first(F.col("n"), F.col("at"), F.col("m"), F.col("at_b")))
              .select(F.col("id").alias("a"), "b").distinct())
-    found = _links(pairs, segments)
+    found = _links(_close_enough(pairs, sets), segments)
     return connected_components(found if links is None else links.unionByName(found))
 
 
@@ -313,9 +354,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = shingle_sets(docs)
     keyed = rows.where("key is not null")
     first = keyed.groupBy("key").agg(F.min("doc_id").alias("id"))
-    firsts = (keyed.groupBy("doc_id").agg(F.first(F.struct("key", "n_shingles", "shingles")).alias("s"))
+    firsts = (keyed.groupBy("doc_id").agg(F.first(F.struct("key", "n_shingles", "shingles", "marks")).alias("s"))
               .join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-              .select(F.col("doc_id").alias("id"), F.col("s.n_shingles").alias("n"), "s.shingles"))
+              .select(F.col("doc_id").alias("id"), F.col("s.n_shingles").alias("n"), "s.shingles", "s.marks"))
     linked = linked_sets(firsts)
     groups = first.join(linked, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return (rows.select("doc_id", "n_shingles", "key").join(groups, "key", "left")
