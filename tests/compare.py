@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["facility_catalog", "metric_responses", "raw_readings", "reading_messages", "received_log"]
+TABLES = ["facility_catalog", "metric_responses", "raw_readings", "reading_messages", "received_log", "unit_registry"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

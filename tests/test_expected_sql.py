@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from wattgrid.operators import analytics, ingest, messages, readings, status, warehouse
+from wattgrid.operators import analytics, generation, ingest, messages, readings, status, warehouse
 from wattgrid.plans import batch, network_load
 from wattgrid.sources import api
 
@@ -54,6 +54,11 @@ CASES = {
     "extract_series": (batch.extract_series, ingest.EXTRACT_SERIES_SQL),
     "fetch_outcome_summary": (batch.fetch_outcome_summary, ingest.FETCH_OUTCOME_SUMMARY_SQL),
     "plan_requests": (batch.plan_requests, api.PLAN_REQUESTS_SQL),
+    "plan_reload_requests": (batch.plan_reload_requests, api.PLAN_RELOAD_REQUESTS_SQL),
+    "daily_technology_report": (batch.daily_technology_report, generation.DAILY_TECHNOLOGY_REPORT_SQL),
+    "marginal_emission_rate": (batch.marginal_emission_rate, generation.MARGINAL_EMISSION_RATE_SQL),
+    "emissions_around_facilities": (batch.emissions_around_facilities,
+                                    generation.EMISSIONS_AROUND_FACILITIES_SQL),
     "explode_points": (batch.explode_points, ingest.EXPLODE_POINTS_SQL),
     "complete_unit_readings": (batch.complete_unit_readings, ingest.COMPLETE_UNIT_READINGS_SQL),
     "facility_generation_mix": (batch.facility_generation_mix, warehouse.FACILITY_GENERATION_MIX_SQL),

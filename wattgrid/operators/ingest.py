@@ -20,6 +20,8 @@ METRICS = ["power", "emissions"]
 DENIED_STATUSES = [400, 401, 403, 404, 416, 422, 500]
 OK_STATUS = 200
 STEP_MICROS = 5 * 60 * 1_000_000
+# What tells one unit's series of one response apart, with the window asked for.
+SERIES_COLUMNS = ["request_id", "unit_code", "facility_code", "metric", "window_start", "window_end"]
 
 
 def parsed_body(body: str | Column = "body") -> Column:
@@ -124,16 +126,15 @@ def complete_unit_readings(responses: DataFrame) -> DataFrame:
     return power.join(emissions, keys, "full").select(*keys, "power_mw", "emissions_t")
 
 
-def response_window_coverage(responses: DataFrame) -> DataFrame:
-    """How well each landed series covers the window that its request asked for.
+def series_values(responses: DataFrame) -> DataFrame:
+    """Every distinct instant ``at`` of each unit's series, and whether any
+    point there has a value.
 
-    Time text without an offset is local to the network.  ``expected`` counts
-    the window's 5-minute steps, ``missing`` those without a value, and
-    ``outside`` the points' instants beyond the window.
+    Time text without an offset is local to the network.  A series without
+    points, and points whose time is no ISO-8601 text, give a NULL instant.
     """
     offset = F.when(F.col("network_id") == "EGN", "+10:00").when(F.col("network_id") == "WGN", "+08:00").otherwise("Z")
-    series = ["request_id", "unit_code", "facility_code", "metric", "window_start", "window_end"]
-    points = (
+    return (
         responses.filter(F.col("status_code") == OK_STATUS)
         .select("request_id", "facility_code", "metric", offset.alias("offset"),
                 parse_event_time("date_start", offset).alias("window_start"),
@@ -141,14 +142,23 @@ def response_window_coverage(responses: DataFrame) -> DataFrame:
         .select("*", F.explode("block.results").alias("result"))
         .select("*", F.col("result.columns.unit_code").alias("unit_code"), F.explode_outer("result.data").alias("point"))
         .withColumn("at", parse_event_time(F.get("point", F.lit(0)), F.col("offset")))
-        .groupBy(*series, "at").agg(F.max(F.get("point", F.lit(1)).try_cast("double").isNotNull()).alias("has_value")))
+        .groupBy(*SERIES_COLUMNS, "at")
+        .agg(F.max(F.get("point", F.lit(1)).try_cast("double").isNotNull()).alias("has_value")))
+
+
+def response_window_coverage(responses: DataFrame) -> DataFrame:
+    """How well each landed series covers the window that its request asked for.
+
+    ``expected`` counts the window's 5-minute steps, ``missing`` those without
+    a value, and ``outside`` the points' instants beyond the window.
+    """
     start, end, at = (F.unix_micros(c) for c in ("window_start", "window_end", "at"))
     inside = (at >= start) & (at < end)
     on_step = F.pmod(at - start, F.lit(STEP_MICROS)) == 0
     expected = F.when(end > start, F.ceil((end - start) / STEP_MICROS)).when(end <= start, F.lit(0))
-    return points.groupBy(*series).agg(
+    return series_values(responses).groupBy(*SERIES_COLUMNS).agg(
         F.count_if(inside & on_step & F.col("has_value")).alias("found"), F.count_if(~inside).alias("beyond"),
-    ).select(*series, expected.alias("expected"), (expected - F.col("found")).alias("missing"),
+    ).select(*SERIES_COLUMNS, expected.alias("expected"), (expected - F.col("found")).alias("missing"),
              F.when(expected.isNotNull(), F.col("beyond")).alias("outside"))
 
 

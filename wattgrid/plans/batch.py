@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.operators import analytics, ingest, messages, readings, status, warehouse
+from wattgrid.operators import analytics, forecast, generation, ingest, messages, readings, status, warehouse
 from wattgrid.functions.time import parse_event_time
 from wattgrid.plans.warehouse_build import (FACT_TABLE, LATEST_VIEW, LOG_TABLE, store_measurements,
                                             update_measurements, upsert_facility_dimension)
@@ -24,7 +24,7 @@ from wattgrid.session import new_run_dir
 from wattgrid.sources import api, sorted_files, store
 from wattgrid.sources.messages import write_messages
 from wattgrid.sources.names import open_warehouse
-from wattgrid.sources.tables import read_facility_catalog, read_received_log
+from wattgrid.sources.tables import read_facility_catalog, read_received_log, read_unit_registry
 from wattgrid.sources.tables import read_raw_readings as _read_raw_readings
 from wattgrid.sources.tables import read_metric_responses as _read_metric_responses
 from wattgrid.sources.tables import read_reading_messages as _read_reading_messages
@@ -58,6 +58,11 @@ def plan_requests(spark: SparkSession, data_dir: str, network: str = api.DEFAULT
     return api.plan_requests(read_facility_catalog(spark, data_dir), network)
 
 
+def plan_reload_requests(spark: SparkSession, data_dir: str, network: str = api.DEFAULT_NETWORK) -> DataFrame:
+    return api.plan_reload_requests(read_facility_catalog(spark, data_dir), read_metric_responses(spark, data_dir),
+                                    network)
+
+
 def fetch_responses(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every planned request answered from the landed responses, and stored once."""
     catalog = read_facility_catalog(spark, data_dir)
@@ -244,6 +249,25 @@ def renamed_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.renamed_facilities(_clean(spark, data_dir))
 
 
+def daily_technology_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generation.daily_technology_report(_clean(spark, data_dir), read_facility_catalog(spark, data_dir),
+                                              read_unit_registry(spark, data_dir))
+
+
+def marginal_emission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generation.marginal_emission_rate(_clean(spark, data_dir), read_facility_catalog(spark, data_dir))
+
+
+def emissions_around_facilities(spark: SparkSession, data_dir: str, radius_km: float = 150.0) -> DataFrame:
+    return generation.emissions_around_facilities(_clean(spark, data_dir), radius_km)
+
+
+def forecast_unit_output(spark: SparkSession, data_dir: str,
+                         cutoff: dt.datetime = forecast.FORECAST_CUTOFF) -> DataFrame:
+    """Output of every unit for the day from ``cutoff``, from the landed responses."""
+    return forecast.forecast_unit_output(complete_unit_readings(spark, data_dir), cutoff)
+
+
 # --- warehouse --------------------------------------------------------------
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ READING_COLUMNS = [f.name for f in RAW_READINGS.fields]
 # The same with the time parsed, as cleaning leaves it.
 CLEAN_READINGS = _struct(*[(f.name, TS if f.name == "timestamp" else f.dataType) for f in RAW_READINGS.fields])
 
+# The grid operator's register of generating units.
+UNIT_REGISTRY = _struct(("unit_code", S), ("facility_code", S), ("technology", S), ("capacity_mw", D), ("valid_from", TS))
+
 # Messages as delivered on the broker.
 READING_MESSAGES = _struct(
     ("message_id", L), ("topic", S), ("key", S), ("payload", T.BinaryType()),
@@ -86,4 +89,5 @@ TABLE_SCHEMAS = {
     "raw_readings": RAW_READINGS,
     "reading_messages": READING_MESSAGES,
     "received_log": RECEIVED_LOG,
+    "unit_registry": UNIT_REGISTRY,
 }

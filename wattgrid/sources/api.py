@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.functions.text import trim_text
-from wattgrid.operators.ingest import latest_responses
+from wattgrid.functions.time import local_date
+from wattgrid.operators.ingest import STEP_MICROS, latest_responses, series_values
 from wattgrid.schemas import CATALOG_DOCUMENT
 from wattgrid.session import ship_with_tasks
 from wattgrid.sources.store import latest_version, read_stored_table, replace_table
@@ -31,6 +32,9 @@ DEFAULT_INTERVAL = "5m"
 DEFAULT_START = "2026-08-03T00:00:00"
 DEFAULT_END = "2026-08-10T00:00:00"
 DEFAULT_METRICS = ("power", "emissions")
+# Minutes that each network's local time is ahead of UTC; others keep UTC.
+NETWORK_OFFSET_MINUTES = {"EGN": 600, "WGN": 480}
+STEPS_A_DAY = 288
 
 REQUEST_COLUMNS = ["facility_code", "metric", "network", "interval", "date_start", "date_end"]
 FETCHED_SCHEMA = T.StructType(
@@ -55,6 +59,36 @@ def plan_requests(catalog: DataFrame, network: str = DEFAULT_NETWORK, interval:
         F.lit(date_start).alias("date_start"), F.lit(date_end).alias("date_end"))
 
 
+def plan_reload_requests(catalog: DataFrame, responses: DataFrame, network: str = DEFAULT_NETWORK,
+                         interval: str = DEFAULT_INTERVAL, date_start: str = DEFAULT_START, date_end: str = DEFAULT_END,
+                         metrics: tuple[str, ...] | list[str] = DEFAULT_METRICS) -> DataFrame:
+    """The requests that would complete a load: one per planned request and
+    local day with values missing.
+
+    ``missing`` counts the 5-minute steps without a value over the units that
+    the latest response names; a failed or absent one lacks the whole day.
+    Asking day by day also keeps clear of ranges refused as too long.
+    """
+    planned = plan_requests(catalog, network, interval, date_start, date_end, metrics)
+    keys = ["facility_code", "metric"]
+    day = local_date("at", NETWORK_OFFSET_MINUTES.get(network, 0))
+    # Offsets are whole hours, so local steps start on the same minutes as UTC ones.
+    on_step = F.pmod(F.unix_micros("at"), F.lit(STEP_MICROS)) == 0
+    answers = latest_responses(responses.join(planned.select(*keys), keys, "left_semi"))
+    found = (series_values(answers).groupBy(*keys, "unit_code", day.alias("day"))
+             .agg(F.count_if(on_step & F.col("has_value")).alias("found"))
+             .groupBy(*keys, "unit_code")
+             .agg(F.map_from_entries(F.collect_list(F.when(F.col("day").isNotNull(), F.struct("day", "found")))).alias("found")))
+    last = F.to_date(F.lit(date_end).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = F.explode(F.sequence(F.lit(date_start).cast("timestamp_ntz").cast("date"), last)).alias("day")
+    lacking = F.lit(STEPS_A_DAY) - F.coalesce(F.try_element_at("found", F.col("day")), F.lit(0))
+    requested = ["facility_code", "metric", "network", "interval"]
+    return planned.join(found, keys, "left").select(*requested, "found", days).groupBy(*requested, "day").agg(
+        F.sum(lacking).alias("missing")).where("missing > 0").select(
+        *requested, F.concat(F.col("day").cast("string"), F.lit("T00:00:00")).alias("date_start"),
+        F.concat(F.date_add("day", 1).cast("string"), F.lit("T00:00:00")).alias("date_end"), "missing")
+
+
 def fetch_responses(requests: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
     """Issue every request through ``fetch`` on the executors.
 
@@ -172,3 +206,31 @@ SELECT facility_code, metric, 'EGN' AS network, '5m' AS interval,
        '2026-08-03T00:00:00' AS date_start, '2026-08-10T00:00:00' AS date_end
 FROM codes CROSS JOIN (VALUES ('power'), ('emissions')) AS m(metric)
 """
+
+PLAN_RELOAD_REQUESTS_SQL = """
+WITH asked AS (
+    SELECT DISTINCT trim(code, ' ') AS facility_code, unnest(['power', 'emissions']) AS metric
+    FROM facility_catalog WHERE network_id = 'EGN' AND status_id = 'operating'),
+latest AS (SELECT arg_max(request_id, fetched_at) AS request_id FROM metric_responses GROUP BY facility_code, metric),
+answer AS (
+    SELECT facility_code, metric, unnest(json_extract(body, '$.data[*].results[*]')) AS result
+    FROM metric_responses JOIN latest USING (request_id) WHERE status_code = 200 AND json_valid(body)),
+unit AS (SELECT DISTINCT facility_code, metric, json_extract_string(result, '$.columns.unit_code') AS unit FROM answer),
+point AS (
+    SELECT facility_code, metric, json_extract_string(result, '$.columns.unit_code') AS unit,
+           unnest(json_extract(result, '$.data[*]')) AS point FROM answer),
+found AS (
+    SELECT DISTINCT facility_code, metric, unit, CAST(json_extract_string(point, '$[0]') AS TIMESTAMPTZ) AS ts
+    FROM point WHERE TRY_CAST(json_extract_string(point, '$[1]') AS DOUBLE) IS NOT NULL),
+per_day AS (
+    SELECT facility_code, metric, CAST(ts AT TIME ZONE 'UTC' + INTERVAL 10 HOUR AS DATE) AS day, count(*) AS n
+    FROM found GROUP BY ALL),
+day AS (SELECT CAST(unnest(range(DATE '2026-08-03', DATE '2026-08-10', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT facility_code, metric, 'EGN' AS network, '5m' AS interval, day || 'T00:00:00' AS date_start,
+       CAST(day + 1 AS DATE) || 'T00:00:00' AS date_end,
+       CAST(288 * greatest(coalesce(units, 0), 1) - coalesce(n, 0) AS BIGINT) AS missing
+FROM asked CROSS JOIN day
+LEFT JOIN (SELECT facility_code, metric, count(*) AS units FROM unit GROUP BY ALL) USING (facility_code, metric)
+LEFT JOIN per_day USING (facility_code, metric, day)
+WHERE missing > 0
+"""

@@ -44,6 +44,10 @@ def read_received_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "received_log")
 
 
+def read_unit_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "unit_registry")
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer partitions than
     the cluster can run at once.
