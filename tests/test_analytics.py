@@ -45,3 +45,25 @@ def test_worked_results(clean, job, expected):
     for row, wanted in zip(found, expected):
         assert row == pytest.approx(wanted) if all(isinstance(v, (int, float)) for v in row) else all(
             a == (b if isinstance(b, str) else pytest.approx(b)) for a, b in zip(row, wanted, strict=True))
+
+
+@pytest.fixture(scope="module")
+def gappy(spark):
+    # One unit, read twice at 1:05 (12 and 36 MW, under another name), silent at 1:10 and 1:15.
+    rows = [("Old", 0.0, 0), ("Old", 12.0, 5), ("New", 36.0, 5), ("New", 0.0, 20), ("New", 0.0, 25)]
+    return spark.createDataFrame([(n, "G", "G1", p, 0.0, _at(4, 1, m), -33.0, 150.0) for n, p, m in rows], CLEAN_READINGS)
+
+
+@pytest.mark.parametrize("job,expected", [
+    (analytics.missing_intervals, [("G1", 110, 115, 2)]),
+    (analytics.unit_ramp_rates, [("G1", 2, 24.0, 0.0, 12.0)]),
+    (analytics.conflicting_readings, [("G1", 105, 2, 2, 12.0, 36.0)]),
+    (lambda clean: analytics.zero_output_runs(clean, 2), [("G1", 120, 125, 2)]),
+    (analytics.rolling_hour_power,
+     [("G1", 100, 0.0, 0.0, 1), ("G1", 105, 24.0, 12.0, 2), ("G1", 120, 0.0, 8.0, 3), ("G1", 125, 0.0, 6.0, 4)]),
+    (analytics.fill_missing_intervals,
+     [("G1", 100, 0.0, False), ("G1", 105, 24.0, False), ("G1", 110, 24.0, True), ("G1", 115, 24.0, True),
+      ("G1", 120, 0.0, False), ("G1", 125, 0.0, False)]),
+    (analytics.renamed_facilities, [("G", ["New", "Old"], 2, 5)])])
+def test_worked_results_of_a_unit_with_gaps(gappy, job, expected):
+    assert _rows(job(gappy)) == expected
