@@ -90,3 +90,11 @@ def test_date_alone_is_midnight_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row[0] == dt.datetime(2026, 8, 3, tzinfo=dt.timezone.utc).timestamp()
+
+
+def test_long_csv_is_cut_into_files(spark, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_CSV_FILE", 10)
+    path = f"{new_run_dir(spark, 'csv')}/rows.csv"
+    store.write_csv_if_absent(spark.range(25, numPartitions=1), path)
+    read = store.scan_csv(spark, path, "id long")
+    assert len(read.inputFiles()) == 3 and sorted(r.id for r in read.collect()) == list(range(25))

@@ -105,6 +105,9 @@ def init_log(spark: SparkSession, location: str, reset: bool = False) -> str:
 # Stands for a quoted empty field while a CSV is read, to tell it from a null.
 EMPTY_TEXT = "\u0001empty\u0001"
 
+# A file whose fields may hold line feeds is read by one task, so none gets longer.
+ROWS_PER_CSV_FILE = 1_000_000
+
 # CSV options that keep text exactly: quotes inside fields are doubled, and
 # padding spaces are neither trimmed on write nor on read.
 CSV_WRITE_OPTIONS = {
@@ -138,7 +141,7 @@ def write_csv_if_absent(df: DataFrame, path: str, options: dict[str, str] | None
         F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if t in ("double", "float") else F.col(c)
         for c, t in df.dtypes
     ])
-    out.write.mode("ignore").options(**CSV_WRITE_OPTIONS).options(**(options or {})).csv(path)
+    out.write.mode("ignore").option("maxRecordsPerFile", ROWS_PER_CSV_FILE).options(**CSV_WRITE_OPTIONS).options(**(options or {})).csv(path)
     return not existed
 
 
