@@ -67,3 +67,15 @@ def gappy(spark):
     (analytics.renamed_facilities, [("G", ["New", "Old"], 2, 5)])])
 def test_worked_results_of_a_unit_with_gaps(gappy, job, expected):
     assert _rows(job(gappy)) == expected
+
+
+def test_pairs_with_one_reading_are_dropped_before_comparing(spark):
+    rows = [("A", "AA", " A1", 1.0), ("A", "AA", "A1", 2.0), ("A", "AA", "A2", 1.0), ("A", "AA", "A3", 1.0),
+            ("A", "AA", "A3 ", 1.0)]
+    clean = spark.createDataFrame(rows, "facility_name string, facility_code string, unit_code string, power_mw double"
+                                  ).selectExpr("*", "0D AS emissions_t", "timestamp'2026-08-03' AS timestamp",
+                                               "-33D AS lat", "150D AS lon")
+    found = analytics.conflicting_readings(clean)
+    assert [tuple(r)[2:] for r in found.select("unit_code", "timestamp", "rows", "versions", "min_power_mw", "max_power_mw"
+                                               ).collect()] == [(2, 2, 1.0, 2.0)]
+    assert "Window" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -145,7 +145,13 @@ def unit_ramp_rates(clean: DataFrame) -> DataFrame:
 
 
 def conflicting_readings(clean: DataFrame) -> DataFrame:
-    r = trim_codes(clean)
+    """Unit and time pairs with more than one different reading.
+
+    Most pairs have one row, which cannot differ, so only the others are kept
+    for comparing whole readings.
+    """
+    pair = Window.partitionBy("unit_code", "timestamp")
+    r = trim_codes(clean).withColumn("_n", F.count(F.lit(1)).over(pair)).where("_n > 1")
     version = F.struct("facility_name", "facility_code", "power_mw", "emissions_t", "lat", "lon")
     agg = r.groupBy("unit_code", "timestamp").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(version).alias("versions"),
