@@ -17,6 +17,7 @@ from wattgrid.operators import messages as msg
 from wattgrid.operators import readings, status as st, warehouse
 from wattgrid.schemas import RECEIVED_LOG
 from wattgrid.session import new_run_dir
+from wattgrid.sources import tables
 from wattgrid.sources.messages import stream_messages
 from wattgrid.streaming import counts, dashboard, dedup, ingest, status
 from wattgrid.streaming.common import run_available
@@ -148,3 +149,9 @@ def test_publish_as_a_stream_and_read_back(spark, data_root):
     streamed = spark.read.parquet(f"{run}/stream").select("seq", "topic", "key", "value")
     assert sorted(streamed.collect()) == sorted(published.collect())
     assert read_messages(spark, f"{run}/stream", schema=streamed.schema).count() == 500
+
+
+def test_large_stores_are_decoded_in_small_parts(spark, data_root, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_A_TASK", 1000)
+    path = tables.table_path(f"{data_root}/sf0.001", "reading_messages")
+    assert tables.decoding_tasks(spark, path) > spark.sparkContext.defaultParallelism
