@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from wattgrid.operators import messages as msg
 from wattgrid.operators import readings, status as st, warehouse
+from wattgrid.plans import streams
 from wattgrid.schemas import RECEIVED_LOG
 from wattgrid.session import new_run_dir
 from wattgrid.sources import tables
@@ -155,3 +156,11 @@ def test_large_stores_are_decoded_in_small_parts(spark, data_root, monkeypatch):
     monkeypatch.setattr(tables, "BYTES_A_TASK", 1000)
     path = tables.table_path(f"{data_root}/sf0.001", "reading_messages")
     assert tables.decoding_tasks(spark, path) > spark.sparkContext.defaultParallelism
+
+
+def test_quarantine_is_whole_when_decoded_in_many_parts(spark, data_root, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_A_TASK", 2000)
+    data = f"{data_root}/sf0.001"
+    expected = msg.quarantined_messages(tables.read_reading_messages(spark, data)).select("message_id", "reject_reason")
+    found = streams.quarantined_messages(spark, data).select("message_id", "reject_reason")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
