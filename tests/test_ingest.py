@@ -153,3 +153,17 @@ def test_window_coverage_uses_the_network_time_zone(spark):
     found = {(r.request_id, r.unit_code): (r.expected, r.missing, r.outside)
              for r in ingest.response_window_coverage(responses).collect()}
     assert found == {(1, "U1"): (4, 1, 1), (1, "U2"): (4, 4, 0), (2, "U1"): (None,) * 3, (2, "U2"): (None,) * 3}
+
+
+def test_series_stay_in_one_row(spark):
+    # Made up: one unit's points in two blocks, one instant twice, and a text that is no time.
+    blocks = [[["2026-08-03T00:00:00", 1], ["2026-08-03T00:05:00", None], ["soon", 2]], [["2026-08-03T00:00:00", 3]]]
+    body = json.dumps({"data": [{"results": [{"columns": {"unit_code": "A1"}, "data": b}]} for b in blocks]})
+    responses = spark.createDataFrame(
+        [(1, "A", "power", "EGN", "2026-08-03T00:00:00", "2026-08-04T00:00:00", 200, body)],
+        "request_id bigint, facility_code string, metric string, network_id string, date_start string, "
+        "date_end string, status_code int, body string")
+    [series] = ingest.series_values(responses).collect()
+    assert len(series["valued"]) == 1 and len(series["seen"]) == 2
+    [row] = ingest.response_window_coverage(responses).collect()
+    assert (row["expected"], row["missing"], row["outside"]) == (288, 287, 0)

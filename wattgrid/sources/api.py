@@ -72,11 +72,12 @@ def plan_reload_requests(catalog: DataFrame, responses: DataFrame, network: str
     planned = plan_requests(catalog, network, interval, date_start, date_end, metrics)
     keys = ["facility_code", "metric"]
     day = local_date("at", NETWORK_OFFSET_MINUTES.get(network, 0))
-    # Offsets are whole hours, so local steps start on the same minutes as UTC ones.
-    on_step = F.pmod(F.unix_micros("at"), F.lit(STEP_MICROS)) == 0
     answers = latest_responses(responses.join(planned.select(*keys), keys, "left_semi"))
-    found = (series_values(answers).groupBy(*keys, "unit_code", day.alias("day"))
-             .agg(F.count_if(on_step & F.col("has_value")).alias("found"))
+    # Offsets are whole hours, so local steps start on the same minutes as UTC ones.
+    steps = F.filter("valued", lambda at: F.pmod(at, F.lit(STEP_MICROS)) == 0)
+    found = (series_values(answers).select(*keys, "unit_code", F.explode_outer(steps).alias("micros"))
+             .withColumn("at", F.timestamp_micros("micros")).groupBy(*keys, "unit_code", day.alias("day"))
+             .agg(F.count("at").alias("found"))
              .groupBy(*keys, "unit_code")
              .agg(F.map_from_entries(F.collect_list(F.when(F.col("day").isNotNull(), F.struct("day", "found")))).alias("found")))
     last = F.to_date(F.lit(date_end).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
