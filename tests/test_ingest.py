@@ -167,3 +167,11 @@ def test_series_stay_in_one_row(spark):
     assert len(series["valued"]) == 1 and len(series["seen"]) == 2
     [row] = ingest.response_window_coverage(responses).collect()
     assert (row["expected"], row["missing"], row["outside"]) == (288, 287, 0)
+
+
+def test_bodies_stay_where_they_were_read(spark):
+    responses = spark.createDataFrame(
+        [(1, "A", "power", "2026-08-03", "{}")],
+        "request_id bigint, facility_code string, metric string, fetched_at string, body string")
+    plan = ingest.latest_responses(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan

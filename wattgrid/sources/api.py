@@ -72,7 +72,7 @@ def plan_reload_requests(catalog: DataFrame, responses: DataFrame, network: str
     planned = plan_requests(catalog, network, interval, date_start, date_end, metrics)
     keys = ["facility_code", "metric"]
     day = local_date("at", NETWORK_OFFSET_MINUTES.get(network, 0))
-    answers = latest_responses(responses.join(planned.select(*keys), keys, "left_semi"))
+    answers = latest_responses(responses.join(F.broadcast(planned.select(*keys)), keys, "left_semi"))
     # Offsets are whole hours, so local steps start on the same minutes as UTC ones.
     steps = F.filter("valued", lambda at: F.pmod(at, F.lit(STEP_MICROS)) == 0)
     found = (series_values(answers).select(*keys, "unit_code", F.explode_outer(steps).alias("micros"))
