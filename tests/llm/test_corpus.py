@@ -223,6 +223,21 @@ def test_each_occurrence_of_a_word_is_segmented_anew():
     assert all(abs(forms[f] - n) < 150 for f, n in tossed.items())
 
 
+def test_chunks_merged_together_get_the_ids_of_chunks_merged_alone():
+    model = subword.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "The something thing, of▁it \U0001F600 é\n\n  " + "weather " * 40 + "a" * 70 + " " + "b" * 63
+    chunks = set(subword.CHUNK.findall(text))
+    together = dict(model.segment_all(chunks))
+    assert len(together) > 5
+    for chunk, (ids, merges, places) in together.items():
+        alone, tried, _ = model.segment(chunk, iter(()))
+        assert (ids, merges) == (alone.tobytes(), tried) and len(places) == merges
+    for dropout in (0, 0.1, 0.6):
+        fresh, learned = subword.Encoder(model, 5, dropout), subword.Encoder(model, 5, dropout)
+        learned.learn([text, None])
+        assert [fresh.encode(i, text) for i in range(30)] == [learned.encode(i, text) for i in range(30)]
+
+
 def test_main_text_of_an_unseen_layout():
     page = ('<body><div class="cookie-notice">We use cookies</div><div id="content"><h1>Title</h1><p>First &amp; '
             'best<p>Second\n line</div><div class="comments"><p>Nice one</p></div><footer>(c)</footer>')

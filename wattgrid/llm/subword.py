@@ -11,20 +11,24 @@ from __future__ import annotations
 
 import heapq
 import re
+import sys
 from array import array
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 TEXTS_AT_ONCE = 500
+SHORT = 64            # characters of a chunk that is merged by looking through its pairs
 MOST_KNOWN = 400_000  # remembered chunks, each with the merges skipped in it
 NEVER = 1 << 62       # merges until the next skip when there is none
+NO_RANK = 1 << 32     # of a pair that is no piece
 # Pieces never join a word to the space after it, nor span a line feed.
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 
@@ -52,66 +56,171 @@ class PieceModel:
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=model_file)
         self.ids: dict[str, int] = {}
-        self.pieces: list[str] = []
         self.bytes = [0] * 256
-        self.spelled: dict[int, bytes] = {}
+        spelled: list[bytes | None] = [None] * model.get_piece_size()
         by_score = sorted(range(model.get_piece_size()), key=lambda i: (-model.get_score(i), i))
-        self.rank = {i: at for at, i in enumerate(by_score)}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
-            self.pieces.append(piece)
             if model.is_byte(i):
                 value = int(piece[3:5], 16)
-                self.bytes[value], self.spelled[i] = i, bytes([value])
+                self.bytes[value], spelled[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i)):
                 self.ids[piece] = i
-                self.spelled[i] = piece.replace(SPACE, " ").encode()
+                spelled[i] = piece.replace(SPACE, " ").encode()
+        self.spelled = pa.array(spelled, pa.binary())
+        self.by_rank = [model.id_to_piece(i) for i in by_score]
+        self.piece_rank = {piece: at for at, piece in enumerate(self.by_rank) if piece in self.ids}
+        self._number_pairs()
 
-    def segment(self, chunk: str, skips: Iterator[int]) -> tuple[array, int, int]:
+    def _number_pairs(self) -> None:
+        """Tables to merge many chunks at once: symbols by number (0: none), and the rank of each pair's piece."""
+        symbols = ["", *dict.fromkeys(chain(self.ids, *self.ids))]
+        number = {symbol: at for at, symbol in enumerate(symbols)}
+        self.symbol_ids = np.array([self.ids.get(symbol, -1) for symbol in symbols], np.int32)
+        self.rank_symbols = np.array([number.get(piece, 0) for piece in self.by_rank], np.int32)
+        self.char_symbols = np.zeros(sys.maxunicode + 1, np.int32)
+        for symbol, at in number.items():
+            if len(symbol) == 1 and symbol in self.ids:
+                self.char_symbols[ord(symbol)] = at
+        self.char_symbols[ord(" ")], self.char_symbols[ord(SPACE)] = self.char_symbols[ord(SPACE)], 0
+        pairs = sorted((number[piece[:cut]] * len(symbols) + number[piece[cut:]], rank)
+                       for piece, rank in self.piece_rank.items() for cut in range(1, len(piece))
+                       if piece[:cut] in number and piece[cut:] in number)
+        self.pairs, self.pair_ranks = np.array([*pairs, (NEVER, NO_RANK)], np.int64).T.copy()
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left.astype(np.int64) * len(self.symbol_ids) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], NO_RANK)
+
+    def segment_all(self, chunks: Iterable[str]) -> Iterator[tuple[str, tuple[bytes, int, bytes]]]:
+        """Chunks with their ids, the number of merges and the place of each, when none is skipped.
+
+        Long chunks and those with characters to be spelled in bytes are left out.
+        """
+        by_length: dict[int, list[str]] = {}
+        for chunk in chunks:
+            by_length.setdefault(len(chunk), []).append(chunk)
+        for length, some in by_length.items():
+            if length >= SHORT:
+                continue
+            chars = np.frombuffer("".join(some).encode("utf-32-le", "surrogatepass"), np.uint32)
+            symbols = self.char_symbols[chars.reshape(-1, length).T]
+            which = np.flatnonzero(symbols.all(0))
+            symbols = symbols[:, which]
+            ranks = self._ranks(symbols[:-1], symbols[1:])
+            places = np.empty((0, len(which)), np.uint8)
+            # Each round merges one pair of every chunk that has one, so all have equally many symbols.
+            while len(which):
+                size = len(symbols)
+                place = np.arange(size)[:, None]
+                best = (ranks * SHORT + place[:-1]).min(0, initial=NO_RANK * SHORT)
+                ended = best >= NO_RANK * SHORT
+                ids = self.symbol_ids[symbols[:, ended]].T.tobytes()
+                order = places[:, ended].T.tobytes()
+                merges = length - size
+                for i, at in enumerate(which[ended].tolist()):
+                    yield some[at], (ids[4 * size * i:4 * size * (i + 1)], merges, order[merges * i:merges * (i + 1)])
+                going = ~ended
+                which, best, symbols, ranks = which[going], best[going], symbols[:, going], ranks[:, going]
+                if not len(which):
+                    break
+                at, joined, row = best % SHORT, self.rank_symbols[best // SHORT], np.arange(len(which))
+                places = np.vstack([places[:, going], at.astype(np.uint8)])
+                symbols = np.where(place[:-1] <= at, symbols[:-1], symbols[1:])
+                symbols[at, row] = joined
+                ranks = np.where(place[:-2] < at, ranks[:-1], ranks[1:])
+                for there, left in ((at > 0, at - 1), (at < size - 2, at)):
+                    left, of = left[there], row[there]
+                    ranks[left, of] = self._ranks(symbols[left, of], symbols[left + 1, of])
+
+    def segment(self, chunk: str, skips: Iterator[int], places: bytes = b"") -> tuple[array, int, int]:
         """Ids of a chunk, the number of merges tried, and the first skip not reached.
 
-        ``skips`` has the numbers of the merges to skip, in ascending order.
+        ``skips`` has the numbers of the merges to skip, in ascending order;
+        ``places``, if known, where merges are done when none is skipped.
         """
+        if len(chunk) < SHORT and SPACE not in chunk:
+            symbols, tried, skip = self._merge_short(chunk, skips, places)
+        else:
+            symbols, tried, skip = self._merge_any(chunk, skips)
+        ids = self.ids
+        try:
+            return array("i", [ids[symbol] for symbol in symbols]), tried, skip
+        except KeyError:
+            out = array("i")
+        for symbol in symbols:
+            if symbol in ids:
+                out.append(ids[symbol])
+            else:
+                out.extend(self.bytes[b] for b in (symbol or SPACE).encode("utf-8", "surrogatepass"))
+        return out, tried, skip
+
+    def _merge_short(self, chunk: str, skips: Iterator[int], places: bytes) -> tuple[list[str], int, int]:
+        """Merged symbols of a chunk whose few pairs are looked through for each merge."""
+        symbols = list(chunk.replace(" ", SPACE))
+        rank, pieces = self.piece_rank.get, self.by_rank
+        tried, skip = 0, next(skips, NEVER)
+        if skip < len(places):  # up to the first skip, merges are the usual ones
+            tried = skip
+            for at in places[:skip]:
+                symbols[at] += symbols.pop(at + 1)
+        ranks = [rank(a + b, NEVER) for a, b in pairwise(symbols)]
+        while ranks and (best := min(ranks)) < NEVER:
+            at = ranks.index(best)
+            tried += 1
+            if tried > skip:
+                skip = next(skips, NEVER)
+                ranks[at] = NEVER
+                continue
+            symbols[at] = joined = pieces[best]
+            del symbols[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank(symbols[at - 1] + joined, NEVER)
+            if at < len(ranks):
+                ranks[at] = rank(joined + symbols[at + 1], NEVER)
+        return symbols, tried, skip
+
+    def _merge_any(self, chunk: str, skips: Iterator[int]) -> tuple[list[str], int, int]:
+        """Merged symbols of a chunk of any length; a literal space mark is an empty one."""
         # A literal space mark is spelled in bytes, so it is not read as a space.
         symbols: list[str | None] = [SPACE if c == " " else "" if c == SPACE else c for c in chunk]
-        ids, rank, pieces = self.ids, self.rank, self.pieces
+        rank, pieces = self.piece_rank, self.by_rank
         left = list(range(-1, len(symbols) - 1))
         right = [*range(1, len(symbols)), -1]
         tried, skip = 0, next(skips, NEVER)
-        agenda = [(rank[i], at, at + 1, i) for at in range(len(symbols) - 1)
+        agenda = [(best, at, at + 1) for at in range(len(symbols) - 1)
                   if symbols[at] and symbols[at + 1]
-                  and (i := ids.get(symbols[at] + symbols[at + 1])) is not None]
+                  and (best := rank.get(symbols[at] + symbols[at + 1])) is not None]
         heapq.heapify(agenda)
         while agenda:
-            _, a, b, i = heapq.heappop(agenda)
-            if not symbols[a] or not symbols[b] or right[a] != b or symbols[a] + symbols[b] != pieces[i]:
+            best, a, b = heapq.heappop(agenda)
+            if not symbols[a] or not symbols[b] or right[a] != b or symbols[a] + symbols[b] != pieces[best]:
                 continue
             tried += 1
             if tried > skip:
                 skip = next(skips, NEVER)
                 continue
-            symbols[a], symbols[b] = pieces[i], None
+            symbols[a], symbols[b] = pieces[best], None
             after = right[a] = right[b]
             if after >= 0:
                 left[after] = a
             for x, y in ((left[a], a), (a, after)):
                 if x >= 0 and y >= 0 and symbols[x] and symbols[y]:
-                    joined = ids.get(symbols[x] + symbols[y])
+                    joined = rank.get(symbols[x] + symbols[y])
                     if joined is not None:
-                        heapq.heappush(agenda, (rank[joined], x, y, joined))
-        out = array("i")
-        for at, symbol in enumerate(symbols):
-            if symbol is None:
-                continue
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            else:
-                out.extend(self.bytes[b] for b in (symbol or chunk[at]).encode("utf-8", "surrogatepass"))
-        return out, tried, skip
+                        heapq.heappush(agenda, (joined, x, y))
+        return [s for s in symbols if s is not None], tried, skip
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of a sequence of ids, without the space put before it."""
-        return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Texts of sequences of ids, without the space put before each; empty for a null."""
+        spelled = self.spelled.take(ids.flatten())
+        if spelled.null_count:
+            raise ValueError("ids that stand for no text")
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(ends, spelled), b"").cast(pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)
 
 
 class Encoder:
@@ -119,34 +228,48 @@ class Encoder:
 
     def __init__(self, model: PieceModel, seed: int, dropout: float) -> None:
         self.model, self.seed, self.dropout = model, seed, dropout
-        self.known: dict[str | tuple, tuple[array, int]] = {}
+        self.known: dict[str, tuple[bytes, int, bytes]] = {}
+
+    def learn(self, texts: Iterable[str | None]) -> None:
+        """Remember the usual ids of all chunks in ``texts``."""
+        new = {chunk for text in texts if text for chunk in CHUNK.findall(" " + text)}
+        if len(self.known) + len(new) > MOST_KNOWN:
+            self.known.clear()
+        self.known.update(self.model.segment_all(new.difference(self.known)))
 
     def encode(self, doc_id: int | None, text: str | None) -> array:
-        ids, known = array("i"), self.known
         if not text:
-            return ids
+            return array("i")
+        parts, known = [], self.known
         between = _merges_between_skips(xxhash.xxh3_64_intdigest(b"%d %d" % (self.seed, doc_id or 0)), self.dropout)
         skip = next(between)  # merges from here to the next skip
         for chunk in CHUNK.findall(" " + text):
-            skipped: tuple[int, ...] = ()
-            key: str | tuple = chunk
-            while (found := known.get(key)) and skip < found[1]:
-                skipped += (skip,)
-                key = (chunk, skipped)
-                skip += 1 + next(between)
-            if found:
-                part, tried = found
-            else:
-                later = accumulate(between, lambda at, merges: at + 1 + merges, initial=skip)
-                part, tried, unused = self.model.segment(chunk, chain(skipped, later))
-                if unused == skip and len(chunk) < 64:
-                    if len(known) > MOST_KNOWN:
-                        known.clear()
-                    known[key] = part, tried
-                skip = unused
-            skip -= tried
-            ids += part
-        return ids
+            found = known.get(chunk)
+            if not found or skip < found[1]:
+                found, skip = self._with_skips(chunk, found, skip, between)
+            parts.append(found[0])
+            skip -= found[1]
+        return array("i", b"".join(parts))
+
+    def _with_skips(self, chunk: str, found: tuple[bytes, int, bytes] | None, skip: int,
+                    between: Iterator[int]) -> tuple[tuple[bytes, int, bytes], int]:
+        """Ids of a chunk and the merges tried in it, then the first skip after these."""
+        skipped, key, places = [], chunk, found[2] if found else b""
+        while found and skip < found[1]:
+            skipped.append(skip)
+            key += "\n" + chr(skip)  # no chunk with merges has a line feed
+            skip += 1 + next(between)
+            found = self.known.get(key)
+        if found:
+            return found, skip
+        later = accumulate(between, lambda at, merges: at + 1 + merges, initial=skip)
+        part, tried, unused = self.model.segment(chunk, chain(skipped, later), places)
+        found = part.tobytes(), tried, b""
+        if unused == skip and len(chunk) < SHORT:
+            if len(self.known) > MOST_KNOWN:
+                self.known.clear()
+            self.known[key] = found
+        return found, unused
 
 
 def _encode(model_file: str, seed: int, dropout: float):
@@ -155,14 +278,12 @@ def _encode(model_file: str, seed: int, dropout: float):
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                encoded = [pa.array(encoder.encode(doc_id, text.as_py()), pa.int32())
-                           for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"))]
-                sizes = [0]
-                for e in encoded:
-                    sizes.append(sizes[-1] + len(e))
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id"),
-                    "ids": pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.concat_arrays(encoded))})
+                texts = part.column("text").to_pylist()
+                encoder.learn(texts)
+                encoded = [encoder.encode(doc_id, text) for doc_id, text in zip(part.column("doc_id").to_pylist(), texts)]
+                ends = pa.array(accumulate(map(len, encoded), initial=0), pa.int32())
+                ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, ids)})
     return rows
 
 
@@ -186,7 +307,7 @@ def _decode(model_file: str):
                 part = batch.slice(start, TEXTS_AT_ONCE)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "ids": part.column("ids"),
-                    "text": pa.array([model.decode(i.as_py() or []) for i in part.column("ids")], pa.string())})
+                    "text": model.decode(part.column("ids"))})
     return rows
 
 
