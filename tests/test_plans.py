@@ -8,6 +8,7 @@ import inspect
 
 import pytest
 
+from wattgrid.operators import warehouse
 from wattgrid.plans import batch
 
 JOBS = sorted(name for name, fn in inspect.getmembers(batch, inspect.isfunction)
@@ -47,3 +48,11 @@ def test_plan_shape(spark, data_root, job):
             below = {n for _, n in _walk(node.child())}
             over_partition_counts = "_wg_pid" in node.orderSpec().toString()
             assert over_partition_counts or below & set(BOUNDED), f"unbounded global window in {job}"
+
+
+def test_a_merge_compares_its_values_once(spark):
+    facts = spark.createDataFrame([], "facility_code string, unit_code string, event_time timestamp, "
+                                      "power_mw double, emissions_t double, source string").repartition(2)
+    merged = warehouse.merge_measurements(facts, facts)
+    plan = merged._jdf.queryExecution().analyzed().toString()
+    assert plan.count("max(old") == 2  # by value, then by unit and time

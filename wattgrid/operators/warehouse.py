@@ -79,8 +79,8 @@ def merge_measurements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     either = values(stored, True).unionByName(values(fresh, False))
     per_value = either.groupBy(*FACT_KEYS, "power_mw", "emissions_t").agg(F.max("old").alias("old"), F.max("new").alias("new"))
     change = F.when(~F.max("old"), "added").when(F.min(F.col("old") & F.col("new")), "same").otherwise("revised")
-    fate = per_value.groupBy(*FACT_KEYS).agg(change.alias("change"), F.max("new").alias("new")).where("new").drop("new")
-    kept = stored.join(fate, FACT_KEYS, "left_anti").withColumn("change", F.lit("kept"))
+    fate = per_value.groupBy(*FACT_KEYS).agg(change.alias("change"))
+    kept = stored.join(fresh, FACT_KEYS, "left_anti").withColumn("change", F.lit("kept"))
     return kept.unionByName(fresh.join(fate, FACT_KEYS).select(*kept.columns))
 
 
