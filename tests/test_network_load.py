@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from test_ingest import body, catalog, responses
+from wattgrid.operators import readings
 from wattgrid.plans import network_load
+from wattgrid.plans.batch import CLEAN_CSV_TIME_FORMAT
+from wattgrid.schemas import CLEAN_READINGS
 from wattgrid.session import new_run_dir
 from wattgrid.sources import api, store
 
@@ -98,6 +101,16 @@ def test_publishing_again_doubles_the_status(spark, loaded):
     assert _status(network_load.bring_live(spark, loaded, publication=1)) == sorted(LIVE * 2)
 
 
+def test_readings_of_a_load_are_cleaned_once(spark, loaded, monkeypatch):
+    cleaned, clean_rows = [], readings.clean_rows
+    monkeypatch.setattr(readings, "clean_rows", lambda raw: cleaned.append(raw) or clean_rows(raw))
+    assert _status(network_load.bring_live(spark, loaded)) == LIVE
+    assert len(cleaned) == 1
+    kept = store.scan_csv(spark, f"{loaded}/clean.csv", CLEAN_READINGS, {"timestampFormat": CLEAN_CSV_TIME_FORMAT})
+    expected = clean_rows(store.scan_readings_csv(spark, f"{loaded}/readings.csv"))
+    assert sorted(kept.collect()) == sorted(expected.collect())
+
+
 @pytest.mark.parametrize("step", ["build_warehouse", "publish_load", "run_available", "open_warehouse"])
 def test_a_load_resumes_where_it_stopped(spark, loaded, monkeypatch, step):
     def stop(*_, **__):

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.functions.text import trim_text
-from wattgrid.operators import ingest, messages, readings
+from wattgrid.operators import ingest, messages
 from wattgrid.plans.batch import CLEAN_CSV_TIME_FORMAT
-from wattgrid.plans.warehouse_build import LATEST_VIEW, LOG_TABLE, build_warehouse
-from wattgrid.schemas import CLEAN_READINGS
+from wattgrid.plans.warehouse_build import LATEST_VIEW, LOG_TABLE, STAGED_TABLE, build_warehouse
 from wattgrid.session import new_run_dir
 from wattgrid.sources import api, store
 from wattgrid.sources.messages import stream_messages
@@ -58,12 +57,11 @@ def load_readings(service: api.RestApi | api.LandedApi, root: str, network: str
 
 
 def publish_load(spark: SparkSession, root: str, publication: int = 0) -> None:
-    """Publish the cleaned readings of a load in event order.
+    """Publish the cleaned readings of a load, as its warehouse keeps them, in event order.
 
     Each number is published once; another number delivers them all again.
     """
-    clean = store.scan_csv(spark, f"{root}/clean.csv", CLEAN_READINGS,
-                           {"timestampFormat": CLEAN_CSV_TIME_FORMAT})
+    clean = store.read_stored_table(spark, f"{root}/warehouse/{STAGED_TABLE}")
     encoded = messages.encode_readings(messages.number_for_publishing(clean))
     write_folder_once(messages.delivered(encoded), f"{root}/messages", f"publication-{publication}")
 
@@ -78,11 +76,11 @@ def subscribe(spark: SparkSession, root: str, trigger: dict | None = None):
 def bring_live(spark: SparkSession, root: str, publication: int = 0) -> DataFrame:
     """Take the raw readings in ``root`` through cleaning, warehouse, messages
     and log, and return the latest status of every facility."""
-    raw = store.scan_readings_csv(spark, f"{root}/readings.csv")
-    store.write_csv_if_absent(readings.clean_rows(raw), f"{root}/clean.csv",
-                              {"timestampFormat": CLEAN_CSV_TIME_FORMAT})
     if store.latest_version(spark, f"{root}/warehouse/names") is None:
-        build_warehouse(spark, raw, f"{root}/warehouse")
+        build_warehouse(spark, store.scan_readings_csv(spark, f"{root}/readings.csv"), f"{root}/warehouse")
+    # Readings are cleaned once, for the warehouse; the file and the messages take its rows.
+    store.write_csv_if_absent(store.read_stored_table(spark, f"{root}/warehouse/{STAGED_TABLE}"), f"{root}/clean.csv",
+                              {"timestampFormat": CLEAN_CSV_TIME_FORMAT})
     publish_load(spark, root, publication)
     run_available(subscribe(spark, root, {"availableNow": True}))
     open_warehouse(spark, f"{root}/warehouse")

@@ -25,6 +25,7 @@ from wattgrid.schemas import MEASUREMENTS, RECEIVED_LOG, SOURCED_MEASUREMENTS, S
 from wattgrid.sources import dated, names, store
 
 LATEST_VIEW = "latest_facility_status"
+STAGED_TABLE = "raw_power_emissions"
 LOG_TABLE = "mqtt_received_measurements"
 FACT_TABLE = "power_emissions_measurements"
 # Where stored facts came from.
@@ -71,7 +72,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, reset_lo
     the log if absent (emptied only on ``reset_log``), define the view, make
     all names last and return the three table counts read from what was stored."""
     root = location.rstrip("/")
-    staged = store.replace_table(readings.clean_rows(raw), f"{root}/raw_power_emissions")
+    staged = store.replace_table(readings.clean_rows(raw), f"{root}/{STAGED_TABLE}")
     # The three tables only read the staged rows, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
         facilities = pool.submit(store.replace_table, warehouse.build_facilities(staged), f"{root}/facilities")
@@ -81,7 +82,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, reset_lo
         facilities, units, facts = facilities.result(), units.result(), facts.result()
     store.init_log(spark, f"{root}/{LOG_TABLE}", reset=reset_log)
     names.save_names(spark, root, [
-        names.table("raw_power_emissions", names.VERSIONS, staged.schema),
+        names.table(STAGED_TABLE, names.VERSIONS, staged.schema),
         names.table("facilities", names.VERSIONS, facilities.schema),
         names.table("facility_units", names.VERSIONS, units.schema),
         names.table(FACT_TABLE, names.BY_DATE, SOURCED_MEASUREMENTS),
