@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -238,6 +239,31 @@ def test_chunks_merged_together_get_the_ids_of_chunks_merged_alone():
         assert [fresh.encode(i, text) for i in range(30)] == [learned.encode(i, text) for i in range(30)]
 
 
+@pytest.mark.parametrize("dropout", [0, 0.1, 0.6, 1])
+def test_texts_encoded_side_by_side_get_the_ids_of_texts_encoded_alone(dropout):
+    model = subword.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    parts = ["something", "weather", "thing,", "of▁it", "\U0001F600é", "\n", " ", "", "internationalisation" * 4, "\x00", "東京"]
+    made = random.Random(5)
+    texts = [" ".join(made.choices(parts, k=made.randint(1, 150))) for _ in range(3 * subword.FEW)]
+    texts += [None, "", " ", "\n", "\n\n a", *texts[:3], "weather " * 3000]
+    ids = [None, *range(len(texts) - 1)]
+    alone = subword.Encoder(model, 5, dropout)
+    together = subword.Encoder(model, 5, dropout).encode_all(ids, texts)
+    assert together.to_pylist() == [alone.encode(i, text).tolist() for i, text in zip(ids, texts)]
+    assert subword.Encoder(model, 5, dropout).encode_all([1, None], ["", None]).to_pylist() == [[], []]
+
+
+def test_chunks_with_skipped_merges_are_merged_together(monkeypatch):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    merged_alone, segment = [], subword.PieceModel.segment
+    monkeypatch.setattr(subword.PieceModel, "segment", lambda *args: merged_alone.append(args[1]) or segment(*args))
+    made = random.Random(6)
+    texts = [" ".join(made.choices(WORDS, k=200)) for _ in range(400)]
+    batch = pa.record_batch({"doc_id": pa.array(range(400)), "text": pa.array(texts)})
+    assert sum(part.num_rows for part in subword._encode(model_file, 1, 0.1)(iter([batch]))) == 400
+    assert len(merged_alone) < 2000  # of 80,000 chunks, about a third with skips
+
+
 def test_main_text_of_an_unseen_layout():
     page = ('<body><div class="cookie-notice">We use cookies</div><div id="content"><h1>Title</h1><p>First &amp; '
             'best<p>Second\n line</div><div class="comments"><p>Nice one</p></div><footer>(c)</footer>')
